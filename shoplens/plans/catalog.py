@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shoplens.plans import activity
+from shoplens.plans import activity, orders
 
 JOBS = {
     "startup_logs": activity.startup_logs,
@@ -25,4 +25,17 @@ JOBS = {
     "approx_hourly_active": activity.approx_hourly_active,
     "approx_dau_by_area": activity.approx_dau_by_area,
     "approx_item_coupon_accounts": activity.approx_item_coupon_accounts,
+    "change_entries_dedup": orders.change_entries_dedup,
+    "change_rows_json": orders.change_rows_json,
+    "order_rejects": orders.order_rejects,
+    "order_lines": orders.order_lines,
+    "order_phone_mask": orders.order_phone_mask,
+    "order_status_upsert": orders.order_status_upsert,
+    "user_dim_upsert": orders.user_dim_upsert,
+    "gmv_total": orders.gmv_total,
+    "gmv_by_hour": orders.gmv_by_hour,
+    "gmv_by_day_hour": orders.gmv_by_day_hour,
+    "gmv_day_over_day": orders.gmv_day_over_day,
+    "gmv_by_province_day": orders.gmv_by_province_day,
+    "order_facts": orders.order_facts,
 }

@@ -58,6 +58,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def checkpointed(df):
+    """Materialise ``df`` in the checkpoint root and cut its lineage.
+
+    Used where a result is read more than once and must not be recomputed
+    differently (sampled range bounds, iterative jobs).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
