@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shoplens.plans import activity, orders
+from shoplens.plans import activity, alerts, orders
 
 JOBS = {
     "startup_logs": activity.startup_logs,
@@ -38,4 +38,11 @@ JOBS = {
     "gmv_day_over_day": orders.gmv_day_over_day,
     "gmv_by_province_day": orders.gmv_by_province_day,
     "order_facts": orders.order_facts,
+    "device_window_profiles": alerts.device_window_profiles,
+    "coupon_windows": alerts.coupon_windows,
+    "click_blocked_windows": alerts.click_blocked_windows,
+    "coupon_alert_backfill": alerts.coupon_alert_backfill,
+    "alert_counts_by_day": alerts.alert_counts_by_day,
+    "device_day_coupon_profile": alerts.device_day_coupon_profile,
+    "account_device_clusters": alerts.account_device_clusters,
 }
