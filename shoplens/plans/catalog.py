@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shoplens.plans import activity, alerts, orders
+from shoplens.plans import activity, alerts, orders, reports, sales
 
 JOBS = {
     "startup_logs": activity.startup_logs,
@@ -45,4 +45,16 @@ JOBS = {
     "alert_counts_by_day": alerts.alert_counts_by_day,
     "device_day_coupon_profile": alerts.device_day_coupon_profile,
     "account_device_clusters": alerts.account_device_clusters,
+    "realtime_total": reports.realtime_total,
+    "realtime_hours": reports.realtime_hours,
+    "realtime_hours_filled": reports.realtime_hours_filled,
+    "hour_map": reports.hour_map,
+    "sale_detail": sales.sale_detail,
+    "sale_search": sales.sale_search,
+    "sale_page": sales.sale_page,
+    "sale_age_share": sales.sale_age_share,
+    "sale_gender_share": sales.sale_gender_share,
+    "user_sku_daily": sales.user_sku_daily,
+    "province_sales": sales.province_sales,
+    "sku_sales_top": sales.sku_sales_top,
 }

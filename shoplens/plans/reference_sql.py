@@ -12,6 +12,7 @@ from __future__ import annotations
 import inspect
 from importlib import resources
 
+from shoplens.functions.timekeys import previous_day
 from shoplens.plans import catalog
 
 _SQL_PACKAGE = "shoplens.plans.sql"
@@ -47,6 +48,8 @@ def render(name: str, **params) -> str:
         preludes.extend(lines.pop(0)[len("-- @uses "):].split())
     body = "\n".join(lines)
     values = {**_defaults(name), **params}
+    if "day" in values:
+        values.setdefault("yesterday", previous_day(values["day"]))
     if preludes:
         ctes = ",\n".join(_read(f"_{p}").strip() for p in preludes)
         stripped = body.lstrip()
