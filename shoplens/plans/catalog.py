@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from shoplens.plans import activity, alerts, orders, reports, sales
+from shoplens.streaming import feed, logs
 
 JOBS = {
     "startup_logs": activity.startup_logs,
@@ -57,4 +58,15 @@ JOBS = {
     "user_sku_daily": sales.user_sku_daily,
     "province_sales": sales.province_sales,
     "sku_sales_top": sales.sku_sales_top,
+    "log_ingest_stream": logs.log_ingest_job,
+    "dau_stream": logs.dau_stream_job,
+    "dau_hourly_stream": logs.dau_hourly_stream_job,
+    "hourly_active_stream": logs.hourly_active_stream_job,
+    "new_devices_stream": logs.new_devices_stream_job,
+    "coupon_alert_stream": logs.coupon_alert_stream_job,
+    "order_change_publish": feed.order_change_publish_job,
+    "order_detail_publish": feed.order_detail_publish_job,
+    "order_stream": feed.order_stream_job,
+    "gmv_hourly_stream": feed.gmv_hourly_stream_job,
+    "sale_detail_stream": feed.sale_detail_stream_job,
 }
