@@ -61,9 +61,11 @@ JOBS = {
     "log_ingest_stream": logs.log_ingest_job,
     "dau_stream": logs.dau_stream_job,
     "dau_hourly_stream": logs.dau_hourly_stream_job,
+    "dau_table_compact": logs.dau_table_compact_job,
     "hourly_active_stream": logs.hourly_active_stream_job,
     "new_devices_stream": logs.new_devices_stream_job,
     "coupon_alert_stream": logs.coupon_alert_stream_job,
+    "coupon_alert_wallclock": logs.coupon_alert_wallclock_job,
     "order_change_publish": feed.order_change_publish_job,
     "order_detail_publish": feed.order_detail_publish_job,
     "order_stream": feed.order_stream_job,

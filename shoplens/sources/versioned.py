@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,42 @@ def reduce_latest(rows: DataFrame, keys: list[str], columns: list[str],
             .select(*columns))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def compact_days(spark: SparkSession, path: str, day_col: str, days: list[str],
+                 reduce: Callable[[DataFrame], DataFrame]) -> str:
+    """Rewrite ``days`` of a table as one full version each, reduced by ``reduce``.
+
+    The reduced rows are first appended as a delta version, which readers
+    already reduce away, and each day's folder is then renamed to a full
+    version in one atomic rename.  Readers therefore see the same rows
+    before, during and after; the older versions of those days are no longer
+    read.
+    """
+    if not days:
+        return ""
+    current = read_versions(spark, path, day_col).where(F.col(day_col).isin(days))
+    version = new_version(DELTA, "compact")
+    (reduce(current).withColumn(VERSION, F.lit(version))
+     .write.mode("append").partitionBy(day_col, VERSION).parquet(path))
+    full = version.replace(f"-{DELTA}-", f"-{FULL}-")
+    for day in days:
+        fs, src = _fs_path(spark, f"{path}/{day_col}={day}/{VERSION}={version}")
+        if fs.exists(src):
+            _, dst = _fs_path(spark, f"{path}/{day_col}={day}/{VERSION}={full}")
+            if not fs.rename(src, dst):
+                raise RuntimeError(f"could not promote {src} to a full version")
+    return full
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds at least one partition folder (an empty write leaves none)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", "."))
+               for st in fs.listStatus(hpath))

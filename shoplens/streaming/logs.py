@@ -23,12 +23,16 @@ from shoplens.functions.timekeys import day_text, minute_text
 from shoplens.operators import activity, alerts
 from shoplens.session import new_work_dir
 from shoplens.sources import APP_LOGS, stream_table
+from shoplens.plans.common import DEFAULT_DAY
 from shoplens.sources.versioned import (
     DELTA,
+    VERSION,
     append_version,
+    compact_days,
     read_versions,
     reduce_earliest,
     reduce_latest,
+    table_exists,
 )
 from shoplens.streaming.common import (
     DEFAULT_TRIGGER,
@@ -172,6 +176,32 @@ def dau_hourly_stream_job(spark: SparkSession, tables_dir: str, root: str | None
         "log_date", "log_hour", "dau")
 
 
+def compact_dau(spark: SparkSession, tables: LaunchTables, last_closed_day: str) -> list[str]:
+    """Rewrite the closed days (up to ``last_closed_day``) of the daily-active table compactly.
+
+    Each closed day becomes one full version holding one row per device; the
+    per-batch versions of those days are superseded.
+    """
+    stored = read_versions(spark, tables.dau, "log_date")
+    days = day_list(stored.where(F.col("log_date") <= F.lit(last_closed_day)), "log_date")
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return reduce_earliest(rows.drop(VERSION), ["mid", "log_date"], ["ts", "msg_id"],
+                               activity.DAU_COLUMNS)
+
+    compact_days(spark, tables.dau, "log_date", days, reduce)
+    return days
+
+
+def dau_table_compact_job(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
+                          root: str | None = None) -> DataFrame:
+    """Build the daily-active table from the log stream, then compact the days up to ``day``."""
+    tables = LaunchTables(root or new_work_dir(spark, "dau-compact"))
+    run_until_done(start_dau_stream(stream_table(spark, tables_dir, APP_LOGS), tables, trigger=None))
+    compact_dau(spark, tables, day)
+    return read_dau(spark, tables).where(F.col("log_date") <= F.lit(day))
+
+
 # ---------------------------------------------------------------- distinct hourly actives
 
 def active_batches(tables: LaunchTables):
@@ -258,6 +288,8 @@ def new_devices_stream_job(spark: SparkSession, tables_dir: str, root: str | Non
 # ---------------------------------------------------------------- coupon alerts
 
 EVENT_COLUMNS = ["msg_id", "mid", "uid", "evid", "itemid", "ts", "log_date"]
+ALERT_SCHEMA = ("doc_id string, mid string, alert_date string, uids array<string>, "
+                "item_ids array<string>, events array<string>, ts bigint")
 MINUTE_MS = 60_000
 
 
@@ -333,3 +365,64 @@ def coupon_alert_stream_job(spark: SparkSession, tables_dir: str, root: str | No
                           f"{tables.checkpoint}/alerts", None)
     run_until_done(query)
     return read_alerts(spark, tables)
+
+
+# ---------------------------------------------------------------- wall-clock alerts
+
+def wallclock_alert_batches(tables: LaunchTables, min_accounts: int = alerts.MIN_ACCOUNTS):
+    """``foreachBatch`` function over updated processing-time windows.
+
+    Of the windows a batch updates, the one ending soonest after the batch's
+    processing time spans the last five minutes of batches; it is checked
+    against the rule and stamped with the wall clock, one document per device
+    and minute, the last write winning.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        now_ms = F.unix_millis(F.current_timestamp())
+        nearest = batch.groupBy("mid").agg(F.min_by(F.struct("*"), F.col("window.end")).alias("w"))
+        w = nearest.select("mid", "w.uids", "w.item_ids", "w.events", "w.clicked")
+        hits = w.where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("clicked"))
+        docs = hits.select(
+            F.concat(F.col("mid"), F.lit("-"), minute_text(now_ms)).alias("doc_id"),
+            "mid", day_text(now_ms).alias("alert_date"),
+            F.array_sort("uids").alias("uids"), F.array_sort("item_ids").alias("item_ids"),
+            "events", now_ms.cast("bigint").alias("ts"), F.lit(False).alias("_retracted"))
+        append_version(docs, tables.alerts, "alert_date", DELTA, f"b{batch_id:012d}")
+    return process
+
+
+def start_wallclock_alerts(source: DataFrame, tables: LaunchTables,
+                           trigger: str | None = DEFAULT_TRIGGER,
+                           min_accounts: int = alerts.MIN_ACCOUNTS) -> StreamingQuery:
+    """Coupon alerts over processing-time windows of five minutes sliding by five seconds.
+
+    Every action is stamped with its batch's processing time; Spark's sliding
+    windows over that stamp hold the last sixty 5-second batches, and the
+    zero watermark lets Spark drop a window's state once it has passed.
+    """
+    acts = activity.actions(parse_logs(source)).withColumn("arrival", F.current_timestamp())
+    coupon = F.col("evid") == F.lit(alerts.COUPON)
+    windows = (acts.withWatermark("arrival", "0 seconds")
+               .groupBy(F.window("arrival", "5 minutes", "5 seconds"), "mid")
+               .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
+                    F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
+                    F.collect_list("evid").alias("events"),
+                    F.max(F.coalesce(F.col("evid") == F.lit(alerts.CLICK), F.lit(False)))
+                    .alias("clicked")))
+    writer = (windows.writeStream.outputMode("update")
+              .foreachBatch(wallclock_alert_batches(tables, min_accounts))
+              .option("checkpointLocation", f"{tables.checkpoint}/wallclock"))
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(
+        processingTime=trigger)
+    return writer.start()
+
+
+def coupon_alert_wallclock_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Processing-time coupon alerts over the app-log stream, as the live job raises them."""
+    tables = LaunchTables(root or new_work_dir(spark, "wallclock-alerts"))
+    run_until_done(start_wallclock_alerts(stream_table(spark, tables_dir, APP_LOGS), tables, trigger=None))
+    if not table_exists(spark, tables.alerts):
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return read_alerts(spark, tables)

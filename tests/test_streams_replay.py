@@ -6,6 +6,7 @@ import time
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.plans import catalog
 from shoplens.sources import stream_table
@@ -119,3 +120,19 @@ def test_feed_streams_in_shuffled_batches(spark, odd_dir, scratch):
     src = stream_table(spark, source_dir, "db_changes", max_files_per_trigger=1)
     logs.run_until_done(logs.start_batches(src, process, f"{sale_tables.checkpoint}/sale", None))
     _same(feed.read_sale_detail(spark, sale_tables), catalog.JOBS["sale_detail"](spark, odd_dir))
+
+
+def test_compaction_keeps_reads_stable(spark, odd_dir, scratch):
+    source_dir = _shuffled_copy(odd_dir, "app_logs", scratch, seed=13)
+    tables = logs.LaunchTables(os.path.join(scratch, "tables"))
+    src = stream_table(spark, source_dir, "app_logs", max_files_per_trigger=1)
+    logs.run_until_done(logs.start_dau_stream(src, tables, trigger=None))
+    before = spark_rows(logs.read_dau(spark, tables))
+    days = logs.compact_dau(spark, tables, "2026-02-10")
+    assert days and max(days) <= "2026-02-10"
+    assert spark_rows(logs.read_dau(spark, tables)) == before
+    versions = logs.read_versions(spark, tables.dau, "log_date").where("log_date <= '2026-02-10'")
+    per_day = versions.groupBy("log_date").agg(F.count_distinct("_version").alias("n")).collect()
+    assert sorted(r.log_date for r in per_day) == days
+    assert all(r.n == 1 for r in per_day)
+    assert versions.count() == versions.select("mid", "log_date").distinct().count()
