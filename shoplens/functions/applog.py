@@ -42,9 +42,11 @@ def parse_logs(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     body = F.from_json(
         F.col("value"), LOG_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    # Parsing inside a generator keeps later filters from inlining from_json
+    # once per referenced field, so each body is parsed exactly once.
     parsed = raw.select(
-        "msg_id", "received_at", "value", body.alias("_body"),
-        epoch_ms(F.col("received_at")).alias("ts"))
+        "msg_id", "received_at", "value", epoch_ms(F.col("received_at")).alias("ts"),
+        F.inline(F.array(F.struct(body.alias("_body")))))
     is_object = F.col("_body").isNotNull() & F.col(f"_body.{CORRUPT}").isNull()
     mid = F.col("_body.mid")
     reason = (F.when(~is_object, F.lit(REJECT_MALFORMED))

@@ -47,8 +47,9 @@ def slot_summaries(actions: DataFrame, with_trail: bool = True) -> DataFrame:
         F.max(_is_click()).alias("clicked"),
     ]
     if with_trail:
-        aggs.append(F.array_sort(F.collect_list(
-            F.when(F.col("evid").isNotNull(), F.struct("ts", "evid")))).alias("trail"))
+        # Sorted by (ts, evid), then reduced to the action names.
+        aggs.append(F.sort_array(F.collect_list(
+            F.when(F.col("evid").isNotNull(), F.struct("ts", "evid")))).getField("evid").alias("trail"))
     return events.groupBy("mid", "slot").agg(*aggs)
 
 
@@ -57,7 +58,12 @@ def _window_ends(slot: Column) -> Column:
 
 
 def _union_sorted(col: str) -> Column:
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_list(col))))
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(col))))
+
+
+def _joined_trail() -> Column:
+    """Concatenate per-slot trails in slot order (slots are disjoint, increasing time ranges)."""
+    return F.flatten(F.sort_array(F.collect_list(F.struct("slot", "trail"))).getField("trail"))
 
 
 def _window_end_ts(end_slot: Column) -> Column:
@@ -69,14 +75,10 @@ def window_profiles(actions: DataFrame) -> DataFrame:
     slots = slot_summaries(actions, with_trail=True)
     expanded = slots.select("mid", _window_ends(F.col("slot")).alias("end_slot"),
                             "slot", "uids", "item_ids", "clicked", "trail")
-    trail = F.transform(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("slot", "trail"))),
-                              lambda s: s["trail"])),
-        lambda e: e["evid"])
     profiles = expanded.groupBy("mid", "end_slot").agg(
         _union_sorted("uids").alias("uids"),
         _union_sorted("item_ids").alias("item_ids"),
-        trail.alias("events"),
+        _joined_trail().alias("events"),
         F.max("clicked").alias("clicked"))
     return profiles.select("mid", _window_end_ts(F.col("end_slot")).alias("window_end"),
                            "uids", "item_ids", "events", "clicked")
@@ -139,10 +141,7 @@ def alert_documents(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> Dat
     trails = (slot_summaries(actions.join(per_minute.select("mid").distinct(), "mid", "left_semi"))
               .select("mid", "slot", "trail"))
     joined = needed.join(trails, ["mid", "slot"], "inner")
-    events = joined.groupBy("mid", "end_slot").agg(
-        F.transform(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("slot", "trail"))),
-                                          lambda s: s["trail"])),
-                    lambda e: e["evid"]).alias("events"))
+    events = joined.groupBy("mid", "end_slot").agg(_joined_trail().alias("events"))
     docs = per_minute.join(events, ["mid", "end_slot"], "left")
     end = F.col("end_slot") * F.lit(SLOT_MS)
     return docs.select(
@@ -163,8 +162,8 @@ def alert_counts_by_day(docs: DataFrame) -> DataFrame:
 def device_day_profiles(actions: DataFrame) -> DataFrame:
     """Each device's day: coupon accounts and items, action counts and click flag."""
     return actions.groupBy("log_date", "mid").agg(
-        F.array_sort(F.collect_set(F.when(_is_coupon(), F.col("uid")))).alias("coupon_uids"),
-        F.array_sort(F.collect_set(F.when(_is_coupon(), F.col("itemid")))).alias("coupon_items"),
+        F.sort_array(F.collect_set(F.when(_is_coupon(), F.col("uid")))).alias("coupon_uids"),
+        F.sort_array(F.collect_set(F.when(_is_coupon(), F.col("itemid")))).alias("coupon_items"),
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(_is_coupon(), F.lit(1))).alias("coupons"),
         F.max(_is_click()).alias("clicked"))

@@ -52,7 +52,7 @@ def hour_maps(hours: DataFrame) -> DataFrame:
     """One row of two maps from ``HH`` to value; empty maps for days without values."""
     def fold(col: str):
         entries = F.collect_list(F.when(F.col(col).isNotNull(), F.struct("hour", col)))
-        return F.map_from_entries(F.array_sort(entries)).alias(col)
+        return F.map_from_entries(F.sort_array(entries)).alias(col)
     return hours.agg(fold("today"), fold("yesterday"))
 
 

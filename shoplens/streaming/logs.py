@@ -387,7 +387,7 @@ def wallclock_alert_batches(tables: LaunchTables, min_accounts: int = alerts.MIN
         docs = hits.select(
             F.concat(F.col("mid"), F.lit("-"), minute_text(now_ms)).alias("doc_id"),
             "mid", day_text(now_ms).alias("alert_date"),
-            F.array_sort("uids").alias("uids"), F.array_sort("item_ids").alias("item_ids"),
+            F.sort_array("uids").alias("uids"), F.sort_array("item_ids").alias("item_ids"),
             "events", now_ms.cast("bigint").alias("ts"), F.lit(False).alias("_retracted"))
         append_version(docs, tables.alerts, "alert_date", DELTA, f"b{batch_id:012d}")
     return process
