@@ -74,26 +74,32 @@ def read_dau_table(spark: SparkSession, dau_path: str) -> DataFrame:
 
 
 def dau_total(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Number of devices active on ``day``; reads only that day's logs."""
     return activity.dau_total(activity.first_launch(launch_rows(spark, tables_dir, [day])), day)
 
 
 def dau_by_hour(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Active devices of ``day`` by the hour of their first launch that day."""
     return activity.dau_by_hour(activity.first_launch(launch_rows(spark, tables_dir, [day])), day)
 
 
 def dau_by_day_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active devices by day and hour of first launch, over the whole log."""
     return activity.dau_by_day_hour(first_launch(spark, tables_dir))
 
 
 def launch_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App launches per day, before any deduplication."""
     return activity.launch_count(launch_rows(spark, tables_dir))
 
 
 def hourly_active(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices launching in each hour; a device counts in every hour it launches."""
     return activity.hourly_active(launch_rows(spark, tables_dir))
 
 
 def cumulative_dau(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of each day's active devices through its hours."""
     return activity.cumulative_dau(dau_by_day_hour(spark, tables_dir))
 
 
@@ -111,16 +117,19 @@ def new_device_index(spark: SparkSession, tables_dir: str, index_path: str | Non
 
 
 def new_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices seen for the first time ever, by the day and hour of that launch."""
     return activity.new_devices(activity.new_device_index(launch_rows(spark, tables_dir)))
 
 
 def dau_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's active devices against the calendar day before, as a percentage change."""
     daily = activity.first_launch(launch_rows(spark, tables_dir)).groupBy("log_date").agg(
         F.count(F.lit(1)).alias("dau"))
     return activity.day_over_day(daily, "log_date", "dau")
 
 
 def dau_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's active devices by area, OS, channel and version of their first launch."""
     return activity.dau_by_segment(first_launch(spark, tables_dir))
 
 
@@ -165,16 +174,19 @@ def launches_unseen_on_day(spark: SparkSession, tables_dir: str, day: str = DEFA
 
 
 def approx_hourly_active(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct launching devices per hour (about 1% error)."""
     return activity.approx_distinct(launch_rows(spark, tables_dir), ["log_date", "log_hour"],
                                     "mid", "devices_est")
 
 
 def approx_dau_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct launching devices per day and area."""
     return activity.approx_distinct(launch_rows(spark, tables_dir), ["log_date", "area"],
                                     "mid", "devices_est")
 
 
 def approx_item_coupon_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct accounts claiming each item's coupon per day."""
     coupons = activity.actions(parsed_logs(spark, tables_dir)).where(
         (F.col("evid") == F.lit("coupon")) & F.col("itemid").isNotNull() & F.col("uid").isNotNull())
     return activity.approx_distinct(coupons, ["log_date", "itemid"], "uid", "accounts_est")

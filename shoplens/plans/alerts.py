@@ -13,14 +13,17 @@ from shoplens.sources.versioned import FULL, append_version, read_versions, redu
 
 
 def device_window_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device's five-minute windows (sliding by 5 s): accounts, items, trail, click flag."""
     return alerts.window_profiles(action_rows(spark, tables_dir))
 
 
 def coupon_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device windows meeting the coupon-abuse rule, before the per-minute reduction."""
     return alerts.coupon_windows(action_rows(spark, tables_dir))
 
 
 def click_blocked_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows with enough coupon accounts that a click kept from alerting."""
     return alerts.click_blocked_windows(action_rows(spark, tables_dir))
 
 
@@ -49,10 +52,12 @@ def read_alert_store(spark: SparkSession, alerts_path: str) -> DataFrame:
 
 
 def alert_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert documents and alerted devices per day."""
     return alerts.alert_counts_by_day(coupon_alerts(spark, tables_dir))
 
 
 def device_day_coupon_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's day: coupon accounts and items, action counts, click flag."""
     return alerts.device_day_profiles(action_rows(spark, tables_dir))
 
 

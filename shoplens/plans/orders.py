@@ -13,6 +13,7 @@ from shoplens.sources.versioned import FULL, append_version, read_versions, redu
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw change-feed table."""
     return read_table(spark, tables_dir, DB_CHANGES)
 
 
@@ -28,6 +29,7 @@ def change_entries_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_rows_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every changed row of the feed as one flat JSON message (before images for deletes)."""
     return changefeed.change_rows_json(feed(spark, tables_dir))
 
 
@@ -42,10 +44,12 @@ def order_rejects(spark: SparkSession, tables_dir: str, quarantine_path: str | N
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-line inserts as typed records, one per line id."""
     return changefeed.order_lines(feed(spark, tables_dir))
 
 
 def order_phone_mask(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid order's phone masked by value and by position."""
     return changefeed.phone_masks(orders(spark, tables_dir))
 
 
@@ -71,22 +75,27 @@ def user_dim_upsert(spark: SparkSession, tables_dir: str, table_path: str | None
 
 
 def gmv_total(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Exact revenue of orders created on ``day``; null when there are none."""
     return revenue.gmv_total(orders(spark, tables_dir), day)
 
 
 def gmv_by_hour(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Revenue of ``day`` by creation hour."""
     return revenue.gmv_by_hour(orders(spark, tables_dir), day)
 
 
 def gmv_by_day_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order count and exact revenue by creation day and hour."""
     return revenue.gmv_by_day_hour(orders(spark, tables_dir))
 
 
 def gmv_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's revenue against the calendar day before, as a percentage change."""
     return activity.day_over_day(revenue.gmv_daily(orders(spark, tables_dir)), "create_date", "amount")
 
 
 def gmv_by_province_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per province and creation day, with province names."""
     return revenue.gmv_by_province_day(orders(spark, tables_dir),
                                        read_table(spark, tables_dir, BASE_PROVINCE))
 

@@ -33,33 +33,40 @@ def sale_detail(spark: SparkSession, tables_dir: str, table_path: str | None = N
 
 def sale_search(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
                 keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """A day's sale details whose product name holds every keyword term, ignoring case."""
     return sales.sale_search(detail(spark, tables_dir), day, keyword)
 
 
 def sale_page(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
               keyword: str = DEFAULT_KEYWORD, page: int = 1, size: int = 20) -> DataFrame:
+    """One page of a sale-detail search, ordered by numeric id, with the match total."""
     return sales.sale_page(sales.sale_search(detail(spark, tables_dir), day, keyword), page, size)
 
 
 def sale_age_share(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
                    keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """A search's matches split into buyer age bands, with counts and shares."""
     return sales.age_share(sales.sale_search(detail(spark, tables_dir), day, keyword))
 
 
 def sale_gender_share(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
                       keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """A search's matches split by buyer gender, with counts and shares."""
     return sales.gender_share(sales.sale_search(detail(spark, tables_dir), day, keyword))
 
 
 def user_sku_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily quantity, distinct orders and amount per buyer and product."""
     return sales.user_sku_daily(detail(spark, tables_dir))
 
 
 def province_sales(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Units sold per province on ``day``, every province listed, with a map band."""
     provinces = sales.bounded_broadcast(read_table(spark, tables_dir, BASE_PROVINCE),
                                         sales.PROVINCE_BOUND)
     return sales.province_sales(detail(spark, tables_dir), provinces, day)
 
 
 def sku_sales_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products of each day by units."""
     return sales.top_skus(detail(spark, tables_dir))
