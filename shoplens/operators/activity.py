@@ -73,6 +73,11 @@ def seen_devices(launch_rows: DataFrame) -> DataFrame:
     return launch_rows.select("log_date", "mid").distinct()
 
 
+def drop_seen(launch_rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Launches whose device is not yet in the seen set of the launch's own day."""
+    return launch_rows.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+
+
 def dau_total(dau: DataFrame, day: str) -> DataFrame:
     """Number of active devices on ``day``; 0 for a day without launches."""
     return dau.where(F.col("log_date") == F.lit(day)).agg(F.count(F.lit(1)).alias("dau"))

@@ -141,11 +141,9 @@ def dau_batches(tables: LaunchTables, hourly: bool = False):
                                   ["mid", "log_date"], ["ts", "msg_id"])
             days = day_list(better, "log_date")
             append_version(better, tables.dau, "log_date", DELTA, tag)
-            seen = activity.seen_devices(launches).withColumn("_o", F.lit(0))
+            seen = activity.seen_devices(launches)
             seen_stored = stored_or_none(spark, tables.seen, "log_date")
-            if seen_stored is not None:
-                seen_stored = seen_stored.withColumn("_o", F.lit(0))
-            new_seen = improvements(seen, seen_stored, ["log_date", "mid"], ["_o"]).drop("_o")
+            new_seen = seen if seen_stored is None else activity.drop_seen(seen, seen_stored)
             append_version(new_seen, tables.seen, "log_date", DELTA, tag)
             if hourly and days:
                 counts = activity.dau_by_day_hour(read_dau(spark, tables, days))
@@ -211,12 +209,10 @@ def active_batches(tables: LaunchTables):
             return
         spark = batch.sparkSession
         tag = f"b{batch_id:012d}"
-        keys = (activity.launches(parse_logs(batch)).select("log_date", "log_hour", "mid")
-                .distinct().withColumn("_o", F.lit(0)))
+        keys = activity.launches(parse_logs(batch)).select("log_date", "log_hour", "mid").distinct()
         stored = stored_or_none(spark, tables.active_set, "log_date")
-        if stored is not None:
-            stored = stored.withColumn("_o", F.lit(0))
-        fresh = improvements(keys, stored, ["log_date", "log_hour", "mid"], ["_o"]).drop("_o")
+        fresh = keys if stored is None else keys.join(
+            stored.select("log_date", "log_hour", "mid"), ["log_date", "log_hour", "mid"], "left_anti")
         days = day_list(fresh, "log_date")
         append_version(fresh, tables.active_set, "log_date", DELTA, tag)
         if days:
