@@ -91,17 +91,32 @@ def candidate_devices(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> D
             .where(F.col("_n") >= F.lit(min_accounts)).select("mid"))
 
 
-def account_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """Windows with at least ``min_accounts`` coupon accounts, with their click flag.
+def candidate_slots(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS,
+                    with_trail: bool = False) -> DataFrame:
+    """Slot summaries of the devices that reach ``min_accounts`` coupon accounts overall.
 
-    Only devices that reach the threshold over all time, and only slots with
-    a coupon or a click, are expanded into windows.
+    Without trails only coupon and click events matter, so the rest are
+    dropped before the shuffle.
     """
     candidates = candidate_devices(actions, min_accounts)
-    scoped = actions.join(candidates, "mid", "left_semi").where(_is_coupon() | _is_click())
-    slots = slot_summaries(scoped, with_trail=False)
-    expanded = slots.select("mid", _window_ends(F.col("slot")).alias("end_slot"),
-                            "uids", "item_ids", "clicked")
+    scoped = actions.join(candidates, "mid", "left_semi")
+    if not with_trail:
+        scoped = scoped.where(_is_coupon() | _is_click())
+    return slot_summaries(scoped, with_trail=with_trail)
+
+
+def account_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS,
+                    slots: DataFrame | None = None) -> DataFrame:
+    """Windows with at least ``min_accounts`` coupon accounts, with their click flag.
+
+    Only devices that reach the threshold over all time, and only their slots
+    with a coupon or a click, are expanded into windows.
+    """
+    if slots is None:
+        slots = candidate_slots(actions, min_accounts)
+    relevant = slots.where((F.size("uids") > 0) | F.col("clicked"))
+    expanded = relevant.select("mid", _window_ends(F.col("slot")).alias("end_slot"),
+                               "uids", "item_ids", "clicked")
     windows = expanded.groupBy("mid", "end_slot").agg(
         _union_sorted("uids").alias("uids"),
         _union_sorted("item_ids").alias("item_ids"),
@@ -126,9 +141,11 @@ def alert_documents(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> Dat
     """One alert per device and minute, from the qualifying window with the latest end.
 
     The action trail is built only for the chosen windows: each is split into
-    its 60 slots and equi-joined with the per-slot trails.
+    its 60 slots and equi-joined with the per-slot trails.  Rule and trails
+    share one slot summary of the candidate devices.
     """
-    qualifying = account_windows(actions, min_accounts).where(~F.col("clicked"))
+    slots = candidate_slots(actions, min_accounts, with_trail=True)
+    qualifying = account_windows(actions, min_accounts, slots).where(~F.col("clicked"))
     end_ms = F.col("end_slot") * F.lit(SLOT_MS)
     per_minute = (qualifying.withColumn("_minute", F.floor(end_ms / F.lit(60_000)))
                   .groupBy("mid", "_minute")
@@ -138,9 +155,7 @@ def alert_documents(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> Dat
         "mid", "end_slot",
         F.explode(F.sequence(F.col("end_slot") - F.lit(WINDOW_SLOTS),
                              F.col("end_slot") - F.lit(1))).alias("slot"))
-    trails = (slot_summaries(actions.join(per_minute.select("mid").distinct(), "mid", "left_semi"))
-              .select("mid", "slot", "trail"))
-    joined = needed.join(trails, ["mid", "slot"], "inner")
+    joined = needed.join(slots.select("mid", "slot", "trail"), ["mid", "slot"], "inner")
     events = joined.groupBy("mid", "end_slot").agg(_joined_trail().alias("events"))
     docs = per_minute.join(events, ["mid", "end_slot"], "left")
     end = F.col("end_slot") * F.lit(SLOT_MS)
