@@ -37,17 +37,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Every node has at most one edge to a smaller node, and that node has none."""
-    fan_out = edges.groupBy("u").count().where(F.col("count") > 1).limit(1).count()
-    if fan_out:
-        return False
-    chained = edges.join(edges.select(F.col("u").alias("v")).distinct(), "v").limit(1).count()
-    return chained == 0
+    fan_out = edges.groupBy("u").count().where(F.col("count") > 1).select(F.lit(1).alias("x"))
+    chained = edges.join(edges.select(F.col("u").alias("v")).distinct(), "v").select(
+        F.lit(1).alias("x"))
+    return fan_out.unionByName(chained).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(node, component)`` for every node of ``edges(u, v)``; component is the smallest node."""
-    current = checkpointed(
-        edges.select(F.col("u"), F.col("v")).where(F.col("u") != F.col("v")).distinct())
+    """``(node, component)`` for every node of ``edges(u, v)``; component is the smallest node.
+
+    Each round reads the previous edges twice, so its plan would double every
+    round; checkpointing each round keeps plans small and bounds recomputation
+    after a lost executor to one round.
+    """
+    initial = checkpointed(edges.select(F.col("u"), F.col("v")).distinct())
+    current = initial.where(F.col("u") != F.col("v"))
     for _ in range(max_rounds):
         current = checkpointed(_small_star(_large_star(current)))
         if _is_star_forest(current):
@@ -57,8 +61,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     children = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = current.select(F.col("v").alias("node")).distinct().select(
         "node", F.col("node").alias("component"))
-    loners = edges.select(F.col("u").alias("node")).unionByName(
-        edges.select(F.col("v").alias("node"))).distinct()
+    loners = initial.select(F.col("u").alias("node")).unionByName(
+        initial.select(F.col("v").alias("node"))).distinct()
     known = children.unionByName(roots)
     singles = loners.join(known, "node", "left_anti").select("node", F.col("node").alias("component"))
     return known.unionByName(singles)
