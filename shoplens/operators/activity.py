@@ -8,7 +8,7 @@ a third of all launches still reaches the reducer as one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.applog import ACTION_FIELDS, is_action, is_launch
@@ -140,16 +140,18 @@ def day_over_day(daily: DataFrame, day_col: str, value_col: str) -> DataFrame:
     return joined.select("day", "value", pct.cast("double").alias("pct_change"))
 
 
-def launches_unseen_on_day(launch_rows: DataFrame, day: str, before_msg_id: int) -> DataFrame:
+def launches_unseen_on_day(launch_rows: DataFrame, day: str, before_msg_id: int | Column) -> DataFrame:
     """Launches at or after message ``before_msg_id`` from devices not yet seen on ``day``.
 
     The seen set holds devices with a launch on ``day`` before that message,
     whatever the new launch's own day: the live deduplication's behaviour.
+    ``before_msg_id`` may be a number or a scalar column (a subquery).
     """
+    threshold = before_msg_id if isinstance(before_msg_id, Column) else F.lit(before_msg_id)
     seen = (launch_rows
-            .where((F.col("log_date") == F.lit(day)) & (F.col("msg_id") < F.lit(before_msg_id)))
+            .where((F.col("log_date") == F.lit(day)) & (F.col("msg_id") < threshold))
             .select("mid").distinct())
-    fresh = launch_rows.where(F.col("msg_id") >= F.lit(before_msg_id))
+    fresh = launch_rows.where(F.col("msg_id") >= threshold)
     return fresh.join(seen, "mid", "left_anti").select("msg_id", "mid", "log_date", "log_hour", "ts")
 
 

@@ -162,15 +162,8 @@ def launches_unseen_on_day(spark: SparkSession, tables_dir: str, day: str = DEFA
 
     ``before_msg_id`` defaults to the first message received at noon of ``day``.
     """
-    launches = launch_rows(spark, tables_dir)
-    if before_msg_id is None:
-        threshold = noon_message_id(spark, tables_dir, day)
-    else:
-        threshold = F.lit(before_msg_id)
-    seen = (launches.where((F.col("log_date") == F.lit(day)) & (F.col("msg_id") < threshold))
-            .select("mid").distinct())
-    fresh = launches.where(F.col("msg_id") >= threshold)
-    return fresh.join(seen, "mid", "left_anti").select("msg_id", "mid", "log_date", "log_hour", "ts")
+    threshold = noon_message_id(spark, tables_dir, day) if before_msg_id is None else before_msg_id
+    return activity.launches_unseen_on_day(launch_rows(spark, tables_dir), day, threshold)
 
 
 def approx_hourly_active(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,3 +47,38 @@ def preview_stream(df: DataFrame, rows: int = 10, trigger: str = "5 seconds") ->
     """Print the first ``rows`` rows of every micro-batch to the console."""
     return (df.writeStream.format("console").option("numRows", str(rows))
             .option("truncate", "false").trigger(processingTime=trigger).start())
+
+
+# Bits below a Kafka partition number in a message id built from (partition, offset).
+_OFFSET_BITS = 40
+
+
+def kafka_app_logs(spark, bootstrap_servers: str, topic: str,
+                   starting_offsets: str = "latest", **options) -> DataFrame:
+    """The app-log stream from a Kafka topic, shaped like the ``app_logs`` table.
+
+    ``msg_id`` is unique per topic (partition number above the offset), the
+    broker's timestamp is the receive time, and the message value is the log
+    body.  Needs the Kafka connector on the classpath.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    raw = reader.load()
+    msg_id = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
+    return raw.select(msg_id.alias("msg_id"), F.col("timestamp").alias("received_at"),
+                      F.col("value").cast("string").alias("value"))
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, checkpoint: str,
+                     topic_col: str = "topic", value_col: str = "value",
+                     trigger: str = "5 seconds") -> StreamingQuery:
+    """Publish unkeyed string messages, each to the topic named in ``topic_col``."""
+    out = messages.select(F.col(topic_col).alias("topic"), F.col(value_col).cast("string").alias("value"))
+    return (out.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=trigger).start())

@@ -53,3 +53,15 @@ def test_sale_pages(spark, data_root, page, size):
 def test_unknown_metric_is_an_error(spark, data_root):
     with pytest.raises(ValueError):
         catalog.JOBS["realtime_hours"](spark, os.path.join(data_root, "odd"), metric="gmv")
+
+
+def test_tiles_from_stored_device_index(spark, data_root, scratch):
+    from shoplens.plans import activity as activity_jobs
+    tables = os.path.join(data_root, "odd")
+    index = os.path.join(scratch, "index")
+    activity_jobs.new_device_index(spark, tables, index_path=index)
+    con = duck_connection(tables)
+    assert_same(catalog.JOBS["realtime_total"](spark, tables, index_path=index), con,
+                reference_sql.render("realtime_total"))
+    assert_same(catalog.JOBS["realtime_hours"](spark, tables, metric="new_mid", index_path=index), con,
+                reference_sql.render("realtime_hours", metric="new_mid"))
