@@ -18,7 +18,6 @@ from shoplens.functions.rowimage import (
     datetime_utc,
     image_has,
     image_json,
-    image_map,
     image_value,
     is_datetime_text,
     parse_decimal,

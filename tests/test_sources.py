@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from shoplens.operators import activity
 from shoplens.sources.messages import decode_change_entries
