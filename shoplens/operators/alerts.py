@@ -21,6 +21,7 @@ from shoplens.functions.timekeys import day_text, minute_text
 
 SLOT_MS = 5_000          # the slide: windows end on every multiple of 5 s
 WINDOW_SLOTS = 60        # 5 minutes of 5-second slots
+BLOCK_SLOTS = 12         # slots per one-minute block, the unit of partitioning
 MIN_ACCOUNTS = 3         # distinct coupon accounts that make a window suspicious
 COUPON = "coupon"
 CLICK = "clickItem"
@@ -38,9 +39,18 @@ def _is_click() -> Column:
 
 
 def slot_summaries(actions: DataFrame, with_trail: bool = True) -> DataFrame:
-    """Per device and 5-second slot: coupon accounts and items, click flag, action trail."""
-    events = actions.select("mid", "uid", "evid", "itemid", "ts",
-                            F.floor(F.col("ts") / F.lit(SLOT_MS)).cast("bigint").alias("slot"))
+    """Per device and 5-second slot: coupon accounts and items, click flag, action trail.
+
+    Events are partitioned by device and one-minute block, so each task
+    holds whole blocks: the slot summaries and the partial window
+    aggregation that follows run in the same task, and most windows leave
+    the task already merged.  A hot device is still spread over one task per
+    minute of its activity.
+    """
+    slot = F.floor(F.col("ts") / F.lit(SLOT_MS)).cast("bigint")
+    events = (actions.select("mid", "uid", "evid", "itemid", "ts", slot.alias("slot"))
+              .withColumn("_block", F.floor(F.col("slot") / F.lit(BLOCK_SLOTS)))
+              .repartition("mid", "_block"))
     aggs = [
         F.collect_set(F.when(_is_coupon(), F.col("uid"))).alias("uids"),
         F.collect_set(F.when(_is_coupon(), F.col("itemid"))).alias("item_ids"),
@@ -50,7 +60,7 @@ def slot_summaries(actions: DataFrame, with_trail: bool = True) -> DataFrame:
         # Sorted by (ts, evid), then reduced to the action names.
         aggs.append(F.sort_array(F.collect_list(
             F.when(F.col("evid").isNotNull(), F.struct("ts", "evid")))).getField("evid").alias("trail"))
-    return events.groupBy("mid", "slot").agg(*aggs)
+    return events.groupBy("mid", "_block", "slot").agg(*aggs).drop("_block")
 
 
 def _window_ends(slot: Column) -> Column:
