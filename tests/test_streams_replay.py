@@ -136,3 +136,35 @@ def test_compaction_keeps_reads_stable(spark, odd_dir, scratch):
     assert sorted(r.log_date for r in per_day) == days
     assert all(r.n == 1 for r in per_day)
     assert versions.count() == versions.select("mid", "log_date").distinct().count()
+
+
+def test_publish_in_shuffled_batches_with_restart(spark, odd_dir, scratch):
+    source_dir = _shuffled_copy(odd_dir, "db_changes", scratch, seed=17)
+    out = os.path.join(scratch, "published")
+
+    def run():
+        src = stream_table(spark, source_dir, "db_changes", max_files_per_trigger=1)
+        logs.run_until_done(feed.start_publish(src, "order_info", out, trigger=None))
+
+    run()
+    _drop_last_commit(os.path.join(out, "_checkpoints", "order_info"))
+    run()
+    got = spark.read.parquet(os.path.join(out, "topics")).select("entry_id", "row_index", "value")
+    assert got.count() == got.select("entry_id", "row_index").distinct().count()
+    _same(got, catalog.JOBS["order_change_publish"](spark, odd_dir))
+
+
+def test_order_stream_replay_keeps_facts(spark, odd_dir, scratch):
+    source_dir = _shuffled_copy(odd_dir, "db_changes", scratch, seed=19)
+    tables = feed.FeedTables(os.path.join(scratch, "tables"))
+
+    def run():
+        src = stream_table(spark, source_dir, "db_changes", max_files_per_trigger=1)
+        logs.run_until_done(feed.start_order_stream(src, tables, hourly=True, trigger=None))
+
+    run()
+    _drop_last_commit(f"{tables.checkpoint}/orders")
+    run()
+    _same(logs.read_day_counts(spark, tables.gmv_hourly, "create_date", "orders")
+          .select("create_date", "create_hour", "orders", "amount"),
+          catalog.JOBS["gmv_by_day_hour"](spark, odd_dir))
