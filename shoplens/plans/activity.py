@@ -21,6 +21,7 @@ from shoplens.sources.versioned import (
     DELTA,
     FULL,
     append_version,
+    read_earliest_per_key,
     read_versions,
     reduce_earliest,
 )
@@ -69,8 +70,8 @@ def dau_rebuild_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY
 
 def read_dau_table(spark: SparkSession, dau_path: str) -> DataFrame:
     """The stored daily-active table, one row per (mid, log_date)."""
-    current = read_versions(spark, dau_path, "log_date")
-    return reduce_earliest(current, ["mid", "log_date"], ["ts", "msg_id"], activity.DAU_COLUMNS)
+    return read_earliest_per_key(spark, dau_path, "log_date", ["mid", "log_date"],
+                                 ["ts", "msg_id"], activity.DAU_COLUMNS)
 
 
 def dau_total(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

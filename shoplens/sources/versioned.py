@@ -63,13 +63,34 @@ def read_versions(spark: SparkSession, path: str, day_col: str,
         reader = reader.schema(full_schema)
     rows = reader.parquet(path)
     rows = rows.withColumn(day_col, F.col(day_col).cast("string"))
-    # One row per (day, version) from the partition columns only.
+    # Per day, from the partition columns only: the latest full version and the latest version.
     is_full = F.col(VERSION).contains(f"-{FULL}-")
     floor = (rows.groupBy(day_col)
-             .agg(F.max(F.when(is_full, F.col(VERSION))).alias("_floor")))
+             .agg(F.max(F.when(is_full, F.col(VERSION))).alias("_floor"),
+                  F.max(VERSION).alias("_latest")))
     current = rows.join(floor, day_col, "inner").where(
         F.col("_floor").isNull() | (F.col(VERSION) >= F.col("_floor")))
-    return current.drop("_floor")
+    return current.drop("_floor", "_latest")
+
+
+def read_days_by_state(spark: SparkSession, path: str, day_col: str) -> tuple[DataFrame, DataFrame]:
+    """``(settled, open)`` rows of the current versions.
+
+    Settled days have a full version and nothing newer, so their rows are
+    already one per key and need no reduction; open days still have deltas
+    to reduce.
+    """
+    rows = spark.read.option("basePath", path).parquet(path)
+    rows = rows.withColumn(day_col, F.col(day_col).cast("string"))
+    is_full = F.col(VERSION).contains(f"-{FULL}-")
+    state = (rows.groupBy(day_col)
+             .agg(F.max(F.when(is_full, F.col(VERSION))).alias("_floor"),
+                  F.max(VERSION).alias("_latest")))
+    tagged = rows.join(state, day_col, "inner").where(
+        F.col("_floor").isNull() | (F.col(VERSION) >= F.col("_floor")))
+    settled = tagged.where(F.col("_floor").isNotNull() & (F.col("_floor") == F.col("_latest")))
+    still_open = tagged.where(F.col("_floor").isNull() | (F.col("_floor") != F.col("_latest")))
+    return settled.drop("_floor", "_latest"), still_open.drop("_floor", "_latest")
 
 
 def reduce_earliest(rows: DataFrame, keys: list[str], order: list[str],
@@ -82,6 +103,23 @@ def reduce_earliest(rows: DataFrame, keys: list[str], order: list[str],
             .select(*columns))
 
 
+def read_earliest_per_key(spark: SparkSession, path: str, day_col: str, keys: list[str],
+                          order: list[str], columns: list[str],
+                          days: list[str] | None = None) -> DataFrame:
+    """One row per key (keys include the day column), smallest ``order`` wins.
+
+    Settled days are read as stored; only days with newer deltas are reduced.
+    """
+    if day_col not in keys:
+        raise ValueError("keys must include the day column for per-day settled reads")
+    settled, still_open = read_days_by_state(spark, path, day_col)
+    if days is not None:
+        settled = settled.where(F.col(day_col).isin(days))
+        still_open = still_open.where(F.col(day_col).isin(days))
+    reduced = reduce_earliest(still_open, keys, order, columns)
+    return settled.select(*columns).unionByName(reduced)
+
+
 def reduce_latest(rows: DataFrame, keys: list[str], columns: list[str],
                   order: list[str] | None = None) -> DataFrame:
     """One row per key from the newest version (ties by ``order``, largest wins)."""

@@ -29,6 +29,7 @@ from shoplens.sources.versioned import (
     VERSION,
     append_version,
     compact_days,
+    read_earliest_per_key,
     read_versions,
     reduce_earliest,
     reduce_latest,
@@ -108,10 +109,13 @@ class LaunchTables:
 
 
 def read_dau(spark: SparkSession, tables: LaunchTables, days: list[str] | None = None) -> DataFrame:
-    rows = read_versions(spark, tables.dau, "log_date")
-    if days is not None:
-        rows = rows.where(F.col("log_date").isin(days))
-    return reduce_earliest(rows, ["mid", "log_date"], ["ts", "msg_id"], activity.DAU_COLUMNS)
+    """The daily-active table, one row per (mid, log_date).
+
+    Compacted days are read as they are; only days with newer per-batch
+    versions are reduced, so reading compacted history needs no shuffle.
+    """
+    return read_earliest_per_key(spark, tables.dau, "log_date", ["mid", "log_date"],
+                                 ["ts", "msg_id"], activity.DAU_COLUMNS, days)
 
 
 def _store_rejects(parsed: DataFrame, tables: LaunchTables, tag: str) -> None:
