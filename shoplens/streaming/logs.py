@@ -269,7 +269,8 @@ def new_device_batches(tables: LaunchTables):
         if days:
             index = read_versions(spark, tables.device_index, "log_date")
             candidates = index.where(F.col("log_date").isin(days)).select("mid").distinct()
-            current = _device_firsts(index.join(candidates, "mid", "left_semi"))
+            current = reduce_earliest(index.join(candidates, "mid", "left_semi"), ["mid"],
+                                      ["ts", "msg_id"], ["mid", "log_date", "log_hour", "ts", "msg_id"])
             counts = activity.new_devices(current.where(F.col("log_date").isin(days)))
             write_day_counts(counts, days, tables.new_hourly, "log_date", tag)
     return process
