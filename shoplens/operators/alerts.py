@@ -102,14 +102,16 @@ def candidate_devices(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> D
 
 
 def candidate_slots(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS,
-                    with_trail: bool = False) -> DataFrame:
+                    with_trail: bool = False, prefilter: bool = True) -> DataFrame:
     """Slot summaries of the devices that reach ``min_accounts`` coupon accounts overall.
 
     Without trails only coupon and click events matter, so the rest are
-    dropped before the shuffle.
+    dropped before the shuffle.  ``prefilter=False`` skips the per-device
+    account count, for inputs already narrowed to a few devices and minutes.
     """
-    candidates = candidate_devices(actions, min_accounts)
-    scoped = actions.join(candidates, "mid", "left_semi")
+    scoped = actions
+    if prefilter:
+        scoped = actions.join(candidate_devices(actions, min_accounts), "mid", "left_semi")
     if not with_trail:
         scoped = scoped.where(_is_coupon() | _is_click())
     return slot_summaries(scoped, with_trail=with_trail)
@@ -147,14 +149,15 @@ def click_blocked_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS)
                     F.size("uids").cast("int").alias("accounts"))
 
 
-def alert_documents(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+def alert_documents(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS,
+                    prefilter: bool = True) -> DataFrame:
     """One alert per device and minute, from the qualifying window with the latest end.
 
     The action trail is built only for the chosen windows: each is split into
     its 60 slots and equi-joined with the per-slot trails.  Rule and trails
     share one slot summary of the candidate devices.
     """
-    slots = candidate_slots(actions, min_accounts, with_trail=True)
+    slots = candidate_slots(actions, min_accounts, with_trail=True, prefilter=prefilter)
     qualifying = account_windows(actions, min_accounts, slots).where(~F.col("clicked"))
     end_ms = F.col("end_slot") * F.lit(SLOT_MS)
     per_minute = (qualifying.withColumn("_minute", F.floor(end_ms / F.lit(60_000)))

@@ -315,50 +315,59 @@ def alert_batches(tables: LaunchTables, min_accounts: int = alerts.MIN_ACCOUNTS)
             return
         spark = batch.sparkSession
         tag = f"b{batch_id:012d}"
-        acts = activity.actions(parse_logs(batch)).select(*EVENT_COLUMNS)
-        append_version(acts, tables.events, "log_date", DELTA, tag)
-        slot = F.floor(F.col("ts") / F.lit(alerts.SLOT_MS))
-        first_minute = F.floor((slot + 1) * F.lit(alerts.SLOT_MS) / F.lit(MINUTE_MS))
-        last_minute = F.floor((slot + alerts.WINDOW_SLOTS) * F.lit(alerts.SLOT_MS) / F.lit(MINUTE_MS))
-        touched = (acts.select("mid", F.explode(F.sequence(first_minute, last_minute)).alias("minute"))
-                   .distinct())
-        # Windows ending in minute m end on slots 12m .. 12m+11 and so read slots 12m-60 .. 12m+10.
-        per_minute = MINUTE_MS // alerts.SLOT_MS
-        needed = touched.select("mid", F.explode(F.sequence(
-            F.col("minute") * per_minute - alerts.WINDOW_SLOTS,
-            F.col("minute") * per_minute + per_minute - 2)).alias("slot")).distinct()
-        days = day_list(needed.select(day_text(F.col("slot") * F.lit(alerts.SLOT_MS)).alias("d")), "d")
-        stored = (read_versions(spark, tables.events, "log_date")
-                  .where(F.col("log_date").isin(days))
-                  .withColumn("slot", F.floor(F.col("ts") / F.lit(alerts.SLOT_MS))))
-        events = (stored.join(needed, ["mid", "slot"], "left_semi")
-                  .dropDuplicates(["msg_id"]).drop("slot"))
-        docs = alerts.alert_documents(events, min_accounts).withColumn(
-            "minute", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
-        kept = docs.join(touched, ["mid", "minute"], "left_semi").withColumn("_retracted", F.lit(False))
-        gone = touched.join(docs.select("mid", "minute"), ["mid", "minute"], "left_anti")
-        stored_docs = stored_or_none(spark, tables.alerts, "alert_date")
-        if stored_docs is None:
-            gone = gone.limit(0)
-        else:
-            alerted = (stored_docs.where(F.col("alert_date").isin(days))
-                       .select("mid", F.floor(F.col("ts") / F.lit(MINUTE_MS)).alias("minute"))
-                       .distinct())
-            gone = gone.join(alerted, ["mid", "minute"], "left_semi")
-        end_ms = F.col("minute") * F.lit(MINUTE_MS)
-        retractions = gone.select(
-            F.concat(F.col("mid"), F.lit("-"), minute_text(end_ms)).alias("doc_id"),
-            "mid", day_text(end_ms).alias("alert_date"),
-            F.array().cast("array<string>").alias("uids"),
-            F.array().cast("array<string>").alias("item_ids"),
-            F.array().cast("array<string>").alias("events"),
-            end_ms.cast("bigint").alias("ts"),
-            F.lit(True).alias("_retracted"))
-        out = kept.select(*alerts.ALERT_COLUMNS, "_retracted").unionByName(retractions)
-        append_version(out, tables.alerts, "alert_date", DELTA, tag)
+        acts = activity.actions(parse_logs(batch)).select(*EVENT_COLUMNS).persist()
+        try:
+            _alert_batch(spark, tables, acts, tag, min_accounts)
+        finally:
+            acts.unpersist()
     return process
 
 
+def _alert_batch(spark: SparkSession, tables: LaunchTables, acts: DataFrame, tag: str,
+                 min_accounts: int) -> None:
+    """Store one batch of actions and recompute the alert minutes it touches."""
+    append_version(acts, tables.events, "log_date", DELTA, tag)
+    slot = F.floor(F.col("ts") / F.lit(alerts.SLOT_MS))
+    first_minute = F.floor((slot + 1) * F.lit(alerts.SLOT_MS) / F.lit(MINUTE_MS))
+    last_minute = F.floor((slot + alerts.WINDOW_SLOTS) * F.lit(alerts.SLOT_MS) / F.lit(MINUTE_MS))
+    touched = (acts.select("mid", F.explode(F.sequence(first_minute, last_minute)).alias("minute"))
+               .distinct())
+    # Windows ending in minute m end on slots 12m .. 12m+11 and so read slots 12m-60 .. 12m+10.
+    per_minute = MINUTE_MS // alerts.SLOT_MS
+    needed = touched.select("mid", F.explode(F.sequence(
+        F.col("minute") * per_minute - alerts.WINDOW_SLOTS,
+        F.col("minute") * per_minute + per_minute - 2)).alias("slot")).distinct()
+    days = day_list(needed.select(day_text(F.col("slot") * F.lit(alerts.SLOT_MS)).alias("d")), "d")
+    stored = (read_versions(spark, tables.events, "log_date")
+              .where(F.col("log_date").isin(days))
+              .withColumn("slot", F.floor(F.col("ts") / F.lit(alerts.SLOT_MS))))
+    events = (stored.join(needed, ["mid", "slot"], "left_semi")
+              .dropDuplicates(["msg_id"]).drop("slot"))
+    docs = alerts.alert_documents(events, min_accounts, prefilter=False).withColumn(
+        "minute", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
+    kept = docs.join(touched, ["mid", "minute"], "left_semi").withColumn("_retracted", F.lit(False))
+    gone = touched.join(docs.select("mid", "minute"), ["mid", "minute"], "left_anti")
+    stored_docs = stored_or_none(spark, tables.alerts, "alert_date")
+    if stored_docs is None:
+        gone = gone.limit(0)
+    else:
+        alerted = (stored_docs.where(F.col("alert_date").isin(days))
+                   .select("mid", F.floor(F.col("ts") / F.lit(MINUTE_MS)).alias("minute"))
+                   .distinct())
+        gone = gone.join(alerted, ["mid", "minute"], "left_semi")
+    end_ms = F.col("minute") * F.lit(MINUTE_MS)
+    retractions = gone.select(
+        F.concat(F.col("mid"), F.lit("-"), minute_text(end_ms)).alias("doc_id"),
+        "mid", day_text(end_ms).alias("alert_date"),
+        F.array().cast("array<string>").alias("uids"),
+        F.array().cast("array<string>").alias("item_ids"),
+        F.array().cast("array<string>").alias("events"),
+        end_ms.cast("bigint").alias("ts"),
+        F.lit(True).alias("_retracted"))
+    out = kept.select(*alerts.ALERT_COLUMNS, "_retracted").unionByName(retractions)
+    append_version(out, tables.alerts, "alert_date", DELTA, tag)
+
+
 def coupon_alert_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Keep coupon-abuse alert documents from the app-log stream."""
     tables = LaunchTables(root or new_work_dir(spark, "coupon-alert-stream"))
