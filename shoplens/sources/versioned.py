@@ -48,12 +48,12 @@ def append_version(df: DataFrame, path: str, day_col: str, kind: str,
     return version
 
 
-def read_versions(spark: SparkSession, path: str, day_col: str,
-                  schema: T.StructType | None = None) -> DataFrame:
-    """All rows of the current versions: per day, the latest full version and newer ones.
+def _scan(spark: SparkSession, path: str, day_col: str, days: list[str] | None,
+          schema: T.StructType | None = None) -> DataFrame:
+    """Rows of the table; with ``days``, only those day folders are listed and read.
 
-    The day column is read as text (partition type inference is off via the
-    explicit schema when one is given).
+    Listing only the needed day folders keeps a micro-batch's read cost tied
+    to the days it touches rather than to the table's whole history.
     """
     reader = spark.read.option("basePath", path)
     if schema is not None:
@@ -61,8 +61,22 @@ def read_versions(spark: SparkSession, path: str, day_col: str,
             [f for f in schema.fields if f.name != day_col]
             + [T.StructField(day_col, T.StringType()), T.StructField(VERSION, T.StringType())])
         reader = reader.schema(full_schema)
-    rows = reader.parquet(path)
-    rows = rows.withColumn(day_col, F.col(day_col).cast("string"))
+    if days is None:
+        rows = reader.parquet(path)
+    else:
+        folders = [f"{path}/{day_col}={d}" for d in sorted(set(days))]
+        present = [f for f in folders if _fs_path(spark, f)[0].exists(_fs_path(spark, f)[1])]
+        rows = reader.parquet(*present) if present else reader.parquet(path).where(F.lit(False))
+    return rows.withColumn(day_col, F.col(day_col).cast("string"))
+
+
+def read_versions(spark: SparkSession, path: str, day_col: str,
+                  schema: T.StructType | None = None, days: list[str] | None = None) -> DataFrame:
+    """All rows of the current versions: per day, the latest full version and newer ones.
+
+    The day column is read as text.  ``days`` limits the read to those days.
+    """
+    rows = _scan(spark, path, day_col, days, schema)
     # Per day, from the partition columns only: the latest full version and the latest version.
     is_full = F.col(VERSION).contains(f"-{FULL}-")
     floor = (rows.groupBy(day_col)
@@ -73,15 +87,15 @@ def read_versions(spark: SparkSession, path: str, day_col: str,
     return current.drop("_floor", "_latest")
 
 
-def read_days_by_state(spark: SparkSession, path: str, day_col: str) -> tuple[DataFrame, DataFrame]:
+def read_days_by_state(spark: SparkSession, path: str, day_col: str,
+                       days: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """``(settled, open)`` rows of the current versions.
 
     Settled days have a full version and nothing newer, so their rows are
     already one per key and need no reduction; open days still have deltas
     to reduce.
     """
-    rows = spark.read.option("basePath", path).parquet(path)
-    rows = rows.withColumn(day_col, F.col(day_col).cast("string"))
+    rows = _scan(spark, path, day_col, days)
     is_full = F.col(VERSION).contains(f"-{FULL}-")
     state = (rows.groupBy(day_col)
              .agg(F.max(F.when(is_full, F.col(VERSION))).alias("_floor"),
@@ -112,10 +126,7 @@ def read_earliest_per_key(spark: SparkSession, path: str, day_col: str, keys: li
     """
     if day_col not in keys:
         raise ValueError("keys must include the day column for per-day settled reads")
-    settled, still_open = read_days_by_state(spark, path, day_col)
-    if days is not None:
-        settled = settled.where(F.col(day_col).isin(days))
-        still_open = still_open.where(F.col(day_col).isin(days))
+    settled, still_open = read_days_by_state(spark, path, day_col, days)
     reduced = reduce_earliest(still_open, keys, order, columns)
     return settled.select(*columns).unionByName(reduced)
 
@@ -149,7 +160,7 @@ def compact_days(spark: SparkSession, path: str, day_col: str, days: list[str],
     """
     if not days:
         return ""
-    current = read_versions(spark, path, day_col).where(F.col(day_col).isin(days))
+    current = read_versions(spark, path, day_col, days=days)
     version = new_version(DELTA, "compact")
     (reduce(current).withColumn(VERSION, F.lit(version))
      .write.mode("append").partitionBy(day_col, VERSION).parquet(path))

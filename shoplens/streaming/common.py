@@ -37,8 +37,10 @@ def run_until_done(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def stored_or_none(spark: SparkSession, path: str, day_col: str) -> DataFrame | None:
-    return read_versions(spark, path, day_col) if table_exists(spark, path) else None
+def stored_or_none(spark: SparkSession, path: str, day_col: str,
+                   days: list[str] | None = None) -> DataFrame | None:
+    """The stored table (only ``days`` when given), or None before its first write."""
+    return read_versions(spark, path, day_col, days=days) if table_exists(spark, path) else None
 
 
 def improvements(new: DataFrame, stored: DataFrame | None, keys: list[str],

@@ -140,13 +140,14 @@ def dau_batches(tables: LaunchTables, hourly: bool = False):
         try:
             _store_rejects(parsed, tables, tag)
             launches = activity.launches(parsed)
+            batch_days = day_list(launches, "log_date")
             firsts = activity.first_launch(launches)
-            better = improvements(firsts, stored_or_none(spark, tables.dau, "log_date"),
+            better = improvements(firsts, stored_or_none(spark, tables.dau, "log_date", batch_days),
                                   ["mid", "log_date"], ["ts", "msg_id"])
             days = day_list(better, "log_date")
             append_version(better, tables.dau, "log_date", DELTA, tag)
             seen = activity.seen_devices(launches)
-            seen_stored = stored_or_none(spark, tables.seen, "log_date")
+            seen_stored = stored_or_none(spark, tables.seen, "log_date", batch_days)
             new_seen = seen if seen_stored is None else activity.drop_seen(seen, seen_stored)
             append_version(new_seen, tables.seen, "log_date", DELTA, tag)
             if hourly and days:
@@ -213,16 +214,18 @@ def active_batches(tables: LaunchTables):
             return
         spark = batch.sparkSession
         tag = f"b{batch_id:012d}"
-        keys = activity.launches(parse_logs(batch)).select("log_date", "log_hour", "mid").distinct()
-        stored = stored_or_none(spark, tables.active_set, "log_date")
+        keys = (activity.launches(parse_logs(batch)).select("log_date", "log_hour", "mid")
+                .distinct().persist())
+        stored = stored_or_none(spark, tables.active_set, "log_date", day_list(keys, "log_date"))
         fresh = keys if stored is None else keys.join(
             stored.select("log_date", "log_hour", "mid"), ["log_date", "log_hour", "mid"], "left_anti")
         days = day_list(fresh, "log_date")
         append_version(fresh, tables.active_set, "log_date", DELTA, tag)
         if days:
-            rows = read_versions(spark, tables.active_set, "log_date").where(F.col("log_date").isin(days))
+            rows = read_versions(spark, tables.active_set, "log_date", days=days)
             counts = rows.groupBy("log_date", "log_hour").agg(F.count_distinct("mid").alias("devices"))
             write_day_counts(counts, days, tables.active_hourly, "log_date", tag)
+        keys.unpersist()
     return process
 
 
@@ -338,8 +341,7 @@ def _alert_batch(spark: SparkSession, tables: LaunchTables, acts: DataFrame, tag
         F.col("minute") * per_minute - alerts.WINDOW_SLOTS,
         F.col("minute") * per_minute + per_minute - 2)).alias("slot")).distinct()
     days = day_list(needed.select(day_text(F.col("slot") * F.lit(alerts.SLOT_MS)).alias("d")), "d")
-    stored = (read_versions(spark, tables.events, "log_date")
-              .where(F.col("log_date").isin(days))
+    stored = (read_versions(spark, tables.events, "log_date", days=days)
               .withColumn("slot", F.floor(F.col("ts") / F.lit(alerts.SLOT_MS))))
     events = (stored.join(needed, ["mid", "slot"], "left_semi")
               .dropDuplicates(["msg_id"]).drop("slot"))
@@ -347,11 +349,11 @@ def _alert_batch(spark: SparkSession, tables: LaunchTables, acts: DataFrame, tag
         "minute", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
     kept = docs.join(touched, ["mid", "minute"], "left_semi").withColumn("_retracted", F.lit(False))
     gone = touched.join(docs.select("mid", "minute"), ["mid", "minute"], "left_anti")
-    stored_docs = stored_or_none(spark, tables.alerts, "alert_date")
+    stored_docs = stored_or_none(spark, tables.alerts, "alert_date", days)
     if stored_docs is None:
         gone = gone.limit(0)
     else:
-        alerted = (stored_docs.where(F.col("alert_date").isin(days))
+        alerted = (stored_docs
                    .select("mid", F.floor(F.col("ts") / F.lit(MINUTE_MS)).alias("minute"))
                    .distinct())
         gone = gone.join(alerted, ["mid", "minute"], "left_semi")
