@@ -196,6 +196,34 @@ def compact_dau(spark: SparkSession, tables: LaunchTables, last_closed_day: str)
     return days
 
 
+def compact_closed_days(spark: SparkSession, tables: LaunchTables, last_closed_day: str) -> None:
+    """Compact every launch-derived store up to ``last_closed_day``.
+
+    Daily actives keep the first launch per (mid, day), the seen set one row
+    per (day, mid), the event store one row per message, and the alert store
+    the newest document per id (retracted ones are dropped).  Readers see the
+    same rows before and after.
+    """
+    compact_dau(spark, tables, last_closed_day)
+
+    def closed(path: str, day_col: str) -> list[str]:
+        if not table_exists(spark, path):
+            return []
+        stored = read_versions(spark, path, day_col)
+        return day_list(stored.where(F.col(day_col) <= F.lit(last_closed_day)), day_col)
+
+    compact_days(spark, tables.seen, "log_date", closed(tables.seen, "log_date"),
+                 lambda rows: rows.select("log_date", "mid").distinct())
+    compact_days(spark, tables.events, "log_date", closed(tables.events, "log_date"),
+                 lambda rows: rows.drop(VERSION).dropDuplicates(["msg_id"]))
+
+    def newest_docs(rows: DataFrame) -> DataFrame:
+        latest = reduce_latest(rows, ["doc_id"], [*alerts.ALERT_COLUMNS, "_retracted"])
+        return latest.where(~F.col("_retracted"))
+
+    compact_days(spark, tables.alerts, "alert_date", closed(tables.alerts, "alert_date"), newest_docs)
+
+
 def dau_table_compact_job(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
                           root: str | None = None) -> DataFrame:
     """Build the daily-active table from the log stream, then compact the days up to ``day``."""

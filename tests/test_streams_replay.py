@@ -168,3 +168,21 @@ def test_order_stream_replay_keeps_facts(spark, odd_dir, scratch):
     _same(logs.read_day_counts(spark, tables.gmv_hourly, "create_date", "orders")
           .select("create_date", "create_hour", "orders", "amount"),
           catalog.JOBS["gmv_by_day_hour"](spark, odd_dir))
+
+
+def test_compacting_all_stores_keeps_reads(spark, odd_dir, scratch):
+    source_dir = _shuffled_copy(odd_dir, "app_logs", scratch, seed=23)
+    tables = logs.LaunchTables(os.path.join(scratch, "tables"))
+    src = stream_table(spark, source_dir, "app_logs", max_files_per_trigger=1)
+    logs.run_until_done(logs.start_dau_stream(src, tables, trigger=None))
+    src = stream_table(spark, source_dir, "app_logs", max_files_per_trigger=1)
+    logs.run_until_done(logs.start_batches(src, logs.alert_batches(tables),
+                                           f"{tables.checkpoint}/alerts", None))
+    alerts_before = spark_rows(logs.read_alerts(spark, tables))
+    dau_before = spark_rows(logs.read_dau(spark, tables))
+    events_before = logs.read_versions(spark, tables.events, "log_date").select("msg_id").distinct().count()
+    logs.compact_closed_days(spark, tables, "2026-02-16")
+    assert spark_rows(logs.read_alerts(spark, tables)) == alerts_before
+    assert spark_rows(logs.read_dau(spark, tables)) == dau_before
+    events = logs.read_versions(spark, tables.events, "log_date")
+    assert events.count() == events_before
