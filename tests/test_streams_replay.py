@@ -186,3 +186,21 @@ def test_compacting_all_stores_keeps_reads(spark, odd_dir, scratch):
     assert spark_rows(logs.read_dau(spark, tables)) == dau_before
     events = logs.read_versions(spark, tables.events, "log_date")
     assert events.count() == events_before
+
+
+def test_compacting_feed_stores_keeps_reads(spark, odd_dir, scratch):
+    source_dir = _shuffled_copy(odd_dir, "db_changes", scratch, seed=29)
+    tables = feed.FeedTables(os.path.join(scratch, "tables"))
+    process = feed.sale_detail_batches(
+        tables, spark.read.parquet(os.path.join(odd_dir, "user_info.parquet")),
+        spark.read.parquet(os.path.join(odd_dir, "sku_info.parquet")))
+    src = stream_table(spark, source_dir, "db_changes", max_files_per_trigger=1)
+    logs.run_until_done(logs.start_batches(src, process, f"{tables.checkpoint}/sale", None))
+    orders_before = spark_rows(feed.read_orders(spark, tables))
+    lines_before = logs.read_versions(spark, tables.lines, "line_date")
+    lines_before = spark_rows(logs.reduce_earliest(lines_before, ["id"], feed.POSITION, ["id", "order_id", "sku_num"]))
+    feed.compact_feed_days(spark, tables, "2026-02-20")
+    assert spark_rows(feed.read_orders(spark, tables)) == orders_before
+    lines_after = logs.read_versions(spark, tables.lines, "line_date")
+    assert spark_rows(logs.reduce_earliest(lines_after, ["id"], feed.POSITION, ["id", "order_id", "sku_num"])) == lines_before
+    _same(feed.read_sale_detail(spark, tables), catalog.JOBS["sale_detail"](spark, odd_dir))
