@@ -204,3 +204,23 @@ def test_compacting_feed_stores_keeps_reads(spark, odd_dir, scratch):
     lines_after = logs.read_versions(spark, tables.lines, "line_date")
     assert spark_rows(logs.reduce_earliest(lines_after, ["id"], feed.POSITION, ["id", "order_id", "sku_num"])) == lines_before
     _same(feed.read_sale_detail(spark, tables), catalog.JOBS["sale_detail"](spark, odd_dir))
+
+
+def test_stream_quarantines_match_batch_rejects(spark, odd_dir, scratch):
+    logs_dir = _shuffled_copy(odd_dir, "app_logs", scratch, seed=31)
+    launch_tables = logs.LaunchTables(os.path.join(scratch, "launch"))
+    src = stream_table(spark, logs_dir, "app_logs", max_files_per_trigger=1)
+    logs.run_until_done(logs.start_dau_stream(src, launch_tables, trigger=None))
+    bad_logs = logs.read_versions(spark, launch_tables.rejects, "received_date").select(
+        "msg_id", "reason").distinct()
+    _same(bad_logs, catalog.JOBS["log_rejects"](spark, odd_dir))
+
+    feed_dir = os.path.join(scratch, "feed_src")
+    os.makedirs(feed_dir)
+    feed_src = _shuffled_copy(odd_dir, "db_changes", feed_dir, seed=37)
+    feed_tables = feed.FeedTables(os.path.join(scratch, "feed"))
+    src = stream_table(spark, feed_src, "db_changes", max_files_per_trigger=1)
+    logs.run_until_done(feed.start_order_stream(src, feed_tables, trigger=None))
+    bad_orders = logs.read_versions(spark, feed_tables.order_rejects, "_all").select(
+        "entry_id", "row_index", "id", "reason").distinct()
+    _same(bad_orders, catalog.JOBS["order_rejects"](spark, odd_dir))
