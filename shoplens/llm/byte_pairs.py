@@ -13,11 +13,12 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -29,31 +30,59 @@ from shoplens.llm.store import documents
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How a text is split before encoding, as the vocabulary's makers did.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_BYTES = 48
-CACHED_PIECES = 400_000
+#: The same for texts below U+0250, with the classes written out; the faster engine runs it.
+COMMON_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f]+| ?[0-9\xb2\xb3\xb9\xbc-\xbe]+"
+                r"| ?[^\t-\r\x20\x85\xa00-9A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f\xb2\xb3\xb9\xbc-\xbe]+"
+                r"|[\t-\r\x20\x85\xa0]+(?![^\t-\r\x20\x85\xa0])|[\t-\r\x20\x85\xa0]+")
+UNCOMMON = re.compile("[^\x00-\u024f]")
+#: Parts up to this length are merged directly.
+LEAF_BYTES = 32
+CACHED_PIECES = 1_000_000
 NO_RANK = 1 << 60
 
 
 class Encoder(dict):
-    """Token ids of text pieces; pieces seen before are looked up."""
+    """Token ids of text pieces, as the bytes of 32-bit numbers; pieces seen before are looked up."""
 
     def __init__(self, ranks_file: bytes):
         super().__init__()
         rows = (line.split() for line in ranks_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.stable_pairs: dict[tuple[int, int], bool] = {}
-
-    def __missing__(self, piece: str) -> list[int]:
+        # Which token two neighbours join to, for every way to cut a token in two.
+        self.joined = {self.ranks[token[:i]] << 32 | self.ranks[token[i:]]: rank for token, rank in self.ranks.items()
+                       for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks}
+        self.single = [self.ranks[bytes([b])] for b in range(256)]
+        self.pairs: dict[int, list[int]] = {}
+        self.table = np.empty(max(self.tokens) + 1, dtype=object)
+        self.table[list(self.tokens)] = list(self.tokens.values())
+
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.clear()
-        ids = self.encode_bytes(piece.encode())
+        ids = array("i", self.encode_bytes(piece.encode())).tobytes()
         if len(piece) < 64:
             self[piece] = ids
         return ids
 
     def merge(self, data: bytes) -> list[int]:
         """Join the neighbours of lowest rank, the first of equals, until none is a token."""
+        if len(data) > 64:
+            return self._merge_long(data)
+        joined, ids = self.joined.get, [self.single[b] for b in data]
+        pairs = [joined(a << 32 | b, NO_RANK) for a, b in zip(ids, ids[1:])]
+        while pairs and (lowest := min(pairs)) < NO_RANK:
+            i = pairs.index(lowest)
+            ids[i] = lowest
+            del ids[i + 1], pairs[i]
+            if i:
+                pairs[i - 1] = joined(ids[i - 1] << 32 | lowest, NO_RANK)
+            if i < len(pairs):
+                pairs[i] = joined(lowest << 32 | ids[i + 1], NO_RANK)
+        return ids
+
+    def _merge_long(self, data: bytes) -> list[int]:
+        """The same with a heap, for windows that grew."""
         n, ranks = len(data), self.ranks
         after, before, part = list(range(1, n + 1)), list(range(-1, n - 1)), [data[i:i + 1] for i in range(n)]
         heap = [(rank, i, data[i:i + 2]) for i in range(n - 1) if (rank := ranks.get(data[i:i + 2])) is not None]
@@ -75,38 +104,50 @@ class Encoder(dict):
     def encode_bytes(self, data: bytes) -> list[int]:
         if data in self.ranks:
             return [self.ranks[data]]
-        if len(data) <= LEAF_BYTES:
-            return self.merge(data)
-        middle = len(data) // 2
-        return self.join(self.encode_bytes(data[:middle]), self.encode_bytes(data[middle:]))
-
-    def stable(self, a: int, b: int) -> bool:
-        known = self.stable_pairs.get((a, b))
-        if known is None:
-            if len(self.stable_pairs) >= CACHED_PIECES:
-                self.stable_pairs.clear()
-            known = self.stable_pairs[a, b] = self.merge(self.tokens[a] + self.tokens[b]) == [a, b]
-        return known
+        if len(data) > LEAF_BYTES:
+            middle = len(data) // 2
+            return self.join(self.encode_bytes(data[:middle]), self.encode_bytes(data[middle:]))
+        return self.merge(data)
+
+    def pair(self, a: int, b: int) -> list[int]:
+        """The encoding of two tokens' joined bytes; they are stable if it is the two again."""
+        ids = self.pairs.get(a << 32 | b)
+        if ids is None:
+            if len(self.pairs) >= CACHED_PIECES:
+                self.pairs.clear()
+            ids = self.pairs[a << 32 | b] = self.merge(self.tokens[a] + self.tokens[b])
+        return ids
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
-        if self.stable(left[-1], right[0]):
+        a, b = left[-1], right[0]
+        window = self.pair(a, b)
+        if len(window) == 2 and window[0] == a:
             return left + right
         i = j = 1
         while True:
-            window = self.merge(b"".join(map(self.tokens.__getitem__, left[-i:] + right[:j])))
-            fits_left = i >= len(left) or self.stable(left[-i - 1], window[0])
-            fits_right = j >= len(right) or self.stable(window[-1], right[j])
+            fits_left = i >= len(left) or self.pair(left[-i - 1], window[0]) == [left[-i - 1], window[0]]
+            fits_right = j >= len(right) or self.pair(window[-1], right[j]) == [window[-1], right[j]]
             if fits_left and fits_right:
                 return left[:-i] + window + right[j:]
             i, j = i if fits_left else 2 * i, j if fits_right else 2 * j
+            window = self.merge(b"".join(map(self.tokens.__getitem__, left[-i:] + right[:j])))
 
-    def decode(self, ids: list[int]) -> bytes:
-        parts = [b"".join(map(self.tokens.__getitem__, ids[i:i + 1024])) for i in range(0, len(ids), 1024)]
+    def decode(self, ids: np.ndarray) -> bytes:
+        tokens = self.table[ids].tolist()
+        parts = [b"".join(tokens[i:i + 1024]) for i in range(0, len(tokens), 1024)]
         while len(parts) > 1:
             parts = [b"".join(parts[i:i + 2]) for i in range(0, len(parts), 2)]
         return parts[0] if parts else b""
 
 
+_split_any, _split_common = regex.compile(SPLIT).findall, re.compile(COMMON_SPLIT).findall
+
+
+def split(text: str) -> list[str]:
+    """The pieces that are encoded separately."""
+    return _split_any(text) if UNCOMMON.search(text) else _split_common(text)
+
+
 @lru_cache(maxsize=2)
 def encoder(ranks_file: bytes) -> Encoder:
     return Encoder(ranks_file)
@@ -131,18 +172,16 @@ def encode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     tokens.  A ``token_ids`` column that is there already is replaced.
     """
     others = [c for c in docs.columns if c != "token_ids"]
-    split = regex.compile(SPLIT)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(ranks_file)
         for batch in batches:
             for row, end, _, _ in bw.text_slices(batch.column(0)):
-                ids, ends = array("i"), array("i", [0])
-                for text in batch.column(0).slice(row, end - row).to_pylist():
-                    ids.extend(chain.from_iterable(map(known.__getitem__, split.findall(text or ""))))
-                    ends.append(len(ids))
+                ids = [b"".join(map(known.__getitem__, split(text or "")))
+                       for text in batch.column(0).slice(row, end - row).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
                 yield _with_column(batch, row, pa.ListArray.from_arrays(
-                    pa.array(memoryview(ends), pa.int32()), pa.array(memoryview(ids), pa.int32())))
+                    pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32))))
 
     return _mapped(docs, F.col("text").cast("string"), others, run, "token_ids", "array<int>")
 
@@ -154,10 +193,10 @@ def decode(rows: DataFrame, ranks_file: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(ranks_file)
         for batch in batches:
-            column = batch.column(0)
+            ids, ends = batch.column(0).values.to_numpy(), batch.column(0).offsets.to_numpy()
             for row in range(0, len(batch), 256):
-                part = column.slice(row, 256)
-                yield _with_column(batch, row, pa.array([known.decode(ids or []) for ids in part.to_pylist()], pa.binary()))
+                spans = zip(ends[row:row + 256], ends[row + 1:row + 257])
+                yield _with_column(batch, row, pa.array([known.decode(ids[a:b]) for a, b in spans], pa.binary()))
 
     return _mapped(rows, F.col("token_ids"), others, run, "decoded", "binary")
 

@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoplens.llm.byte_pairs import SPLIT, decode, encode, encoder, read_ranks
+from shoplens.llm.byte_pairs import SPLIT, decode, encode, encoder, read_ranks, split
 from shoplens.llm.main_text import main_text, page_texts
 from shoplens.llm.toxicity import document_toxicity, language_model, restore, score_toxicity
 from shoplens.llm.url_lists import judge_captures, validity_intervals
@@ -74,7 +74,15 @@ def test_tree_reduction_equals_the_library(text):
     library = tiktoken.Encoding("test", pat_str=r"[\s\S]+", mergeable_ranks=known.ranks, special_tokens={})
     ids = known.encode_bytes(text.encode()) if text else []
     assert ids == library.encode_ordinary(text)
-    assert known.decode(ids) == text.encode()
+    assert known.decode(np.array(ids, np.int32)) == text.encode()
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.one_of(st.text(max_size=60), st.text(st.characters(max_codepoint=0x24F), max_size=60), st.text(" \t\n\xa0\x1c\x85a'1s", max_size=40)))
+def test_texts_split_as_in_the_library(text):
+    known = encoder(read_ranks())
+    library = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=known.ranks, special_tokens={})
+    assert [i for piece in split(text) for i in np.frombuffer(known[piece], np.int32)] == library.encode_ordinary(text)
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
