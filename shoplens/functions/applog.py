@@ -47,7 +47,10 @@ def parse_logs(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     parsed = raw.select(
         "msg_id", "received_at", "value", epoch_ms(F.col("received_at")).alias("ts"),
         F.inline(F.array(F.struct(body.alias("_body")))))
-    is_object = F.col("_body").isNotNull() & F.col(f"_body.{CORRUPT}").isNull()
+    # The parser stops at the first closing brace; the whole text has to be one value.
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1
+    is_object = (F.col("_body").isNotNull() & F.col(f"_body.{CORRUPT}").isNull()
+                 & F.coalesce(one_value, F.lit(False)))
     mid = F.col("_body.mid")
     reason = (F.when(~is_object, F.lit(REJECT_MALFORMED))
               .when(mid.isNull() | (mid == F.lit("")), F.lit(REJECT_NO_DEVICE)))
@@ -85,9 +88,11 @@ def stamp_ts(value: Column, ts_ms: Column) -> Column:
     """Set key ``ts`` of a JSON object text to a JSON number, keeping every other key.
 
     The object is read as a map of variants, so nested objects, arrays and
-    numbers survive unchanged; ``ts`` is replaced or added.
+    numbers survive unchanged; ``ts`` is replaced or added.  Of a repeated key,
+    the last value counts.
     """
-    as_map = F.from_json(value, "map<string,variant>")
-    kept = F.map_filter(as_map, lambda k, v: k != F.lit("ts"))
-    stamp = F.create_map(F.lit("ts"), ts_ms.cast("bigint").cast("variant"))
-    return F.to_json(F.map_concat(kept, stamp))
+    entries = F.map_entries(F.from_json(value, "map<string,variant>"))
+    last = F.filter(entries, lambda e, i: (e["key"] != F.lit("ts")) & ~F.exists(
+        F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    stamp = F.struct(F.lit("ts").alias("key"), ts_ms.cast("bigint").cast("variant").alias("value"))
+    return F.to_json(F.map_from_entries(F.concat(last, F.array(stamp))))

@@ -131,7 +131,7 @@ def day_over_day(daily: DataFrame, day_col: str, value_col: str) -> DataFrame:
     """
     cur = daily.select(F.col(day_col).alias("day"), F.col(value_col).alias("value"))
     prev = daily.select(
-        F.date_add(F.col(day_col).cast("date"), 1).cast("string").alias("_next_day"),
+        F.date_add(F.col(day_col).try_cast("date"), 1).cast("string").alias("_next_day"),
         F.col(value_col).alias("_prev"))
     joined = cur.join(prev, cur["day"] == prev["_next_day"], "left")
     pct = F.try_divide((F.col("value") - F.col("_prev")).cast("double") * F.lit(100.0),
@@ -155,12 +155,11 @@ def launches_unseen_on_day(launch_rows: DataFrame, day: str, before_msg_id: int
     return fresh.join(seen, "mid", "left_anti").select("msg_id", "mid", "log_date", "log_hour", "ts")
 
 
-def approx_distinct(rows: DataFrame, keys: list[str], counted: str, name: str,
-                    rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``counted`` values per key.
+def approx_distinct(rows: DataFrame, keys: list[str], counted: str, name: str) -> DataFrame:
+    """HyperLogLog estimate of distinct ``counted`` values per key.
 
-    ``rsd=0.01`` keeps the relative standard error at 1%, so estimates stay
-    well inside a 10% bound, with a sketch of about 16 KB per group.
+    Small groups are counted almost exactly and take little memory; the standard
+    error of large ones is under 2%.
     """
     return rows.groupBy(*keys).agg(
-        F.approx_count_distinct(counted, rsd).cast("double").alias(name))
+        F.hll_sketch_estimate(F.hll_sketch_agg(counted, 12)).cast("double").alias(name))

@@ -223,7 +223,7 @@ def _typed_user_value(name: str, text: Column) -> Column:
     if name == "id":
         return parse_long(text)
     if name == "user_level":
-        return parse_long(text).cast("int")
+        return parse_long(text).try_cast("int")
     if name == "birthday":
         return date_of_text(text)
     if name in ("create_time", "operate_time"):

@@ -43,7 +43,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return fan_out.unionByName(chained).limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(u, v)``; component is the smallest node.
 
     Each round reads the previous edges twice, so its plan would double every
@@ -52,12 +52,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     initial = checkpointed(edges.select(F.col("u"), F.col("v")).distinct())
     current = initial.where(F.col("u") != F.col("v"))
-    for _ in range(max_rounds):
+    while True:
         current = checkpointed(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     children = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = current.select(F.col("v").alias("node")).distinct().select(
         "node", F.col("node").alias("component"))

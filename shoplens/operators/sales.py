@@ -11,19 +11,6 @@ SALE_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "user_gender
 # Age bands of the buyer-age chart, in display order.
 AGE_BANDS = ["<20", "20-30", ">30", "unknown"]
 
-# Products in the catalogue once it is full size; the table never grows past it.
-SKU_CATALOGUE_BOUND = 5_000
-PROVINCE_BOUND = 34
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a dimension for broadcast after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unmarked, and the planner picks a
-    shuffle join (or AQE a runtime broadcast) from real sizes.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def whole_years(birthday: Column, on: Column) -> Column:
     """Completed years from ``birthday`` to ``on`` (both dates)."""
@@ -36,8 +23,7 @@ def sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame, skus: Dat
     """Each order line of a valid order with its order, buyer's current profile and product.
 
     Lines join orders on the order id (inner: lines of unknown orders drop).
-    Buyers are a growing dimension, joined by shuffle (AQE splits a hot
-    buyer); products are a bounded catalogue, broadcast after a size check.
+    The planner picks each join by the tables' real sizes; AQE splits a hot buyer.
     """
     order_cols = orders.select(F.col("id").alias("order_id"), "user_id", "province_id",
                                F.col("create_date").alias("dt"))
@@ -45,9 +31,9 @@ def sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame, skus: Dat
                          F.col("gender").alias("user_gender"),
                          F.col("user_level").cast("int").alias("user_level"),
                          F.col("birthday").alias("_birthday"))
-    product = bounded_broadcast(skus.select(
+    product = skus.select(
         F.col("id").cast("string").alias("_sid"), F.col("price").alias("sku_price"),
-        "sku_name", F.col("tm_id").cast("string").alias("sku_tm_id")), SKU_CATALOGUE_BOUND)
+        "sku_name", F.col("tm_id").cast("string").alias("sku_tm_id"))
     joined = (lines.select(F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_num")
               .join(order_cols, "order_id", "inner")
               .join(buyer, F.col("user_id") == F.col("_uid"), "left")

@@ -63,8 +63,8 @@ def dau_rebuild_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY
     launches = launch_rows(spark, tables_dir, [day])
     dau_path = dau_path or new_work_dir(spark, "dau")
     seen_path = seen_path or new_work_dir(spark, "seen-devices")
-    append_version(activity.first_launch(launches), dau_path, "log_date", FULL)
-    append_version(activity.seen_devices(launches), seen_path, "log_date", FULL)
+    append_version(activity.first_launch(launches), dau_path, "log_date", FULL, days=[day])
+    append_version(activity.seen_devices(launches), seen_path, "log_date", FULL, days=[day])
     return read_dau_table(spark, dau_path).where(F.col("log_date") == F.lit(day))
 
 
@@ -143,9 +143,7 @@ def seen_device_set(spark: SparkSession, tables_dir: str, seen_path: str | None
 
 def read_seen_devices(spark: SparkSession, seen_path: str, day: str | None = None) -> DataFrame:
     """The stored seen-device set; with ``day``, only that day's partition is read."""
-    current = read_versions(spark, seen_path, "log_date")
-    if day is not None:
-        current = current.where(F.col("log_date") == F.lit(day))
+    current = read_versions(spark, seen_path, "log_date", days=None if day is None else [day])
     return current.select("log_date", "mid").distinct()
 
 

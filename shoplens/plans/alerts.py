@@ -41,14 +41,18 @@ def coupon_alert_backfill(spark: SparkSession, tables_dir: str,
     """
     docs = coupon_alerts(spark, tables_dir)
     path = alerts_path or new_work_dir(spark, "coupon-alerts")
-    append_version(docs, path, "alert_date", FULL)
+    # Windows reach past midnight, so a day's actions also cover alerts of the next.
+    covered = action_rows(spark, tables_dir).select("log_date").distinct().select(F.explode(F.array(
+        "log_date", F.date_add(F.col("log_date").cast("date"), 1).cast("string"))).alias("day"))
+    append_version(docs.withColumn("_retracted", F.lit(False)), path, "alert_date", FULL,
+                   days=[r[0] for r in covered.distinct().collect()])
     return read_alert_store(spark, path)
 
 
 def read_alert_store(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """Stored alert documents: per doc_id the latest written version."""
-    current = read_versions(spark, alerts_path, "alert_date")
-    return reduce_latest(current, ["doc_id"], alerts.ALERT_COLUMNS)
+    """Stored alert documents: per doc_id the latest written version, without withdrawn ones."""
+    latest = reduce_latest(read_versions(spark, alerts_path, "alert_date"), ["doc_id"], [*alerts.ALERT_COLUMNS, "_retracted"])
+    return latest.where(~F.col("_retracted")).select(*alerts.ALERT_COLUMNS)
 
 
 def alert_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

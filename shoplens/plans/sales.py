@@ -61,9 +61,7 @@ def user_sku_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def province_sales(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Units sold per province on ``day``, every province listed, with a map band."""
-    provinces = sales.bounded_broadcast(read_table(spark, tables_dir, BASE_PROVINCE),
-                                        sales.PROVINCE_BOUND)
-    return sales.province_sales(detail(spark, tables_dir), provinces, day)
+    return sales.province_sales(detail(spark, tables_dir), read_table(spark, tables_dir, BASE_PROVINCE), day)
 
 
 def sku_sales_top(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,24 +1,27 @@
 """Append-only, day-partitioned Parquet tables with keyed reads.
 
 Plain Parquet has no MERGE, so stored tables here never rewrite or delete
-files.  Every write appends a *version* under ``<day_col>=<day>/_version=<v>``:
+files.  Every write adds a *version* under ``<day_col>=<day>/_version=<v>``:
 
 * a ``delta`` version holds new or changed rows (one micro-batch, say);
-* a ``full`` version holds a complete day (a rebuild or a compaction) and
-  supersedes every older version of that day.
-
-Readers keep, for each day, the versions at or after its latest full version
-and reduce them to one row per key.  Versions sort by write time, so a late
-delta written after a compaction is still seen.  Because rows are only ever
-reduced by key, replaying a write changes nothing.  Superseded files can be
-removed by whoever owns the table; the jobs never delete anything.
+* a ``full`` version replaces the versions of its day that existed when the
+  write began.  It lists them in a file of its own, so rows that another job
+  commits meanwhile stay visible.
+
+A version is written aside and moved into each day by one rename, so readers
+see all of it or nothing (on stores whose renames are atomic).  Readers open
+only versions that no full version replaces, and reduce them to one row per key,
+so replaying a write changes nothing.  The table's schema is stored with it,
+and a table or day without rows reads as empty.  Replaced files can be removed by
+whoever owns the table; the jobs never delete anything.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,8 @@ from pyspark.sql import types as T
 VERSION = "_version"
 FULL = "full"
 DELTA = "delta"
+REPLACED = "_replaced"
+SCHEMA = "_schema.json"
 
 
 def new_version(kind: str, tag: str | int | None = None) -> str:
@@ -37,74 +42,137 @@ def new_version(kind: str, tag: str | int | None = None) -> str:
     return f"{int(time.time() * 1000):013d}-{kind}-{suffix}"
 
 
-def append_version(df: DataFrame, path: str, day_col: str, kind: str,
-                   tag: str | int | None = None) -> str:
-    """Append ``df`` as one new version of the days it holds; returns the version."""
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names in a folder that start with ``prefix``, sorted; none if there is no such folder."""
+    fs, folder = _fs_path(spark, path)
+    if not fs.exists(folder):
+        return []
+    return sorted(n for st in fs.listStatus(folder) if (n := st.getPath().getName()).startswith(prefix))
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, file = _fs_path(spark, path)
+    if not fs.exists(file):
+        return None
+    stream = fs.open(file)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, file = _fs_path(spark, path)
+    stream = fs.create(file, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def _day_folders(spark: SparkSession, path: str, day_col: str, days: Iterable[str | None] | None) -> list[str]:
+    """Folder names of the given days, or of all stored days."""
+    if days is None:
+        return _names(spark, path, f"{day_col}=")
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return sorted({f"{day_col}={utils.escapePathName(d) if d else utils.DEFAULT_PARTITION_NAME()}" for d in days})
+
+
+def _current(spark: SparkSession, path: str, day_col: str, days: Iterable[str | None] | None) -> dict[str, list[str]]:
+    """For each day folder, its versions that no full version replaces."""
+    found = {}
+    for day in _day_folders(spark, path, day_col, days):
+        versions = _names(spark, f"{path}/{day}", f"{VERSION}=")
+        replaced: set[str] = set()
+        for version in versions:
+            if f"-{FULL}-" in version:
+                replaced |= set((_read_text(spark, f"{path}/{day}/{version}/{REPLACED}") or "").split())
+        found[day] = [v for v in versions if v not in replaced]
+    return found
+
+
+def _write_version(df: DataFrame, path: str, day_col: str, kind: str, tag: str | int | None,
+                   replaces: dict[str, list[str]]) -> str:
+    spark = df.sparkSession
     version = new_version(kind, tag)
-    (df.withColumn(VERSION, F.lit(version))
-     .write.mode("append")
-     .partitionBy(day_col, VERSION)
-     .parquet(path))
+    aside = f"{path}/_writing/{version}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(day_col).parquet(aside)
+    if _read_text(spark, f"{path}/{SCHEMA}") is None:
+        _write_text(spark, f"{path}/{SCHEMA}", df.schema.json())
+    for day in sorted({*_names(spark, aside, f"{day_col}="), *replaces}):
+        fs, source = _fs_path(spark, f"{aside}/{day}")
+        if kind == FULL:
+            _write_text(spark, f"{aside}/{day}/{REPLACED}", "\n".join(replaces.get(day, [])))
+        fs.mkdirs(source)
+        fs.mkdirs(_fs_path(spark, f"{path}/{day}")[1])
+        if not fs.rename(source, _fs_path(spark, f"{path}/{day}/{VERSION}={version}")[1]):
+            raise RuntimeError(f"could not move {source} into the table")
     return version
 
 
-def _scan(spark: SparkSession, path: str, day_col: str, days: list[str] | None,
-          schema: T.StructType | None = None) -> DataFrame:
-    """Rows of the table; with ``days``, only those day folders are listed and read.
+def append_version(df: DataFrame, path: str, day_col: str, kind: str, tag: str | int | None = None,
+                   days: Iterable[str | None] | None = None) -> str:
+    """Add ``df`` as one new version of the days it holds; returns the version.
 
-    Listing only the needed day folders keeps a micro-batch's read cost tied
-    to the days it touches rather than to the table's whole history.
+    A full version replaces the stored ``days``, or the whole table if none are
+    given, also where ``df`` has no rows for them.
     """
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        full_schema = T.StructType(
-            [f for f in schema.fields if f.name != day_col]
-            + [T.StructField(day_col, T.StringType()), T.StructField(VERSION, T.StringType())])
-        reader = reader.schema(full_schema)
-    if days is None:
-        rows = reader.parquet(path)
-    else:
-        folders = [f"{path}/{day_col}={d}" for d in sorted(set(days))]
-        present = [f for f in folders if _fs_path(spark, f)[0].exists(_fs_path(spark, f)[1])]
-        rows = reader.parquet(*present) if present else reader.parquet(path).where(F.lit(False))
-    return rows.withColumn(day_col, F.col(day_col).cast("string"))
+    spark = df.sparkSession
+    existing = {} if kind == DELTA else {
+        day: _names(spark, f"{path}/{day}", f"{VERSION}=") for day in _day_folders(spark, path, day_col, days)}
+    return _write_version(df, path, day_col, kind, tag, existing)
+
+
+def replace_days(df: DataFrame, path: str, day_col: str, days: list[str], tag: str | int) -> str:
+    """Store whole days for :func:`read_newest`; a day without rows becomes empty."""
+    folders = _day_folders(df.sparkSession, path, day_col, days)
+    return _write_version(df, path, day_col, DELTA, tag, {day: [] for day in folders})
+
 
+def _read(spark: SparkSession, path: str, day_col: str, folders: dict[str, list[str]]) -> DataFrame:
+    stored = _read_text(spark, f"{path}/{SCHEMA}")
+    if stored is None:
+        raise FileNotFoundError(f"no table at {path}")
+    fields = [f for f in T.StructType.fromJson(json.loads(stored)).fields if f.name != day_col]
+    schema = T.StructType([*fields, T.StructField(day_col, T.StringType()), T.StructField(VERSION, T.StringType())])
+    paths = [f"{path}/{day}/{version}" for day, versions in folders.items() for version in versions]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", path).schema(schema).parquet(*paths)
 
-def read_versions(spark: SparkSession, path: str, day_col: str,
-                  schema: T.StructType | None = None, days: list[str] | None = None) -> DataFrame:
-    """All rows of the current versions: per day, the latest full version and newer ones.
 
-    The day column is read as text.  ``days`` limits the read to those days.
+def read_versions(spark: SparkSession, path: str, day_col: str, days: list[str] | None = None) -> DataFrame:
+    """All rows of the current versions; the day column is read as text.
+
+    ``days`` limits the read, and the listing of folders, to those days.
     """
-    rows = _scan(spark, path, day_col, days, schema)
-    # Per day, from the partition columns only: the latest full version and the latest version.
-    is_full = F.col(VERSION).contains(f"-{FULL}-")
-    floor = (rows.groupBy(day_col)
-             .agg(F.max(F.when(is_full, F.col(VERSION))).alias("_floor"),
-                  F.max(VERSION).alias("_latest")))
-    current = rows.join(floor, day_col, "inner").where(
-        F.col("_floor").isNull() | (F.col(VERSION) >= F.col("_floor")))
-    return current.drop("_floor", "_latest")
+    return _read(spark, path, day_col, _current(spark, path, day_col, days))
+
+
+def read_newest(spark: SparkSession, path: str, day_col: str) -> DataFrame:
+    """Each day's newest version alone, for tables whose every write holds whole days."""
+    newest = {day: _names(spark, f"{path}/{day}", f"{VERSION}=")[-1:] for day in _day_folders(spark, path, day_col, None)}
+    return _read(spark, path, day_col, newest)
 
 
 def read_days_by_state(spark: SparkSession, path: str, day_col: str,
                        days: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """``(settled, open)`` rows of the current versions.
 
-    Settled days have a full version and nothing newer, so their rows are
+    Settled days have one full version and nothing else, so their rows are
     already one per key and need no reduction; open days still have deltas
     to reduce.
     """
-    rows = _scan(spark, path, day_col, days)
-    is_full = F.col(VERSION).contains(f"-{FULL}-")
-    state = (rows.groupBy(day_col)
-             .agg(F.max(F.when(is_full, F.col(VERSION))).alias("_floor"),
-                  F.max(VERSION).alias("_latest")))
-    tagged = rows.join(state, day_col, "inner").where(
-        F.col("_floor").isNull() | (F.col(VERSION) >= F.col("_floor")))
-    settled = tagged.where(F.col("_floor").isNotNull() & (F.col("_floor") == F.col("_latest")))
-    still_open = tagged.where(F.col("_floor").isNull() | (F.col("_floor") != F.col("_latest")))
-    return settled.drop("_floor", "_latest"), still_open.drop("_floor", "_latest")
+    current = _current(spark, path, day_col, days)
+    settled = {day: v for day, v in current.items() if len(v) == 1 and f"-{FULL}-" in v[0]}
+    still_open = {day: v for day, v in current.items() if day not in settled}
+    return _read(spark, path, day_col, settled), _read(spark, path, day_col, still_open)
 
 
 def reduce_earliest(rows: DataFrame, keys: list[str], order: list[str],
@@ -142,42 +210,20 @@ def reduce_latest(rows: DataFrame, keys: list[str], columns: list[str],
             .select(*columns))
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def compact_days(spark: SparkSession, path: str, day_col: str, days: list[str],
                  reduce: Callable[[DataFrame], DataFrame]) -> str:
     """Rewrite ``days`` of a table as one full version each, reduced by ``reduce``.
 
-    The reduced rows are first appended as a delta version, which readers
-    already reduce away, and each day's folder is then renamed to a full
-    version in one atomic rename.  Readers therefore see the same rows
-    before, during and after; the older versions of those days are no longer
-    read.
+    Exactly the versions that are read are replaced, so readers see the same
+    rows before, during and after, and rows committed meanwhile stay.
     """
     if not days:
         return ""
-    current = read_versions(spark, path, day_col, days=days)
-    version = new_version(DELTA, "compact")
-    (reduce(current).withColumn(VERSION, F.lit(version))
-     .write.mode("append").partitionBy(day_col, VERSION).parquet(path))
-    full = version.replace(f"-{DELTA}-", f"-{FULL}-")
-    for day in days:
-        fs, src = _fs_path(spark, f"{path}/{day_col}={day}/{VERSION}={version}")
-        if fs.exists(src):
-            _, dst = _fs_path(spark, f"{path}/{day_col}={day}/{VERSION}={full}")
-            if not fs.rename(src, dst):
-                raise RuntimeError(f"could not promote {src} to a full version")
-    return full
+    current = _current(spark, path, day_col, days)
+    return _write_version(reduce(_read(spark, path, day_col, current)), path, day_col, FULL, "compact", current)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds at least one partition folder (an empty write leaves none)."""
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return False
-    return any(not st.getPath().getName().startswith(("_", "."))
-               for st in fs.listStatus(hpath))
+    """Whether anything was ever written to the table, if only no rows."""
+    fs, schema = _fs_path(spark, f"{path}/{SCHEMA}")
+    return fs.exists(schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.sources.versioned import FULL, append_version, read_versions, table_exists
+from shoplens.sources.versioned import read_newest, read_versions, replace_days, table_exists
 
 # Micro-batch interval: the dashboard refreshes every 5 seconds.
 DEFAULT_TRIGGER = "5 seconds"
@@ -68,22 +68,11 @@ def day_list(df: DataFrame, day_col: str) -> list[str]:
 
 def write_day_counts(counts: DataFrame, days: list[str], path: str, day_col: str,
                      tag: str | int) -> None:
-    """Store freshly recomputed counts of ``days`` as full versions of those days.
+    """Store freshly recomputed counts of ``days``, also of those without any left."""
+    if days:
+        replace_days(counts, path, day_col, days, tag)
 
-    Every listed day gets a marker row (null count columns), so a day whose
-    counts dropped to nothing still supersedes its older version; readers
-    drop the markers.
-    """
-    if not days:
-        return
-    spark = counts.sparkSession
-    markers = spark.createDataFrame([(d,) for d in days], f"{day_col} string")
-    for field in counts.schema.fields:
-        if field.name != day_col:
-            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
-    append_version(counts.unionByName(markers), path, day_col, FULL, tag)
-
-
-def read_day_counts(spark: SparkSession, path: str, day_col: str, value_col: str) -> DataFrame:
-    """Counts stored by :func:`write_day_counts`, markers removed."""
-    return read_versions(spark, path, day_col).where(F.col(value_col).isNotNull())
+
+def read_day_counts(spark: SparkSession, path: str, day_col: str) -> DataFrame:
+    """The newest stored counts of every day."""
+    return read_newest(spark, path, day_col)

@@ -23,6 +23,7 @@ from shoplens.functions.timekeys import day_text, minute_text
 from shoplens.operators import activity, alerts
 from shoplens.session import new_work_dir
 from shoplens.sources import APP_LOGS, stream_table
+from shoplens.plans.alerts import read_alert_store
 from shoplens.plans.common import DEFAULT_DAY
 from shoplens.sources.versioned import (
     DELTA,
@@ -144,15 +145,15 @@ def dau_batches(tables: LaunchTables, hourly: bool = False):
             firsts = activity.first_launch(launches)
             better = improvements(firsts, stored_or_none(spark, tables.dau, "log_date", batch_days),
                                   ["mid", "log_date"], ["ts", "msg_id"])
-            days = day_list(better, "log_date")
             append_version(better, tables.dau, "log_date", DELTA, tag)
             seen = activity.seen_devices(launches)
             seen_stored = stored_or_none(spark, tables.seen, "log_date", batch_days)
             new_seen = seen if seen_stored is None else activity.drop_seen(seen, seen_stored)
             append_version(new_seen, tables.seen, "log_date", DELTA, tag)
-            if hourly and days:
-                counts = activity.dau_by_day_hour(read_dau(spark, tables, days))
-                write_day_counts(counts, days, tables.dau_hourly, "log_date", tag)
+            # All days of the batch: a replay after a crash may find its rows stored, but not counted.
+            if hourly and batch_days:
+                counts = activity.dau_by_day_hour(read_dau(spark, tables, batch_days))
+                write_day_counts(counts, batch_days, tables.dau_hourly, "log_date", tag)
         finally:
             parsed.unpersist()
     return process
@@ -175,7 +176,7 @@ def dau_hourly_stream_job(spark: SparkSession, tables_dir: str, root: str | None
     tables = LaunchTables(root or new_work_dir(spark, "dau-hourly-stream"))
     run_until_done(start_dau_stream(stream_table(spark, tables_dir, APP_LOGS), tables,
                                     hourly=True, trigger=None))
-    return read_day_counts(spark, tables.dau_hourly, "log_date", "dau").select(
+    return read_day_counts(spark, tables.dau_hourly, "log_date").select(
         "log_date", "log_hour", "dau")
 
 
@@ -244,10 +245,10 @@ def active_batches(tables: LaunchTables):
         tag = f"b{batch_id:012d}"
         keys = (activity.launches(parse_logs(batch)).select("log_date", "log_hour", "mid")
                 .distinct().persist())
-        stored = stored_or_none(spark, tables.active_set, "log_date", day_list(keys, "log_date"))
+        days = day_list(keys, "log_date")
+        stored = stored_or_none(spark, tables.active_set, "log_date", days)
         fresh = keys if stored is None else keys.join(
             stored.select("log_date", "log_hour", "mid"), ["log_date", "log_hour", "mid"], "left_anti")
-        days = day_list(fresh, "log_date")
         append_version(fresh, tables.active_set, "log_date", DELTA, tag)
         if days:
             rows = read_versions(spark, tables.active_set, "log_date", days=days)
@@ -263,7 +264,7 @@ def hourly_active_stream_job(spark: SparkSession, tables_dir: str, root: str | N
     query = start_batches(stream_table(spark, tables_dir, APP_LOGS), active_batches(tables),
                           f"{tables.checkpoint}/active", None)
     run_until_done(query)
-    return read_day_counts(spark, tables.active_hourly, "log_date", "devices").select(
+    return read_day_counts(spark, tables.active_hourly, "log_date").select(
         "log_date", "log_hour", "devices")
 
 
@@ -286,19 +287,15 @@ def new_device_batches(tables: LaunchTables):
         tag = f"b{batch_id:012d}"
         firsts = activity.new_device_index(activity.launches(parse_logs(batch)))
         stored = stored_or_none(spark, tables.device_index, "log_date")
-        if stored is None:
-            better, previous = firsts, None
-        else:
+        better = firsts
+        if stored is not None:
             previous = _device_firsts(stored.join(firsts.select("mid"), "mid", "left_semi"))
             better = improvements(firsts, previous, ["mid"], ["ts", "msg_id"])
-        days = set(day_list(better, "log_date"))
-        if previous is not None:
-            moved = previous.join(better.select("mid"), "mid", "left_semi")
-            days |= set(day_list(moved, "log_date"))
-        days = sorted(days)
         append_version(better, tables.device_index, "log_date", DELTA, tag)
+        # Every day ever stored for the batch's devices, so that a replay recounts old days too.
+        index = read_versions(spark, tables.device_index, "log_date")
+        days = day_list(index.join(firsts.select("mid"), "mid", "left_semi"), "log_date")
         if days:
-            index = read_versions(spark, tables.device_index, "log_date")
             candidates = index.where(F.col("log_date").isin(days)).select("mid").distinct()
             current = reduce_earliest(index.join(candidates, "mid", "left_semi"), ["mid"],
                                       ["ts", "msg_id"], ["mid", "log_date", "log_hour", "ts", "msg_id"])
@@ -313,7 +310,7 @@ def new_devices_stream_job(spark: SparkSession, tables_dir: str, root: str | Non
     query = start_batches(stream_table(spark, tables_dir, APP_LOGS), new_device_batches(tables),
                           f"{tables.checkpoint}/new_devices", None)
     run_until_done(query)
-    return read_day_counts(spark, tables.new_hourly, "log_date", "new_devices").select(
+    return read_day_counts(spark, tables.new_hourly, "log_date").select(
         "log_date", "log_hour", "new_devices")
 
 
@@ -327,9 +324,7 @@ MINUTE_MS = 60_000
 
 def read_alerts(spark: SparkSession, tables: LaunchTables) -> DataFrame:
     """Current alert documents: per doc_id the newest version, retractions removed."""
-    rows = read_versions(spark, tables.alerts, "alert_date")
-    latest = reduce_latest(rows, ["doc_id"], [*alerts.ALERT_COLUMNS, "_retracted"])
-    return latest.where(~F.col("_retracted")).select(*alerts.ALERT_COLUMNS)
+    return read_alert_store(spark, tables.alerts)
 
 
 def alert_batches(tables: LaunchTables, min_accounts: int = alerts.MIN_ACCOUNTS):
