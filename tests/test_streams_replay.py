@@ -60,7 +60,7 @@ def test_launch_streams_survive_shuffle_and_replay(spark, odd_dir, scratch):
     expected_dau = catalog.JOBS["first_launch"](spark, odd_dir)
     expected_hourly = catalog.JOBS["dau_by_day_hour"](spark, odd_dir)
     _same(logs.read_dau(spark, tables), expected_dau)
-    _same(logs.read_day_counts(spark, tables.dau_hourly, "log_date", "dau")
+    _same(logs.read_day_counts(spark, tables.dau_hourly, "log_date")
           .select("log_date", "log_hour", "dau"), expected_hourly)
     _drop_last_commit(f"{tables.checkpoint}/dau")
     run()
@@ -79,9 +79,9 @@ def test_device_and_active_streams_in_shuffled_batches(spark, odd_dir, scratch):
     src = stream_table(spark, source_dir, "app_logs", max_files_per_trigger=1)
     logs.run_until_done(logs.start_batches(src, logs.active_batches(tables),
                                            f"{tables.checkpoint}/active", None))
-    _same(logs.read_day_counts(spark, tables.new_hourly, "log_date", "new_devices")
+    _same(logs.read_day_counts(spark, tables.new_hourly, "log_date")
           .select("log_date", "log_hour", "new_devices"), catalog.JOBS["new_devices"](spark, odd_dir))
-    _same(logs.read_day_counts(spark, tables.active_hourly, "log_date", "devices")
+    _same(logs.read_day_counts(spark, tables.active_hourly, "log_date")
           .select("log_date", "log_hour", "devices"), catalog.JOBS["hourly_active"](spark, odd_dir))
 
 
@@ -109,7 +109,7 @@ def test_feed_streams_in_shuffled_batches(spark, odd_dir, scratch):
     logs.run_until_done(feed.start_order_stream(src, tables, hourly=True, trigger=None))
     _same(feed.read_orders(spark, tables).select(*catalog.JOBS["order_facts"](spark, odd_dir).columns),
           catalog.JOBS["order_facts"](spark, odd_dir))
-    _same(logs.read_day_counts(spark, tables.gmv_hourly, "create_date", "orders")
+    _same(logs.read_day_counts(spark, tables.gmv_hourly, "create_date")
           .select("create_date", "create_hour", "orders", "amount"),
           catalog.JOBS["gmv_by_day_hour"](spark, odd_dir))
 
@@ -165,7 +165,7 @@ def test_order_stream_replay_keeps_facts(spark, odd_dir, scratch):
     run()
     _drop_last_commit(f"{tables.checkpoint}/orders")
     run()
-    _same(logs.read_day_counts(spark, tables.gmv_hourly, "create_date", "orders")
+    _same(logs.read_day_counts(spark, tables.gmv_hourly, "create_date")
           .select("create_date", "create_hour", "orders", "amount"),
           catalog.JOBS["gmv_by_day_hour"](spark, odd_dir))
 
