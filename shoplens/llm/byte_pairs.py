@@ -37,7 +37,7 @@ COMMON_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf
 UNCOMMON = re.compile("[^\x00-\u024f]")
 #: Parts up to this length are merged directly.
 LEAF_BYTES = 32
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 500_000
 NO_RANK = 1 << 60
 
 
