@@ -149,7 +149,7 @@ def test_publish_in_shuffled_batches_with_restart(spark, odd_dir, scratch):
     run()
     _drop_last_commit(os.path.join(out, "_checkpoints", "order_info"))
     run()
-    got = spark.read.parquet(os.path.join(out, "topics")).select("entry_id", "row_index", "value")
+    got = spark.read.parquet(feed.topic_folder(out, "order_info")).select("entry_id", "row_index", "value")
     assert got.count() == got.select("entry_id", "row_index").distinct().count()
     _same(got, catalog.JOBS["order_change_publish"](spark, odd_dir))
 
