@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.applog import ACTION_FIELDS, is_action, is_launch
+from shoplens.functions.timekeys import day_text, hour_text
 
 LAUNCH_COLUMNS = ["msg_id", "mid", "uid", "appid", "area", "os", "ch", "type", "vs",
                   "ts", "log_date", "log_hour"]
@@ -68,6 +69,22 @@ def new_device_index(launch_rows: DataFrame) -> DataFrame:
     return earliest_per_key(launch_rows, ["mid"], ["ts", "msg_id"], NEW_DEVICE_COLUMNS)
 
 
+def daily_first_hours(launch_rows: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Day and hour of each device's first launch of each day, for counting.
+
+    Only the smallest time is kept, a number, so this is a hash aggregate; use
+    :func:`first_launch` where the launch itself is needed.
+    """
+    return launch_rows.groupBy("mid", "log_date").agg(F.min("ts").alias("ts")).select(
+        "mid", "log_date", hour_text(F.col("ts"), tz).alias("log_hour"))
+
+
+def device_first_hours(launch_rows: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Day and hour of each device's first launch ever, for counting."""
+    return launch_rows.groupBy("mid").agg(F.min("ts").alias("ts")).select(
+        "mid", day_text(F.col("ts"), tz).alias("log_date"), hour_text(F.col("ts"), tz).alias("log_hour"))
+
+
 def seen_devices(launch_rows: DataFrame) -> DataFrame:
     """The per-day set of devices that launched the app."""
     return launch_rows.select("log_date", "mid").distinct()

@@ -39,6 +39,8 @@ ORDER_STATE_COLUMNS = ["id", "order_status", "user_id", "province_id", "total_am
 LINE_COLUMNS = ["id", "order_id", "sku_id", "sku_name", "order_price", "sku_num", "create_time"]
 USER_COLUMNS = ["id", "login_name", "nick_name", "name", "phone_num", "email", "user_level",
                 "birthday", "gender", "create_time", "operate_time"]
+# What a user's history keeps of each version.
+HISTORY_COLUMNS = ["login_name", "nick_name", "name", "phone_num", "email", "user_level", "birthday", "gender"]
 ENTRY_COLUMNS = ["entry_id", "log_file", "log_pos", "executed_at", "entry_type", "db_name",
                  "table_name", "event_type"]
 
@@ -114,13 +116,6 @@ def change_rows_json(changes: DataFrame) -> DataFrame:
         image_json(F.col("image")).alias("value"))
 
 
-def inserted_row_messages(changes: DataFrame, table: str) -> DataFrame:
-    """One flat JSON message per row inserted into ``shopdb.<table>``."""
-    entries = distinct_entries(row_changes(changes, SHOP_DB, table, ["INSERT"]))
-    return explode_images(entries).select(
-        "entry_id", "row_index", image_json(F.col("image")).alias("value"))
-
-
 def order_insert_images(changes: DataFrame) -> DataFrame:
     """Order insert images with their order columns as text (no deduplication yet)."""
     images = explode_images(row_changes(changes, SHOP_DB, "order_info", ["INSERT"]))
@@ -231,14 +226,11 @@ def _typed_user_value(name: str, text: Column) -> Column:
     return text
 
 
-def current_users(users: DataFrame, changes: DataFrame) -> DataFrame:
-    """The user table after applying the feed's user inserts, updates and deletes.
+def _user_events(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """The snapshot rows and every user change as events, with a flag for each column that they set.
 
-    Each column takes its value from the latest event that sets it: the
-    snapshot and inserts set every column (absent ones to null), updates only
-    the columns they carry.  A user exists when its latest snapshot, insert or
-    delete event is not a delete.  Aggregation is per user id, so redelivered
-    entries, which repeat an event exactly, change nothing.
+    The snapshot and inserts set every column (absent ones to null), updates
+    only the columns they carry, deletes none.  ``_seq`` puts them in order.
     """
     entries = row_changes(changes, SHOP_DB, "user_info", ["INSERT", "UPDATE", "DELETE"])
     is_delete = F.col("event_type") == F.lit("DELETE")
@@ -250,6 +242,7 @@ def current_users(users: DataFrame, changes: DataFrame) -> DataFrame:
     change_rows = images.select(
         seq.alias("_seq"),
         kind.alias("_kind"),
+        F.col("executed_at").alias("_at"),
         *[_typed_user_value(c, image_value(m, c)).alias(c) for c in USER_COLUMNS],
         *[F.when(kind == F.lit("INSERT"), F.lit(True))
           .when(kind == F.lit("UPDATE"), image_has(m, c))
@@ -260,13 +253,50 @@ def current_users(users: DataFrame, changes: DataFrame) -> DataFrame:
                         F.lit(None).cast("int").alias("row_index"))
     snapshot = users.select(
         snap_seq.alias("_seq"), F.lit("SNAPSHOT").alias("_kind"),
+        F.lit(None).cast(change_rows.schema["_at"].dataType).alias("_at"),
         *[F.col(c).cast(change_rows.schema[c].dataType).alias(c) for c in USER_COLUMNS],
         *[F.lit(True).alias(f"_set_{c}") for c in USER_COLUMNS])
-    events = snapshot.unionByName(change_rows).where(F.col("id").isNotNull())
-    lifecycle = F.col("_kind").isin("SNAPSHOT", "INSERT", "DELETE")
-    aggs = [F.max_by(F.col("_kind"), F.when(lifecycle, F.col("_seq"))).alias("_last_kind")]
+    return snapshot.unionByName(change_rows).where(F.col("id").isNotNull())
+
+
+def _is_lifecycle() -> Column:
+    """Events that decide whether a user exists."""
+    return F.col("_kind").isin("SNAPSHOT", "INSERT", "DELETE")
+
+
+def current_users(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """The user table after applying the feed's user inserts, updates and deletes.
+
+    Each column takes its value from the latest event that sets it.  A user
+    exists when its latest snapshot, insert or delete event is not a delete.
+    Aggregation is per user id, so redelivered entries, which repeat an event
+    exactly, change nothing.
+    """
+    events = _user_events(users, changes)
+    aggs = [F.max_by(F.col("_kind"), F.when(_is_lifecycle(), F.col("_seq"))).alias("_last_kind")]
     aggs += [F.max_by(F.struct(F.col(c).alias("v")), F.when(F.col(f"_set_{c}"), F.col("_seq")))
              .alias(f"_v_{c}") for c in USER_COLUMNS if c != "id"]
     state = events.groupBy("id").agg(*aggs)
     return state.where(F.col("_last_kind") != F.lit("DELETE")).select(
         "id", *[F.col(f"_v_{c}.v").alias(c) for c in USER_COLUMNS if c != "id"])
+
+
+def user_versions(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state each user ever had, numbered, with the times from and until it held.
+
+    A user's events are read in order with running windows, which hold one
+    state at a time and spill what they sort.
+    """
+    events = _user_events(users, distinct_entries(row_changes(changes, SHOP_DB, "user_info")))
+    in_order = Window.partitionBy("id").orderBy("_seq")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def latest(value: Column, where: Column) -> Column:
+        return F.last(F.when(where, value), ignorenulls=True).over(so_far)
+
+    states = events.select(
+        "id", "_seq", (latest(F.col("_kind"), _is_lifecycle()) != F.lit("DELETE")).alias("_exists"),
+        F.col("_at").alias("valid_from"), F.lead("_at").over(in_order).alias("valid_to"),
+        *[latest(F.struct(F.col(c).alias("v")), F.col(f"_set_{c}")).getField("v").alias(c) for c in HISTORY_COLUMNS])
+    return states.where("_exists").select(
+        "id", F.row_number().over(in_order).alias("version"), *HISTORY_COLUMNS, "valid_from", "valid_to")

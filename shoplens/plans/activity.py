@@ -76,17 +76,17 @@ def read_dau_table(spark: SparkSession, dau_path: str) -> DataFrame:
 
 def dau_total(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Number of devices active on ``day``; reads only that day's logs."""
-    return activity.dau_total(activity.first_launch(launch_rows(spark, tables_dir, [day])), day)
+    return activity.dau_total(activity.daily_first_hours(launch_rows(spark, tables_dir, [day])), day)
 
 
 def dau_by_hour(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Active devices of ``day`` by the hour of their first launch that day."""
-    return activity.dau_by_hour(activity.first_launch(launch_rows(spark, tables_dir, [day])), day)
+    return activity.dau_by_hour(activity.daily_first_hours(launch_rows(spark, tables_dir, [day])), day)
 
 
 def dau_by_day_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active devices by day and hour of first launch, over the whole log."""
-    return activity.dau_by_day_hour(first_launch(spark, tables_dir))
+    return activity.dau_by_day_hour(activity.daily_first_hours(launch_rows(spark, tables_dir)))
 
 
 def launch_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,12 +119,12 @@ def new_device_index(spark: SparkSession, tables_dir: str, index_path: str | Non
 
 def new_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices seen for the first time ever, by the day and hour of that launch."""
-    return activity.new_devices(activity.new_device_index(launch_rows(spark, tables_dir)))
+    return activity.new_devices(activity.device_first_hours(launch_rows(spark, tables_dir)))
 
 
 def dau_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's active devices against the calendar day before, as a percentage change."""
-    daily = activity.first_launch(launch_rows(spark, tables_dir)).groupBy("log_date").agg(
+    daily = activity.daily_first_hours(launch_rows(spark, tables_dir)).groupBy("log_date").agg(
         F.count(F.lit(1)).alias("dau"))
     return activity.day_over_day(daily, "log_date", "dau")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shoplens.plans import activity, alerts, orders, reports, sales
+from shoplens.plans import activity, alerts, journeys, orders, reports, sales
 from shoplens.streaming import feed, logs
 
 JOBS = {
@@ -46,6 +46,12 @@ JOBS = {
     "alert_counts_by_day": alerts.alert_counts_by_day,
     "device_day_coupon_profile": alerts.device_day_coupon_profile,
     "account_device_clusters": alerts.account_device_clusters,
+    "device_retention": journeys.device_retention,
+    "device_sessions": journeys.device_sessions,
+    "item_funnel": journeys.item_funnel,
+    "flagged_account_orders": journeys.flagged_account_orders,
+    "order_lifecycle": journeys.order_lifecycle,
+    "user_history": journeys.user_history,
     "realtime_total": reports.realtime_total,
     "realtime_hours": reports.realtime_hours,
     "realtime_hours_filled": reports.realtime_hours_filled,

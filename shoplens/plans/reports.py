@@ -13,10 +13,10 @@ from shoplens.sources.versioned import read_versions, reduce_earliest
 
 
 def device_firsts(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
-    """Each device's first launch ever: from a stored new-device index when one is
+    """Day and hour of each device's first launch ever: from a stored new-device index when one is
     given (as kept by the new-device stream), else recomputed from the whole log."""
     if index_path is None:
-        return activity.new_device_index(launch_rows(spark, tables_dir))
+        return activity.device_first_hours(launch_rows(spark, tables_dir))
     rows = read_versions(spark, index_path, "log_date")
     return reduce_earliest(rows, ["mid"], ["ts", "msg_id"], activity.NEW_DEVICE_COLUMNS)
 
@@ -31,7 +31,7 @@ def hourly_series(spark: SparkSession, tables_dir: str, metric: str, days: list[
     """
     reports.check_metric(metric)
     if metric == "dau":
-        dau = activity.first_launch(launch_rows(spark, tables_dir, days))
+        dau = activity.daily_first_hours(launch_rows(spark, tables_dir, days))
         return reports.hourly_values(dau, "log_date", "log_hour", None)
     if metric == "new_mid":
         firsts = device_firsts(spark, tables_dir, index_path).where(F.col("log_date").isin(days))
