@@ -157,17 +157,14 @@ def _presence(model: np.ndarray):
         for batch in batches:
             toxic, half = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (1, 2))
             counted = np.stack([toxic, np.ones_like(toxic), toxic * (half == 0), half == 0])
-            keys, marks = [], []
+            # Counted a slice at a time, so that memory doesn't grow with the batch.
             for row, end, hashes, of in text_features(batch.column(0), model):
                 order = np.lexsort((np.tile(of, len(hashes)), flat := hashes.ravel()))
                 flat, texts = flat[order], np.tile(of, len(hashes))[order]
                 fresh = np.ones(len(flat), bool)
                 fresh[1:] = (flat[1:] != flat[:-1]) | (texts[1:] != texts[:-1])
-                keys.append(flat[fresh])
-                marks.append(counted[:, row:end][:, texts[fresh]])
-            if keys:
-                key, place = np.unique(np.concatenate(keys), return_inverse=True)
-                sums = [np.bincount(place, mark, len(key)).astype(np.int64) for mark in np.concatenate(marks, axis=1)]
+                key, place = np.unique(flat[fresh], return_inverse=True)
+                sums = [np.bincount(place, mark, len(key)).astype(np.int64) for mark in counted[:, row:end][:, texts[fresh]]]
                 yield pa.RecordBatch.from_arrays([pa.array(bw.signed(key)), *map(pa.array, sums)],
                                                  names=["feature", *COUNTS])
     return run
