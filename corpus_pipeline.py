@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.benchmark_overlap import benchmark_overlap
-from shoplens.llm.byte_pairs import decode, encode, read_ranks
+from shoplens.llm.byte_pairs import encode, read_ranks
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.repeated_lines import remove_repeated_lines
 from shoplens.llm.store import documents, stored
@@ -45,8 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their token ids; ``intact`` says that decoding gives the text back."""
-    ranks = read_ranks()
-    coded = decode(encode(docs, ranks), ranks)
+    coded = encode(docs, read_ranks(), decoded=True)
     return coded.select(*docs.columns, "token_ids",
                         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("intact"))
 

@@ -159,60 +159,67 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
         return file.read()
 
 
-def _with_column(batch: pa.RecordBatch, first: int, column: pa.Array) -> pa.RecordBatch:
-    """The rows from ``first`` on, without their first column and with ``column`` at the end."""
-    rest = [batch.column(i).slice(first, len(column)) for i in range(1, batch.num_columns)]
-    return pa.RecordBatch.from_arrays([*rest, column], names=[*map(str, range(len(rest))), "out"])
+def _with_columns(batch: pa.RecordBatch, first: int, made: list[pa.Array]) -> pa.RecordBatch:
+    """The rows from ``first`` on with the columns ``made`` at the end."""
+    columns = [*batch.slice(first, len(made[0])).columns, *made]
+    return pa.RecordBatch.from_arrays(columns, names=list(map(str, range(len(columns)))))
 
 
-def encode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
+def encode(docs: DataFrame, ranks_file: bytes, decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of each row's whole ``text``.
 
-    Special tokens in a text are ordinary text.  Null and empty texts have no
-    tokens.  A ``token_ids`` column that is there already is replaced.
+    With ``decoded``, also the bytes that these ids decode to, so that a round
+    trip needs one Python worker per task and not two.  Special tokens in a text
+    are ordinary text.  Null and empty texts have no tokens.  Columns of these
+    names that are there already are replaced.
     """
-    others = [c for c in docs.columns if c != "token_ids"]
+    made = {"token_ids": "array<int>"} | ({"decoded": "binary"} if decoded else {})
+    kept = [c for c in docs.columns if c not in made]
+    at = kept.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(ranks_file)
         for batch in batches:
-            for row, end, _, _ in bw.text_slices(batch.column(0)):
+            for row, end, _, _ in bw.text_slices(batch.column(at)):
                 ids = [b"".join(map(known.__getitem__, split(text or "")))
-                       for text in batch.column(0).slice(row, end - row).to_pylist()]
+                       for text in batch.column(at).slice(row, end - row).to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)]) // 4
-                yield _with_column(batch, row, pa.ListArray.from_arrays(
-                    pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32))))
+                columns = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
+                                                    pa.array(np.frombuffer(b"".join(ids), np.int32)))]
+                if decoded:
+                    columns.append(pa.array([known.decode(np.frombuffer(x, np.int32)) for x in ids], pa.binary()))
+                yield _with_columns(batch, row, columns)
 
-    return _mapped(docs, F.col("text").cast("string"), others, run, "token_ids", "array<int>")
+    return _mapped(docs.withColumn("text", F.col("text").cast("string")).select(*[f"`{c}`" for c in kept]), run, made)
 
 
 def decode(rows: DataFrame, ranks_file: bytes) -> DataFrame:
     """``rows`` with ``decoded``, the bytes of each row's ``token_ids``; null gives none."""
-    others = [c for c in rows.columns if c != "decoded"]
+    kept = [c for c in rows.columns if c != "decoded"]
+    at = kept.index("token_ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(ranks_file)
         for batch in batches:
-            ids, ends = batch.column(0).values.to_numpy(), batch.column(0).offsets.to_numpy()
+            ids, ends = batch.column(at).values.to_numpy(), batch.column(at).offsets.to_numpy()
             for row in range(0, len(batch), 256):
                 spans = zip(ends[row:row + 256], ends[row + 1:row + 257])
-                yield _with_column(batch, row, pa.array([known.decode(ids[a:b]) for a, b in spans], pa.binary()))
+                yield _with_columns(batch, row, [pa.array([known.decode(ids[a:b]) for a, b in spans], pa.binary())])
 
-    return _mapped(rows, F.col("token_ids"), others, run, "decoded", "binary")
+    return _mapped(rows.select(*[f"`{c}`" for c in kept]), run, {"decoded": "binary"})
 
 
-def _mapped(df: DataFrame, source, others: list[str], run, name: str, kind: str) -> DataFrame:
-    """Apply ``run`` to ``source`` and the other columns, which pass through by position."""
-    given = df.select(source.alias("given"), *[F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(others)])
-    types = [given.schema[i + 1].dataType.simpleString() for i in range(len(others))]
-    schema = ", ".join(f"`{i}` {t}" for i, t in enumerate(types)) + ", " * bool(types) + f"out {kind}"
-    return given.mapInArrow(run, schema).toDF(*others, name)
+def _mapped(df: DataFrame, run, made: dict[str, str]) -> DataFrame:
+    """Apply ``run``, which adds the columns ``made``; all go by position, so that any names will do."""
+    types = [*[field.dataType.simpleString() for field in df.schema], *made.values()]
+    schema = ", ".join(f"`{i}` {t}" for i, t in enumerate(types))
+    return df.toDF(*map(str, range(len(df.columns)))).mapInArrow(run, schema).toDF(*df.columns, *made)
 
 
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the decoded text."""
     ranks = read_ranks(tokenizer_dir)
-    coded = decode(encode(documents(spark, tables_dir).select("doc_id", "text"), ranks).drop("text"), ranks)
+    coded = encode(documents(spark, tables_dir).select("doc_id", "text"), ranks, decoded=True)
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

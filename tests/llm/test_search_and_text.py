@@ -56,9 +56,11 @@ def library():
 def test_tokens_of_stored_documents(spark, data_root, library):
     docs = read_table(spark, f"{data_root}/odd", "documents")
     ranks = read_ranks()
-    for r in decode(encode(docs, ranks), ranks).collect():
+    both = encode(docs, ranks, decoded=True)
+    for r in [*decode(encode(docs, ranks), ranks).collect(), *both.collect()]:
         assert r.token_ids == library.encode_ordinary(r.text or "")
         assert bytes(r.decoded).decode() == (r.text or "")
+    assert both.columns == [*docs.columns, "token_ids", "decoded"]
 
 
 def test_every_token_encodes_to_itself():
