@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import bytewords as bw
-from shoplens.llm.store import documents
+from shoplens.llm.store import documents, limit_batches
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How a text is split before encoding, as the vocabulary's makers did.
@@ -211,6 +211,7 @@ def decode(rows: DataFrame, ranks_file: bytes) -> DataFrame:
 
 def _mapped(df: DataFrame, run, made: dict[str, str]) -> DataFrame:
     """Apply ``run``, which adds the columns ``made``; all go by position, so that any names will do."""
+    limit_batches(df.sparkSession)
     types = [*[field.dataType.simpleString() for field in df.schema], *made.values()]
     schema = ", ".join(f"`{i}` {t}" for i, t in enumerate(types))
     return df.toDF(*map(str, range(len(df.columns)))).mapInArrow(run, schema).toDF(*df.columns, *made)

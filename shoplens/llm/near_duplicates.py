@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import bytewords as bw
 from shoplens.llm.components import components
-from shoplens.llm.store import documents, stored
+from shoplens.llm.store import documents, limit_batches, stored
 
 BANDS, ROWS = 64, 8
 #: A block of a family holds about this many documents, or shingles, at most.
@@ -141,6 +141,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     doc_id reachable over links, and whether it is the row's own.  Repeated rows
     get the same result.  Rows without a doc_id form no links and are kept.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_signatures(words),
                                      "doc_id long, n_shingles long, mark_a long, mark_b long, bands array<long>"),

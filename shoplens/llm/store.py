@@ -9,6 +9,21 @@ from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_table
 
 
+#: Size of the batches in which texts go to Python workers.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 8 MB, unless the session has a size of its own.
+
+    An executor and its workers hold several copies of a batch, and keep the
+    memory; Spark's default is 64 MB.  The setting stays for the session.
+    """
+    setting, size = BATCH_BYTES
+    if setting not in spark.conf.getAll:
+        spark.conf.set(setting, size)
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import bytewords as bw
-from shoplens.llm.store import documents, stored
+from shoplens.llm.store import documents, limit_batches, stored
 from shoplens.sources.tables import read_table
 
 #: Labelled documents the scorer is fitted on, at most.
@@ -217,6 +217,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fewer; the language model covers every text.  Null and empty texts get the
     score of a text without toxic words.  Without labels every score is 0.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text"))
     model = language_model(texts)
     known = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
