@@ -4,7 +4,8 @@ Texts are cut into lines: at line feeds, after sentences, and after 16 words at
 most, so that a passage inside a long paragraph is cut alike wherever it stands.
 Three consecutive lines are a window.  A window that occurred before, in an
 earlier document or earlier in its own, covers its lines, and runs of covered
-lines are cut out.  All steps are built-in column functions.
+lines are cut out if they are long enough as a whole.  All steps are built-in
+column functions.
 """
 
 from __future__ import annotations
@@ -16,27 +17,23 @@ from shoplens.llm.store import documents, stored
 
 #: A line with the blanks and line feeds behind it.  The lines of a text join to the text.
 LINE = r"(?:[^ \n]*[^ \n.!?] +){0,15}[^ \n]+[ \n]*|[ \n]+"
-#: Windows of fewer characters repeat by chance and are left alone.
+#: Repeated runs of fewer characters occur by chance and are left alone.
 LEAST_CHARS = 60
 
 
-def _window_hashes(text) -> F.Column:
-    """Hashes of all windows in order; windows that are too short are null."""
-    lines = F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
-    keys = F.transform(lines, lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(" \n"))).alias("h"),
-                                                F.length(x).alias("n")))
-    return F.transform(
-        F.filter(F.arrays_zip(keys.alias("a"), F.slice(keys, 2, 1 << 30).alias("b"),
-                              F.slice(keys, 3, 1 << 30).alias("c")), lambda w: w["c"].isNotNull()),
-        lambda w: F.when(w["a"]["n"] + w["b"]["n"] + w["c"]["n"] >= LEAST_CHARS,
-                         F.xxhash64(w["a"]["h"], w["b"]["h"], w["c"]["h"])))
+def _window_hashes(lines: str) -> F.Column:
+    """Hashes of all windows in order, from the hashes of the ``lines``."""
+    pairs = F.zip_with(lines, F.slice(lines, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
+    windows = F.zip_with(pairs, F.slice(lines, 3, 1 << 30), lambda ab, c: F.xxhash64(ab, c))
+    return F.slice(windows, F.lit(1), F.greatest(F.size(lines) - 2, F.lit(0)))
 
 
 def _repeated_ranges(docs: DataFrame) -> DataFrame:
     """``id, mark, ranges``: the runs of repeated lines of each text, as ``first`` and ``last`` line."""
-    windows = stored(docs.where("id is not null and text is not null")
-                     .select("id", "mark", _window_hashes(F.col("text")).alias("windows")), "line-windows")
-    placed = windows.select("id", "mark", F.posexplode("windows").alias("line", "window")).where("window is not null")
+    lines = F.transform(F.regexp_extract_all("text", F.lit(LINE), F.lit(0)), lambda x: F.xxhash64(F.btrim(x, F.lit(" \n"))))
+    windows = stored(docs.where("id is not null and text is not null").select("id", "mark", lines.alias("lines"))
+                     .select("id", "mark", _window_hashes("lines").alias("windows")), "line-windows")
+    placed = windows.select("id", "mark", F.posexplode("windows").alias("line", "window"))
     first = (placed.groupBy("window").agg(F.min("id").alias("first_id"), F.count("*").alias("times"))
              .where("times > 1").select("window", "first_id"))
     of_text = Window.partitionBy("id", "mark")
@@ -56,8 +53,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Every row stays, though its text may become empty; ``n_chars``, if there is
     such a column, follows the text.  Null texts stay null.  Rows without a
     doc_id are left as they are, and so are repeated rows among themselves.
-    Texts of fewer than three lines, or windows of fewer than 60 characters,
-    repeat nothing.  Other columns pass through.
+    Texts of fewer than three lines repeat nothing, and runs of repeated lines
+    with fewer than 60 characters in all stay.  Other columns pass through.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                        F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
@@ -66,6 +63,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = F.regexp_extract_all("text", F.lit(LINE), F.lit(0))
     joined = rows.join(ranges.hint("shuffle_hash"), ["id", "mark"], "left").withColumn(
         "lines", F.when(F.col("ranges").isNotNull(), lines))
+    long = lambda r: F.length(F.array_join(F.slice("lines", r["first"] + 1, r["last"] - r["first"] + 1), "")) >= LEAST_CHARS
+    joined = joined.withColumn("ranges", F.filter("ranges", long))
     # The lines kept lie between the end of one range and the start of the next.
     ends = F.concat(F.array(F.lit(-1)), F.transform("ranges", lambda r: r["last"]))
     starts = F.concat(F.transform("ranges", lambda r: r["first"]), F.array(F.size("lines")))

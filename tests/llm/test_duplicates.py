@@ -112,6 +112,14 @@ def test_repeated_passages_are_cut(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_long_passages_of_short_lines_are_cut(spark):
+    menu = "".join(f"{x}\n" for x in "Home News Sport Money Travel Food Games Music Films Books Shops Help Terms Jobs".split())
+    docs = spark.createDataFrame([(1, f"First.\n{menu}"), (2, f"Second.\n{menu}Its end."), (3, "Third.\nHome\nNews\nSport\nMoney\nLast."),
+                                  (4, "WORD!! " * 80)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert got == {1: f"First.\n{menu}", 2: "Second.\nIts end.", 3: "Third.\nHome\nNews\nSport\nMoney\nLast.", 4: "WORD!! "}
+
+
 def test_unrepeated_text_is_unchanged(spark, data_root):
     docs = read_table(spark, f"{data_root}/sf0.01", "documents")
     before = {r.doc_id: r.text for r in docs.collect()}
