@@ -1,7 +1,9 @@
 """Removal of passages that documents repeat, found as windows of three lines.
 
-Texts are cut into lines: at line feeds, after sentences, and after 16 words at
-most, so that a passage inside a long paragraph is cut alike wherever it stands.
+Texts are cut into lines where their content says so: at line feeds, after
+punctuation, after words with certain endings, and between equal words.  A
+passage is thus cut alike from its first few words on, wherever it starts and
+stands.  Only where nothing of this occurs, a line ends after 16 words.
 Three consecutive lines are a window.  A window that occurred before, in an
 earlier document or earlier in its own, covers its lines, and runs of covered
 lines are cut out if they are long enough as a whole.  All steps are built-in
@@ -15,8 +17,13 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.store import documents, stored
 
+#: Characters that end a line if a word ends in them: punctuation, and some letters of several scripts.
+ENDINGS = ".!?,;:dDйяνةהी는"
+#: Punctuation that ends a line without a blank behind it.
+CLOSING = "。、，！？；"
+WORD = rf"(?=[^ \n])[^ \n{CLOSING}]*+[{CLOSING}]*+"
 #: A line with the blanks and line feeds behind it.  The lines of a text join to the text.
-LINE = r"(?:[^ \n]*[^ \n.!?] +){0,15}[^ \n]+[ \n]*|[ \n]+"
+LINE = rf"(?:({WORD})(?<![{ENDINGS}]) ++(?!\n|\z|\1(?:[ \n]|\z))){{0,15}}+{WORD}[ \n]*+|[ \n]++"
 #: Repeated runs of fewer characters occur by chance and are left alone.
 LEAST_CHARS = 60
 
@@ -40,7 +47,7 @@ def _repeated_ranges(docs: DataFrame) -> DataFrame:
     later = (placed.join(first, "window").repartition("id", "mark")
              .withColumn("own_first", F.min("line").over(Window.partitionBy("id", "mark", "window")))
              .where("id > first_id or line > own_first")
-             .withColumn("gap", F.col("line") - F.lag("line").over(of_text.orderBy("line")) > 3)
+             .withColumn("gap", F.col("line") - F.lag("line").over(of_text.orderBy("line")) > 2)
              .withColumn("run", F.sum(F.when(F.col("gap"), 1).otherwise(0)).over(of_text.orderBy("line"))))
     return (later.groupBy("id", "mark", "run").agg(F.min("line").alias("first"), (F.max("line") + 2).alias("last"))
             .groupBy("id", "mark").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges")))

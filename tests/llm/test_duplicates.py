@@ -120,6 +120,18 @@ def test_long_passages_of_short_lines_are_cut(spark):
     assert got == {1: f"First.\n{menu}", 2: "Second.\nIts end.", 3: "Third.\nHome\nNews\nSport\nMoney\nLast.", 4: "WORD!! "}
 
 
+def test_passages_that_start_inside_a_sentence_are_cut(spark):
+    rng = random.Random(8)
+    words = "river stone cloud garden window paper silver bread kind old good winter table music letter".split()
+    shared = " ".join(rng.choice(words) for _ in range(90))     # neither sentence ends nor line feeds
+    docs = spark.createDataFrame([(i, f"{' '.join(f'x{i}n{k}' for k in range(i))} {shared} end{i}") for i in range(1, 17)]
+                                 + [(20, "or " * 90), (21, "甲乙丙丁，戊己庚辛。" * 2 + "子丑寅卯辰巳午未，" * 9)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert got[1].endswith(f"{shared} end1")
+    assert max(len(got[i].split()) - i for i in range(2, 17)) < 25
+    assert got[20] == "or " and len(got[21]) < 40
+
+
 def test_unrepeated_text_is_unchanged(spark, data_root):
     docs = read_table(spark, f"{data_root}/sf0.01", "documents")
     before = {r.doc_id: r.text for r in docs.collect()}
