@@ -2,7 +2,8 @@
 
 Pass one judges each block by its length, the share of its characters inside
 links, and its density of stop words.  Pass two gives short, undecided blocks
-the label of the nearest decided block, first inside their own section.
+the label of the nearest decided block, first inside their own section, then on
+the whole page.
 """
 
 from __future__ import annotations
@@ -134,8 +135,10 @@ def main_text(page: str | None) -> str:
         else:  # few stop words alone don't take a block out of an article
             labels.append(judge(text) or (None if setting else judge(text)))
     near = _nearest_labels(labels, [section for _, _, section, _ in found])
-    kept = [label if label is not None else bool(setting) if close is None else close
-            for label, close, (_, _, _, setting) in zip(labels, near, found)]
+    lost = any(x is y is setting is None for x, y, (*_, setting) in zip(labels, near, found))
+    anywhere = _nearest_labels(labels, [0] * len(found)) if lost else labels
+    kept = [next((x for x in (label, close, setting, far) if x is not None), False)
+            for label, close, far, (_, _, _, setting) in zip(labels, near, anywhere, found)]
     return " ".join(block[0] for block, keep in zip(found, kept) if keep)
 
 

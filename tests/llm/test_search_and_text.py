@@ -109,6 +109,11 @@ def test_main_text_without_article_marks():
     assert main_text(f"<body><ul>{links}</ul><div><p>{good}</p><p>Brief.</p><p>{good}</p></div></body>") == f"{good} Brief. {good}"
 
 
+def test_short_paragraphs_in_elements_of_their_own():
+    good = "This is a text that has some of the words which a text like this one is made of, and so it is kept."
+    assert main_text(f"<body><div><p>{good}</p></div><div><p>Brief.</p></div><div><p>{good}</p></div></body>") == f"{good} Brief. {good}"
+
+
 def test_page_texts_keep_the_article(spark, data_root):
     pages = read_table(spark, f"{data_root}/sf0.01", "pages")
     texts = {r.page_id: r for r in page_texts(spark, f"{data_root}/sf0.01").collect()}
