@@ -35,9 +35,13 @@ figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav
 tfoot th thead title tr ul""".split())
 #: Elements that a page puts around its article, not into it.
 SIDE_TAGS = frozenset("aside dialog fieldset footer form head header menu nav title".split())
-SIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|"
-                        r"footer|header|login|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|"
-                        r"share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+_SIDE = (r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|modal|"
+         r"nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|signup|social|"
+         r"sponsor(?:ed)?|subscribe|toolbar|widget)")
+#: Words that a class name may have besides, and still name a part of the frame ("site-footer", but not "has-sidebar").
+_PLACE = (r"(?:area|bar|block|bottom|box|buttons|container|form|global|inner|left|links?|list|main|page|primary|right|"
+          r"secondary|section|site|top|wrap|wrapper|[0-9]+)")
+SIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_SIDE}(?:[_-]+(?:{_SIDE}|{_PLACE}))*(?!\S)", re.I)
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MAIN_TAGS = frozenset(("article", "main"))
 TOKEN = re.compile(
@@ -54,11 +58,13 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, bool | None]]:
     """Text, characters inside links, section number and setting of each block.
 
     The setting is False inside a page's frame (menus, adverts, comments), True
-    inside an article, and None elsewhere.
+    inside an article, and None elsewhere.  An article may stand in an element
+    that only its class name marks as frame, unless another came before that.
     """
-    stack: list[tuple[str, int, bool | None]] = []   # open elements that change section or setting
+    stack: list[tuple[str, int, bool | None, bool]] = []   # open elements that change section or setting
     parts: list[str] = []
     section, sections, setting, link, linked = 0, 0, None, 0, 0
+    named = had_article = False   # whether only a class name makes this a frame
 
     def text_of(raw: list[str]) -> str:
         return " ".join("".join(raw).split())
@@ -81,17 +87,19 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, bool | None]]:
         if match[2]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == name:
-                    _, section, setting = stack[depth]
+                    _, section, setting, named = stack[depth]
                     del stack[depth:]
                     break
         elif name not in VOID_TAGS and name not in ("p", "li"):
-            stack.append((name, section, setting))
+            stack.append((name, section, setting, named))
             names = " ".join(x.strip("\"'") for x in NAMES.findall(match[4]))
             headline = name == "header" and setting
-            if name in SIDE_TAGS and not headline or SIDE_NAMES.search(names) and name not in ("body", "html"):
-                setting = False
-            elif name in MAIN_TAGS and setting is None:
-                setting = True
+            if name in SIDE_TAGS and not headline:
+                setting, named = False, False
+            elif SIDE_NAMES.search(names) and name not in ("body", "html"):
+                setting, named = False, named or setting is None and not had_article
+            elif name in MAIN_TAGS and (setting is None or named):
+                setting, named, had_article = True, False, True
             sections += 1
             section = sections if name not in ("h1", "h2", "h3", "h4", "h5", "h6") else section
     parts.append(html.unescape(page[at:-1]))

@@ -114,6 +114,15 @@ def test_short_paragraphs_in_elements_of_their_own():
     assert main_text(f"<body><div><p>{good}</p></div><div><p>Brief.</p></div><div><p>{good}</p></div></body>") == f"{good} Brief. {good}"
 
 
+def test_article_inside_an_element_with_a_frame_word_in_its_class():
+    good = "This is a text that has some of the words which a text like this one is made of, and so it is kept."
+    for name in ("layout has-sidebar", "widget"):
+        page = f"<div class='{name}'><article><p>{good}</p></article><div class='site-footer'>{good}</div></div>"
+        assert main_text(page) == good
+    assert main_text(f"<div class='has-sidebar'><p>{good}</p></div>") == good
+    assert main_text(f"<article>{good}</article><div id='comments'><article>{good}</article></div>") == good
+
+
 def test_page_texts_keep_the_article(spark, data_root):
     pages = read_table(spark, f"{data_root}/sf0.01", "pages")
     texts = {r.page_id: r for r in page_texts(spark, f"{data_root}/sf0.01").collect()}
