@@ -1,9 +1,10 @@
 """Toxicity of documents, judged after undoing disguised spelling.
 
 A noisy-channel model restores words written with look-alike characters, with
-blanks or dots between their letters, or with letters repeated.  Each character
-may stand for several letters, which makes a lattice; a Viterbi search picks the
-reading that is likeliest under a character language model of the whole corpus.
+blanks, dots or other signs between their letters, or with letters repeated.
+Each character may stand for several letters, and words written letter by letter
+may end after each, which makes a lattice; a Viterbi search picks the reading
+that is likeliest under a character language model of the whole corpus.
 Restored words join the text, and the text is scored by the words and word
 beginnings that labelled toxic documents have and others lack.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -62,19 +64,20 @@ def language_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of ``word`` under the language model."""
-    runs: list[tuple[str, int]] = []
-    for c in word.lower():
-        runs = [*runs[:-1], (c, runs[-1][1] + 1)] if runs and runs[-1][0] == c else [*runs, (c, 1)]
+def restore(word: str, model: np.ndarray, several: bool = False) -> str:
+    """The likeliest plain spelling of ``word``, or of ``several`` words without gaps, under the language model."""
+    runs = [(c, len(list(same))) for c, same in groupby(word.lower())]
     code = lambda c: int(LETTERS[ord(c)]) if ord(c) < 128 else 27
-    paths = {(0, 0): (0.0, "")}   # the best reading for each pair of last letters
+    # The best reading for each pair of last letters, as its last part and the reading before that.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for c, n in runs:
         options = [(c, 0.0)] if c.isalpha() else []
         options += [(x, SUBSTITUTED) for x in LOOK_ALIKES.get(c, "")]
         readings = [(x * k, cost + (SHORTENED if k < n else 0.0)) for x, cost in options for k in {1, min(n, 2)}]
+        if several:
+            readings += [(" " + x, cost) for x, cost in readings] + [(f"{x[0]} {x[0]}", cost) for x, cost in readings if len(x) == 2]
         readings = readings or [("", 0.0)]   # a separator
-        best: dict[tuple[int, int], tuple[float, str]] = {}
+        best: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, text) in paths.items():
             for letters, cost in readings:
                 x, y, total = a, b, score + cost
@@ -83,17 +86,18 @@ def restore(word: str, model: np.ndarray) -> str:
                     total += float(model[x, y, z])
                     x, y = y, z
                 if (x, y) not in best or total > best[x, y][0]:
-                    best[x, y] = total, text + letters
+                    best[x, y] = total, (text, letters)
         paths = best
-    return max((score + float(model[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
+    _, text = max(((score + float(model[a, b, 0]), text) for (a, b), (score, text) in paths.items()), key=lambda x: x[0])
+    parts = []
+    while text:
+        text, letters = text
+        parts.append(letters)
+    return "".join(reversed(parts))
 
 
-def _disguised(words: bw.Words, raw: np.ndarray) -> list[tuple[int, int, int]]:
-    """First word, number of words and text number of spellings to restore.
-
-    These are words with look-alike characters next to letters or with a letter
-    three times in a row, and four or more single letters in a row.
-    """
+def _disguised(words: bw.Words, raw: np.ndarray) -> list[tuple[int, int]]:
+    """Word and text number of words with look-alike characters next to letters or with a letter three times in a row."""
     letter, sign = _LETTER[raw], _SIGN[raw]
     odd = np.zeros(len(raw) + 1, np.int64)
     odd[2:] = np.cumsum(letter[:-1] & sign[1:] & ~_EDGE[raw[1:]] | sign[:-1] & letter[1:] & ~_EDGE[raw[:-1]])
@@ -101,18 +105,24 @@ def _disguised(words: bw.Words, raw: np.ndarray) -> list[tuple[int, int, int]]:
     folded = words.data
     triple[3:] = np.cumsum(letter[2:] & (folded[2:] == folded[1:-1]) & (folded[2:] == folded[:-2]) & (raw[2:] < 128))
     starts, ends = words.starts, words.ends
-    length = ends - starts
     word_odd = odd[ends] - odd[np.minimum(starts + 1, ends)] + triple[ends] - triple[np.minimum(starts + 2, ends)] > 0
     text = np.repeat(np.arange(len(words.counts)), words.counts)
-    found = [(int(i), 1, int(text[i])) for i in np.flatnonzero(word_odd & (length <= 40))]
-    single = np.concatenate(([False], (length == 1) & (letter | sign)[starts], [False]))
-    edges = np.flatnonzero(single[1:] != single[:-1])
-    for a, b in zip(edges[::2], edges[1::2]):
-        for t in range(text[a], text[b - 1] + 1):   # runs end where texts do
-            low, high = max(a, np.searchsorted(text, t)), min(b, np.searchsorted(text, t, "right"))
-            if 4 <= high - low <= 40:
-                found.append((int(low), int(high - low), int(t)))
-    return found
+    return [(int(i), int(text[i])) for i in np.flatnonzero(word_odd & (ends - starts <= 40))]
+
+
+def _spelled_out(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[bytes, int]]:
+    """Letters and text number of each run of four or more single letters, whatever stands between them."""
+    words = bw.find_words(raw, offsets, _LETTER | _SIGN)
+    text = np.repeat(np.arange(len(words.counts)), words.counts)
+    characters = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
+    single = characters[words.ends] - characters[words.starts] == 1
+    fresh = np.ones(len(single), bool)   # where a run of single letters, or of others, begins
+    fresh[1:] = (single[1:] != single[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(fresh)
+    size = np.diff(np.append(first, len(single)))
+    for i in np.flatnonzero(single[first] & (size >= 4)):
+        run = slice(first[i], first[i] + size[i])
+        yield b"".join(bytes(raw[a:b]) for a, b in zip(words.starts[run], words.ends[run])), int(text[first[i]])
 
 
 def _features(words: bw.Words) -> np.ndarray:
@@ -132,13 +142,14 @@ def text_features(column: pa.Array, model: np.ndarray) -> Iterator[tuple[int, in
         plain = bw.find_words(data, offsets, _LETTER)
         hashes, of = _features(plain), np.repeat(np.arange(end - row), plain.counts)
         loose = bw.find_words(data, offsets, bw.NOT_SPACE)
-        if len(data) > 3 and (disguised := _disguised(loose, data)):
-            restored = [reading(b"".join(bytes(data[loose.starts[i]:loose.ends[i]]) for i in range(first, first + n)))
-                        for first, n, _ in disguised]
+        disguised = [(reading(bytes(data[loose.starts[i]:loose.ends[i]])), t) for i, t in _disguised(loose, data)] if len(data) > 3 else []
+        disguised += [(restore(run.decode(errors="replace"), model, several=True).encode(), t) for run, t in _spelled_out(data, offsets)]
+        if disguised:
+            restored = [word for word, _ in disguised]
             sizes = np.cumsum([0, *map(len, restored)])
             more = bw.find_words(np.frombuffer(b"".join(restored), np.uint8), sizes, _LETTER)
             hashes = np.concatenate((hashes, _features(more)), axis=1)
-            of = np.concatenate((of, np.repeat([t for *_, t in disguised], more.counts)))
+            of = np.concatenate((of, np.repeat([t for _, t in disguised], more.counts)))
         yield row, end, hashes, of
 
 

@@ -147,14 +147,16 @@ def test_disguised_spellings_are_restored_and_scored(spark):
     calm = "the weather is fine today and people walk along river with their children while music plays near old bridge".split()
     text = lambda *more: " ".join(rng.sample(calm, 12) + list(more))
     rows = [(i, text(rng.choice(["idiot", "stupid"])) if i % 4 == 0 else text()) for i in range(600)]
-    tests = {1000: text("1d10t"), 1001: text("s t u p i d"), 1002: text("stuuupid"), 1003: text("$tup1d"), 1004: text(), 1005: None, 1006: ""}
+    tests = {1000: text("1d10t"), 1001: text("s t u p i d"), 1002: text("stuuupid"), 1003: text("$tup1d"), 1004: text(), 1005: None, 1006: "",
+             1007: text("i.d.i.o.t"), 1008: text("i-d-i-o-t"), 1009: " ".join("people walk along the river stupid while music plays near old bridge today".replace(" ", "")),
+             1010: text("t h e i d i o t")}
     docs = spark.createDataFrame(rows + list(tests.items()), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 == 0), 1) for i, _ in rows] + [(5, None, 0)], "doc_id long, toxic int, score int")
     model = language_model(docs)
     assert [restore(w, model) for w in ("1d10t", "stuuupid", "$tup1d")] == ["idiot", "stupid", "stupid"]
     scores = {r.doc_id: r.score for r in score_toxicity(docs, labels).collect()}
     assert len(scores) == len(rows) + len(tests)
-    assert min(scores[i] for i in (1000, 1001, 1002, 1003)) > 0.5 > max(scores[i] for i in (1004, 1005, 1006))
+    assert min(scores[i] for i in (1000, 1001, 1002, 1003, 1007, 1008, 1009, 1010)) > 0.5 > max(scores[i] for i in (1004, 1005, 1006))
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
