@@ -21,13 +21,20 @@ from shoplens.llm.store import documents, stored
 ENDINGS = ".!?,;:dDйяνةהी는"
 #: Punctuation that ends a line without a blank behind it.
 CLOSING = "。、，！？；"
-WORD = rf"(?=[^ \n])[^ \n{CLOSING}]*+[{CLOSING}]*+"
 #: A line with the blanks and line feeds behind it.  The lines of a text join to the text.
-LINE = rf"(?:({WORD})(?<![{ENDINGS}]) ++(?!\n|\z|\1(?:[ \n]|\z))){{0,15}}+{WORD}[ \n]*+|[ \n]++"
+LINE = rf"(?:(WORD)(?<![{ENDINGS}]) +(?=[^ \n])(?!\1(?:[ \n]|\z))){{0,15}}+WORD[ \n]*|[ \n]+"
+PLAIN = LINE.replace("WORD", r"[^ \n]+")
+CLOSED = LINE.replace("WORD", rf"(?=[^ \n])[^ \n{CLOSING}]*+[{CLOSING}]*+")
 #: Repeated runs of fewer characters occur by chance and are left alone.
 LEAST_CHARS = 60
 
 
+def _lines() -> F.Column:
+    """The lines of ``text``; the faster pattern gives the same ones where there is no closing punctuation."""
+    cut = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    return F.when(F.col("text").rlike(f"[{CLOSING}]"), cut(CLOSED)).otherwise(cut(PLAIN))
+
+
 def _window_hashes(lines: str) -> F.Column:
     """Hashes of all windows in order, from the hashes of the ``lines``."""
     pairs = F.zip_with(lines, F.slice(lines, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
@@ -37,7 +44,7 @@ def _window_hashes(lines: str) -> F.Column:
 
 def _repeated_ranges(docs: DataFrame) -> DataFrame:
     """``id, mark, ranges``: the runs of repeated lines of each text, as ``first`` and ``last`` line."""
-    lines = F.transform(F.regexp_extract_all("text", F.lit(LINE), F.lit(0)), lambda x: F.xxhash64(F.btrim(x, F.lit(" \n"))))
+    lines = F.transform(_lines(), lambda x: F.xxhash64(F.btrim(x, F.lit(" \n"))))
     windows = stored(docs.where("id is not null and text is not null").select("id", "mark", lines.alias("lines"))
                      .select("id", "mark", _window_hashes("lines").alias("windows")), "line-windows")
     placed = windows.select("id", "mark", F.posexplode("windows").alias("line", "window"))
@@ -67,9 +74,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
                        F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
     rows = rows.withColumn("mark", F.xxhash64("text"))
     ranges = stored(_repeated_ranges(rows), "repeated-lines")
-    lines = F.regexp_extract_all("text", F.lit(LINE), F.lit(0))
     joined = rows.join(ranges.hint("shuffle_hash"), ["id", "mark"], "left").withColumn(
-        "lines", F.when(F.col("ranges").isNotNull(), lines))
+        "lines", F.when(F.col("ranges").isNotNull(), _lines()))
     long = lambda r: F.length(F.array_join(F.slice("lines", r["first"] + 1, r["last"] - r["first"] + 1), "")) >= LEAST_CHARS
     joined = joined.withColumn("ranges", F.filter("ranges", long))
     # The lines kept lie between the end of one range and the start of the next.
