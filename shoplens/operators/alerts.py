@@ -2,10 +2,11 @@
 
 A window ending at ``end`` (a multiple of 5 s) holds the device's events with
 time in ``[end - 5 min, end)``, so every event lies in 60 windows.  Instead of
-copying each event 60 times, events are first summarised per device and
-5-second *slot*; a window is then the union of its 60 slots.  A hot device is
-spread over many (device, slot) and (device, window) keys, so no single task
-holds all of its events.
+copying each event 60 times, a sweep visits only the times at which a 5-second
+*slot* of events enters or leaves the window.  Between two such times all windows
+are alike, so they are computed once, as a *run*, and written out at the end.
+Devices are swept in blocks of ten minutes, so that no task holds all events of a
+hot device; only slots near a block's start are read by two blocks.
 
 A window qualifies when its coupon events carry at least ``min_accounts``
 distinct accounts and it has no ``clickItem`` event.  Alerts keep one
@@ -21,7 +22,8 @@ from shoplens.functions.timekeys import day_text, minute_text
 
 SLOT_MS = 5_000          # the slide: windows end on every multiple of 5 s
 WINDOW_SLOTS = 60        # 5 minutes of 5-second slots
-BLOCK_SLOTS = 12         # slots per one-minute block, the unit of partitioning
+BLOCK_SLOTS = 120        # window ends per block, the unit of partitioning: ten minutes
+MINUTE_SLOTS = 12
 MIN_ACCOUNTS = 3         # distinct coupon accounts that make a window suspicious
 COUPON = "coupon"
 CLICK = "clickItem"
@@ -38,146 +40,91 @@ def _is_click() -> Column:
     return F.coalesce(F.col("evid") == F.lit(CLICK), F.lit(False))
 
 
-def slot_summaries(actions: DataFrame, with_trail: bool = True) -> DataFrame:
-    """Per device and 5-second slot: coupon accounts and items, click flag, action trail.
+def window_runs(actions: DataFrame, with_trail: bool = True, order: str = "ts") -> DataFrame:
+    """Runs of windows with equal contents, per device and block: those ending on slots ``first_end`` to ``last_end``.
 
-    Events are partitioned by device and one-minute block, so each task
-    holds whole blocks: the slot summaries and the partial window
-    aggregation that follows run in the same task, and most windows leave
-    the task already merged.  A hot device is still spread over one task per
-    minute of its activity.
+    Each has the sorted coupon accounts and items, whether an item was clicked,
+    and with ``with_trail`` the ``trails`` of its slots: action names by ``order``,
+    equal ones by name.  Windows without events have no run.
     """
     slot = F.floor(F.col("ts") / F.lit(SLOT_MS)).cast("bigint")
-    events = (actions.select("mid", "uid", "evid", "itemid", "ts", slot.alias("slot"))
-              .withColumn("_block", F.floor(F.col("slot") / F.lit(BLOCK_SLOTS)))
-              .repartition("mid", "_block"))
-    aggs = [
-        F.collect_set(F.when(_is_coupon(), F.col("uid"))).alias("uids"),
-        F.collect_set(F.when(_is_coupon(), F.col("itemid"))).alias("item_ids"),
-        F.max(_is_click()).alias("clicked"),
-    ]
+    first_block, last_block = (F.floor((F.col("slot") + n) / F.lit(BLOCK_SLOTS)) for n in (1, WINDOW_SLOTS))
+    events = (actions.select("mid", "uid", "evid", "itemid", F.col(order).alias("place"), slot.alias("slot"))
+              .withColumn("block", F.explode(F.sequence(first_block, last_block)))
+              .repartition("mid", "block"))
+    summary = {
+        "uids": F.collect_set(F.when(_is_coupon(), F.col("uid"))),
+        "item_ids": F.collect_set(F.when(_is_coupon(), F.col("itemid"))),
+        "clicked": F.max(_is_click()),
+    }
     if with_trail:
-        # Sorted by (ts, evid), then reduced to the action names.
-        aggs.append(F.sort_array(F.collect_list(
-            F.when(F.col("evid").isNotNull(), F.struct("ts", "evid")))).getField("evid").alias("trail"))
-    return events.groupBy("mid", "_block", "slot").agg(*aggs).drop("_block")
-
-
-def _window_ends(slot: Column) -> Column:
-    return F.explode(F.sequence(slot + F.lit(1), slot + F.lit(WINDOW_SLOTS)))
-
-
-def _union_sorted(col: str) -> Column:
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(col))))
-
-
-def _joined_trail() -> Column:
-    """Concatenate per-slot trails in slot order (slots are disjoint, increasing time ranges)."""
-    return F.flatten(F.sort_array(F.collect_list(F.struct("slot", "trail"))).getField("trail"))
-
-
-def _window_end_ts(end_slot: Column) -> Column:
-    return F.timestamp_millis(end_slot * F.lit(SLOT_MS))
+        summary["trail"] = F.sort_array(F.collect_list(
+            F.when(F.col("evid").isNotNull(), F.struct("place", "evid")))).getField("evid")
+    slots = events.groupBy("mid", "block", "slot").agg(*[column.alias(name) for name, column in summary.items()])
+    first_end = F.col("block") * BLOCK_SLOTS
+    changes = F.concat(F.array(first_end), F.transform("slots", lambda s: s["slot"] + 1),
+                       F.transform("slots", lambda s: s["slot"] + WINDOW_SLOTS + 1))
+    blocks = (slots.groupBy("mid", "block").agg(F.sort_array(F.collect_list(F.struct("slot", *summary))).alias("slots"))
+              .withColumn("changes", F.array_sort(F.array_distinct(F.filter(
+                  changes, lambda end: (end >= first_end) & (end < first_end + BLOCK_SLOTS))))))
+    runs = F.transform("changes", lambda end, i: F.struct(
+        end.alias("first_end"),
+        (F.coalesce(F.get("changes", i + 1), first_end + BLOCK_SLOTS) - 1).alias("last_end"),
+        F.filter("slots", lambda s: (s["slot"] >= end - WINDOW_SLOTS) & (s["slot"] < end)).alias("inside")))
+    united = lambda name: F.array_sort(F.array_distinct(F.flatten(F.col(f"inside.{name}")))).alias(name)
+    return (blocks.select("mid", "block", F.inline(runs)).where(F.size("inside") > 0)
+            .select("mid", "block", "first_end", "last_end", united("uids"), united("item_ids"),
+                    F.array_contains("inside.clicked", True).alias("clicked"),
+                    *([F.col("inside.trail").alias("trails")] if with_trail else [])))
+
+
+def _each_window(runs: DataFrame, *columns: str | Column) -> DataFrame:
+    """The windows of all runs with their end as a time."""
+    ends = runs.withColumn("end_slot", F.explode(F.sequence("first_end", "last_end")))
+    return ends.select("mid", F.timestamp_millis(F.col("end_slot") * SLOT_MS).alias("window_end"), *columns)
 
 
 def window_profiles(actions: DataFrame) -> DataFrame:
     """Every device window with at least one event: accounts, items, trail, click flag."""
-    slots = slot_summaries(actions, with_trail=True)
-    expanded = slots.select("mid", _window_ends(F.col("slot")).alias("end_slot"),
-                            "slot", "uids", "item_ids", "clicked", "trail")
-    profiles = expanded.groupBy("mid", "end_slot").agg(
-        _union_sorted("uids").alias("uids"),
-        _union_sorted("item_ids").alias("item_ids"),
-        _joined_trail().alias("events"),
-        F.max("clicked").alias("clicked"))
-    return profiles.select("mid", _window_end_ts(F.col("end_slot")).alias("window_end"),
-                           "uids", "item_ids", "events", "clicked")
-
-
-def candidate_devices(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """Devices whose coupon events carry at least ``min_accounts`` accounts overall."""
-    coupons = actions.where(_is_coupon() & F.col("uid").isNotNull())
-    return (coupons.groupBy("mid").agg(F.count_distinct("uid").alias("_n"))
-            .where(F.col("_n") >= F.lit(min_accounts)).select("mid"))
-
-
-def candidate_slots(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS,
-                    with_trail: bool = False, prefilter: bool = True) -> DataFrame:
-    """Slot summaries of the devices that reach ``min_accounts`` coupon accounts overall.
-
-    Without trails only coupon and click events matter, so the rest are
-    dropped before the shuffle.  ``prefilter=False`` skips the per-device
-    account count, for inputs already narrowed to a few devices and minutes.
-    """
-    scoped = actions
-    if prefilter:
-        scoped = actions.join(candidate_devices(actions, min_accounts), "mid", "left_semi")
-    if not with_trail:
-        scoped = scoped.where(_is_coupon() | _is_click())
-    return slot_summaries(scoped, with_trail=with_trail)
+    runs = window_runs(actions).withColumn("events", F.flatten("trails"))
+    return _each_window(runs, "uids", "item_ids", "events", "clicked")
 
 
-def account_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS,
-                    slots: DataFrame | None = None) -> DataFrame:
-    """Windows with at least ``min_accounts`` coupon accounts, with their click flag.
-
-    Only devices that reach the threshold over all time, and only their slots
-    with a coupon or a click, are expanded into windows.
-    """
-    if slots is None:
-        slots = candidate_slots(actions, min_accounts)
-    relevant = slots.where((F.size("uids") > 0) | F.col("clicked"))
-    expanded = relevant.select("mid", _window_ends(F.col("slot")).alias("end_slot"),
-                               "uids", "item_ids", "clicked")
-    windows = expanded.groupBy("mid", "end_slot").agg(
-        _union_sorted("uids").alias("uids"),
-        _union_sorted("item_ids").alias("item_ids"),
-        F.max("clicked").alias("clicked"))
-    return windows.where(F.size("uids") >= F.lit(min_accounts))
+def _account_runs(actions: DataFrame, min_accounts: int) -> DataFrame:
+    """Runs with at least ``min_accounts`` coupon accounts; only coupons and clicks matter here."""
+    return (window_runs(actions.where(_is_coupon() | _is_click()), with_trail=False)
+            .where(F.size("uids") >= F.lit(min_accounts)))
 
 
 def coupon_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Windows that meet the rule, before reduction to one alert per minute."""
-    w = account_windows(actions, min_accounts).where(~F.col("clicked"))
-    return w.select("mid", _window_end_ts(F.col("end_slot")).alias("window_end"), "uids", "item_ids")
+    return _each_window(_account_runs(actions, min_accounts).where(~F.col("clicked")), "uids", "item_ids")
 
 
 def click_blocked_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Windows with enough coupon accounts spared only because an item was clicked."""
-    w = account_windows(actions, min_accounts).where(F.col("clicked"))
-    return w.select("mid", _window_end_ts(F.col("end_slot")).alias("window_end"),
-                    F.size("uids").cast("int").alias("accounts"))
+    blocked = _account_runs(actions, min_accounts).where(F.col("clicked"))
+    return _each_window(blocked, F.size("uids").cast("int").alias("accounts"))
 
 
-def alert_documents(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS,
-                    prefilter: bool = True) -> DataFrame:
+def alert_documents(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, order: str = "ts") -> DataFrame:
     """One alert per device and minute, from the qualifying window with the latest end.
 
-    The action trail is built only for the chosen windows: each is split into
-    its 60 slots and equi-joined with the per-slot trails.  Rule and trails
-    share one slot summary of the candidate devices.
+    Minutes don't reach across blocks, so they are reduced where their runs are.
     """
-    slots = candidate_slots(actions, min_accounts, with_trail=True, prefilter=prefilter)
-    qualifying = account_windows(actions, min_accounts, slots).where(~F.col("clicked"))
-    end_ms = F.col("end_slot") * F.lit(SLOT_MS)
-    per_minute = (qualifying.withColumn("_minute", F.floor(end_ms / F.lit(60_000)))
-                  .groupBy("mid", "_minute")
-                  .agg(F.max(F.struct("end_slot", "uids", "item_ids")).alias("_w"))
-                  .select("mid", "_w.end_slot", "_w.uids", "_w.item_ids"))
-    needed = per_minute.select(
-        "mid", "end_slot",
-        F.explode(F.sequence(F.col("end_slot") - F.lit(WINDOW_SLOTS),
-                             F.col("end_slot") - F.lit(1))).alias("slot"))
-    joined = needed.join(slots.select("mid", "slot", "trail"), ["mid", "slot"], "inner")
-    events = joined.groupBy("mid", "end_slot").agg(_joined_trail().alias("events"))
-    docs = per_minute.join(events, ["mid", "end_slot"], "left")
-    end = F.col("end_slot") * F.lit(SLOT_MS)
-    return docs.select(
+    runs = window_runs(actions, order=order).where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("clicked"))
+    minute = lambda end: F.floor(F.col(end) / F.lit(MINUTE_SLOTS))
+    latest = (runs.withColumn("minute", F.explode(F.sequence(minute("first_end"), minute("last_end"))))
+              .withColumn("end_slot", F.least("last_end", F.col("minute") * MINUTE_SLOTS + MINUTE_SLOTS - 1))
+              .groupBy("mid", "block", "minute")
+              .agg(F.max(F.struct("end_slot", "uids", "item_ids", "trails")).alias("w")))
+    end = F.col("w.end_slot") * F.lit(SLOT_MS)
+    return latest.select(
         F.concat(F.col("mid"), F.lit("-"), minute_text(end)).alias("doc_id"),
         "mid",
         day_text(end).alias("alert_date"),
-        "uids", "item_ids",
-        F.coalesce(F.col("events"), F.array().cast("array<string>")).alias("events"),
+        "w.uids", "w.item_ids",
+        F.flatten("w.trails").alias("events"),
         end.cast("bigint").alias("ts"))
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.applog import is_usable
+from shoplens.functions.timekeys import day_text, epoch_ms
 from shoplens.operators import alerts, graph
 from shoplens.plans.common import action_rows, parsed_logs
 from shoplens.session import new_work_dir
+from shoplens.sources import APP_LOGS, read_table
 from shoplens.sources.versioned import FULL, append_version, read_versions, reduce_latest
 
 
@@ -41,9 +43,10 @@ def coupon_alert_backfill(spark: SparkSession, tables_dir: str,
     """
     docs = coupon_alerts(spark, tables_dir)
     path = alerts_path or new_work_dir(spark, "coupon-alerts")
-    # Windows reach past midnight, so a day's actions also cover alerts of the next.
-    covered = action_rows(spark, tables_dir).select("log_date").distinct().select(F.explode(F.array(
-        "log_date", F.date_add(F.col("log_date").cast("date"), 1).cast("string"))).alias("day"))
+    # Windows reach past midnight, so a day's logs also cover alerts of the next.
+    received = day_text(epoch_ms(F.col("received_at"))).cast("date")
+    covered = (read_table(spark, tables_dir, APP_LOGS).select(received.alias("day")).distinct()
+               .select(F.explode(F.array("day", F.date_add("day", 1))).cast("string").alias("day")))
     append_version(docs.withColumn("_retracted", F.lit(False)), path, "alert_date", FULL,
                    days=[r[0] for r in covered.distinct().collect()])
     return read_alert_store(spark, path)

@@ -4,6 +4,7 @@ from shoplens.sources.tables import (
     APP_LOGS,
     BASE_PROVINCE,
     DB_CHANGES,
+    LOG_BATCHES,
     SKU_INFO,
     USER_INFO,
     read_table,
@@ -15,6 +16,7 @@ __all__ = [
     "APP_LOGS",
     "BASE_PROVINCE",
     "DB_CHANGES",
+    "LOG_BATCHES",
     "SKU_INFO",
     "USER_INFO",
     "read_table",

@@ -1,4 +1,4 @@
-"""The five raw inputs, read as Parquet tables or as file streams.
+"""The raw inputs, read as Parquet tables or as file streams.
 
 A table named ``NAME`` lives at ``<tables_dir>/NAME.parquet``, which may be a
 single Parquet file or a folder of them.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 APP_LOGS = "app_logs"          # msg_id, received_at, value (raw JSON text)
+LOG_BATCHES = "log_batches"    # msg_id, batch_at: when the log consumer fetched each log
 DB_CHANGES = "db_changes"      # change-feed entries with row images
 USER_INFO = "user_info"        # user snapshot taken before the feed starts
 SKU_INFO = "sku_info"          # product catalogue

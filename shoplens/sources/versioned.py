@@ -34,12 +34,18 @@ REPLACED = "_replaced"
 SCHEMA = "_schema.json"
 
 
-def new_version(kind: str, tag: str | int | None = None) -> str:
-    """A version name that sorts by write time: ``<epoch ms>-<kind>-<tag>``."""
+def new_version(kind: str, tag: str | int | None = None, stored: Iterable[str] = ()) -> str:
+    """A version name that sorts behind all ``stored`` ones: ``<number>-<kind>-<tag>``.
+
+    The number is the time in ms, or a higher one if the clock is behind that of
+    the host that wrote before.  A delta skips one number more, and so outranks a
+    full version that was begun before it and is committed later.
+    """
     if kind not in (FULL, DELTA):
         raise ValueError(f"kind must be {FULL!r} or {DELTA!r}")
     suffix = uuid.uuid4().hex[:8] if tag is None else str(tag)
-    return f"{int(time.time() * 1000):013d}-{kind}-{suffix}"
+    newest = max((int(name.removeprefix(f"{VERSION}=").split("-")[0]) for name in stored), default=0)
+    return f"{max(int(time.time() * 1000), newest + (1 if kind == FULL else 2)):013d}-{kind}-{suffix}"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -100,12 +106,15 @@ def _current(spark: SparkSession, path: str, day_col: str, days: Iterable[str |
 def _write_version(df: DataFrame, path: str, day_col: str, kind: str, tag: str | int | None,
                    replaces: dict[str, list[str]]) -> str:
     spark = df.sparkSession
-    version = new_version(kind, tag)
+    version = new_version(kind, tag, (name for names in replaces.values() for name in names))
     aside = f"{path}/_writing/{version}-{uuid.uuid4().hex[:8]}"
     df.write.partitionBy(day_col).parquet(aside)
     if _read_text(spark, f"{path}/{SCHEMA}") is None:
         _write_text(spark, f"{path}/{SCHEMA}", df.schema.json())
-    for day in sorted({*_names(spark, aside, f"{day_col}="), *replaces}):
+    days = sorted({*_names(spark, aside, f"{day_col}="), *replaces})
+    if kind == DELTA:
+        version = new_version(kind, tag, (name for day in days for name in _names(spark, f"{path}/{day}", f"{VERSION}=")))
+    for day in days:
         fs, source = _fs_path(spark, f"{aside}/{day}")
         if kind == FULL:
             _write_text(spark, f"{aside}/{day}/{REPLACED}", "\n".join(replaces.get(day, [])))

@@ -14,7 +14,7 @@ start the long-running query on any streaming source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ from shoplens.functions.applog import parse_logs, stamp_ts, topic_of
 from shoplens.functions.timekeys import day_text, minute_text
 from shoplens.operators import activity, alerts
 from shoplens.session import new_work_dir
-from shoplens.sources import APP_LOGS, stream_table
+from shoplens.sources import APP_LOGS, LOG_BATCHES, read_table, stream_table
 from shoplens.plans.alerts import read_alert_store
 from shoplens.plans.common import DEFAULT_DAY
 from shoplens.sources.versioned import (
@@ -317,8 +317,6 @@ def new_devices_stream_job(spark: SparkSession, tables_dir: str, root: str | Non
 # ---------------------------------------------------------------- coupon alerts
 
 EVENT_COLUMNS = ["msg_id", "mid", "uid", "evid", "itemid", "ts", "log_date"]
-ALERT_SCHEMA = ("doc_id string, mid string, alert_date string, uids array<string>, "
-                "item_ids array<string>, events array<string>, ts bigint")
 MINUTE_MS = 60_000
 
 
@@ -327,7 +325,7 @@ def read_alerts(spark: SparkSession, tables: LaunchTables) -> DataFrame:
     return read_alert_store(spark, tables.alerts)
 
 
-def alert_batches(tables: LaunchTables, min_accounts: int = alerts.MIN_ACCOUNTS):
+def alert_batches(tables: LaunchTables, min_accounts: int = alerts.MIN_ACCOUNTS, order: str = "ts"):
     """``foreachBatch`` function that keeps alert documents current as events arrive.
 
     New events are appended to an event store.  Each event can change the
@@ -343,14 +341,14 @@ def alert_batches(tables: LaunchTables, min_accounts: int = alerts.MIN_ACCOUNTS)
         tag = f"b{batch_id:012d}"
         acts = activity.actions(parse_logs(batch)).select(*EVENT_COLUMNS).persist()
         try:
-            _alert_batch(spark, tables, acts, tag, min_accounts)
+            _alert_batch(spark, tables, acts, tag, min_accounts, order)
         finally:
             acts.unpersist()
     return process
 
 
 def _alert_batch(spark: SparkSession, tables: LaunchTables, acts: DataFrame, tag: str,
-                 min_accounts: int) -> None:
+                 min_accounts: int, order: str) -> None:
     """Store one batch of actions and recompute the alert minutes it touches."""
     append_version(acts, tables.events, "log_date", DELTA, tag)
     slot = F.floor(F.col("ts") / F.lit(alerts.SLOT_MS))
@@ -368,7 +366,7 @@ def _alert_batch(spark: SparkSession, tables: LaunchTables, acts: DataFrame, tag
               .withColumn("slot", F.floor(F.col("ts") / F.lit(alerts.SLOT_MS))))
     events = (stored.join(needed, ["mid", "slot"], "left_semi")
               .dropDuplicates(["msg_id"]).drop("slot"))
-    docs = alerts.alert_documents(events, min_accounts, prefilter=False).withColumn(
+    docs = alerts.alert_documents(events, min_accounts, order).withColumn(
         "minute", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
     kept = docs.join(touched, ["mid", "minute"], "left_semi").withColumn("_retracted", F.lit(False))
     gone = touched.join(docs.select("mid", "minute"), ["mid", "minute"], "left_anti")
@@ -404,60 +402,33 @@ def coupon_alert_stream_job(spark: SparkSession, tables_dir: str, root: str | No
 
 # ---------------------------------------------------------------- wall-clock alerts
 
-def wallclock_alert_batches(tables: LaunchTables, min_accounts: int = alerts.MIN_ACCOUNTS):
-    """``foreachBatch`` function over updated processing-time windows.
+def in_arrival_time(logs: DataFrame, batch_at: Column | None = None) -> DataFrame:
+    """``logs`` as if each had been received just before the batch that fetched it.
 
-    Of the windows a batch updates, the one ending soonest after the batch's
-    processing time spans the last five minutes of batches; it is checked
-    against the rule and stamped with the wall clock, one document per device
-    and minute, the last write winning.
+    ``batch_at`` is the time of that batch.  A live stream leaves it out: its
+    batches are stamped with the wall clock, which a repeated batch keeps.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        now_ms = F.unix_millis(F.current_timestamp())
-        nearest = batch.groupBy("mid").agg(F.min_by(F.struct("*"), F.col("window.end")).alias("w"))
-        w = nearest.select("mid", "w.uids", "w.item_ids", "w.events", "w.clicked")
-        hits = w.where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("clicked"))
-        docs = hits.select(
-            F.concat(F.col("mid"), F.lit("-"), minute_text(now_ms)).alias("doc_id"),
-            "mid", day_text(now_ms).alias("alert_date"),
-            F.sort_array("uids").alias("uids"), F.sort_array("item_ids").alias("item_ids"),
-            "events", now_ms.cast("bigint").alias("ts"), F.lit(False).alias("_retracted"))
-        append_version(docs, tables.alerts, "alert_date", DELTA, f"b{batch_id:012d}")
-    return process
+    if batch_at is None:
+        seconds = alerts.SLOT_MS / 1000
+        batch_at = F.timestamp_seconds(F.ceil(F.current_timestamp().cast("double") / seconds) * seconds)
+    return logs.withColumn("received_at", batch_at - F.expr("interval 1 millisecond"))
 
 
-def start_wallclock_alerts(source: DataFrame, tables: LaunchTables,
-                           trigger: str | None = DEFAULT_TRIGGER,
+def start_wallclock_alerts(arrived: DataFrame, tables: LaunchTables, trigger: str | None = DEFAULT_TRIGGER,
                            min_accounts: int = alerts.MIN_ACCOUNTS) -> StreamingQuery:
-    """Coupon alerts over processing-time windows of five minutes sliding by five seconds.
+    """Coupon alerts by the time at which logs arrive, whenever they were received.
 
-    Every action is stamped with its batch's processing time; Spark's sliding
-    windows over that stamp hold the last sixty 5-second batches, and the
-    zero watermark lets Spark drop a window's state once it has passed.
+    Takes logs :func:`in_arrival_time`, whose windows then hold the last sixty
+    5-second batches.  A document is stamped with the time of its last batch, and
+    its actions are in order of arrival.
     """
-    acts = activity.actions(parse_logs(source)).withColumn("arrival", F.current_timestamp())
-    coupon = F.col("evid") == F.lit(alerts.COUPON)
-    windows = (acts.withWatermark("arrival", "0 seconds")
-               .groupBy(F.window("arrival", "5 minutes", "5 seconds"), "mid")
-               .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-                    F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
-                    F.collect_list("evid").alias("events"),
-                    F.max(F.coalesce(F.col("evid") == F.lit(alerts.CLICK), F.lit(False)))
-                    .alias("clicked")))
-    writer = (windows.writeStream.outputMode("update")
-              .foreachBatch(wallclock_alert_batches(tables, min_accounts))
-              .option("checkpointLocation", f"{tables.checkpoint}/wallclock"))
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(
-        processingTime=trigger)
-    return writer.start()
+    return start_batches(arrived, alert_batches(tables, min_accounts, order="msg_id"),
+                         f"{tables.checkpoint}/wallclock", trigger)
 
 
 def coupon_alert_wallclock_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Processing-time coupon alerts over the app-log stream, as the live job raises them."""
+    """Coupon alerts as a live job raises them, replayed with the stored times of its batches."""
     tables = LaunchTables(root or new_work_dir(spark, "wallclock-alerts"))
-    run_until_done(start_wallclock_alerts(stream_table(spark, tables_dir, APP_LOGS), tables, trigger=None))
-    if not table_exists(spark, tables.alerts):
-        return spark.createDataFrame([], ALERT_SCHEMA)
+    fetched = stream_table(spark, tables_dir, APP_LOGS).join(read_table(spark, tables_dir, LOG_BATCHES), "msg_id")
+    run_until_done(start_wallclock_alerts(in_arrival_time(fetched, F.col("batch_at")), tables, trigger=None))
     return read_alerts(spark, tables)

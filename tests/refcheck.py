@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["app_logs", "db_changes", "user_info", "sku_info", "base_province"]
+TABLES = ["app_logs", "log_batches", "db_changes", "user_info", "sku_info", "base_province"]
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -63,3 +63,19 @@ def test_impossible_dates_are_compared_with_nothing(spark):
     daily = spark.createDataFrame([("0000-00-00", 1), ("2026-01-01", 2), ("2026-01-02", 3)], "d string, n long")
     got = {r.day: r.pct_change for r in day_over_day(daily, "d", "n").collect()}
     assert got == {"0000-00-00": None, "2026-01-01": None, "2026-01-02": 50.0}
+
+
+def test_writes_of_a_host_with_a_late_clock_still_win(spark, scratch, monkeypatch):
+    path, now = f"{scratch}/t", v.time.time()
+    for value, clock in ((1, now), (2, now - 3600), (3, now - 7200)):
+        monkeypatch.setattr(v.time, "time", lambda: clock)
+        v.append_version(rows(spark, ("a", "2026-01-01", value)), path, "day", v.DELTA)
+    newest = lambda: v.reduce_latest(v.read_versions(spark, path, "day"), ["k"], ["k", "n"]).first().n
+    assert newest() == 3
+
+    def reduce(current):
+        v.append_version(rows(spark, ("a", "2026-01-01", 4)), path, "day", v.DELTA)
+        return v.reduce_latest(current, ["k"], ["k", "day", "n"])
+
+    v.compact_days(spark, path, "day", ["2026-01-01"], reduce)
+    assert newest() == 4
