@@ -2,14 +2,16 @@
 
 The keys are computed with integer arithmetic on the epoch value, so they do
 not depend on the session time zone and stay inside whole-stage codegen.
-A ``tz`` of ``"UTC"`` or a fixed offset such as ``"+08:00"`` shifts the day
-boundaries.
+``tz`` sets the day boundaries: ``"UTC"``, a fixed offset such as ``"+08:00"``,
+or a region such as ``"Europe/Berlin"``, whose days have 23 or 25 hours when its
+clocks change.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import re
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,13 +24,14 @@ MS_PER_DAY = 24 * MS_PER_HOUR
 _OFFSET = re.compile(r"^(?:UTC)?([+-])(\d{2}):?(\d{2})$")
 
 
-def tz_offset_ms(tz: str = "UTC") -> int:
-    """Milliseconds east of UTC for ``"UTC"`` or a fixed offset like ``"+08:00"``."""
+def tz_offset_ms(tz: str = "UTC") -> int | None:
+    """Milliseconds east of UTC for ``"UTC"`` or a fixed offset like ``"+08:00"``; None for a region."""
     if tz in ("UTC", "Z", "+00:00", "GMT"):
         return 0
     m = _OFFSET.match(tz)
     if not m:
-        raise ValueError(f"time zone must be UTC or a fixed offset such as +08:00, not {tz!r}")
+        ZoneInfo(tz)  # fails for a name that is no region
+        return None
     sign = 1 if m.group(1) == "+" else -1
     return sign * (int(m.group(2)) * MS_PER_HOUR + int(m.group(3)) * MS_PER_MINUTE)
 
@@ -40,6 +43,8 @@ def epoch_ms(ts: Column) -> Column:
 
 def _local_ms(ms: Column, tz: str) -> Column:
     off = tz_offset_ms(tz)
+    if off is None:
+        return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), tz))
     return ms + F.lit(off) if off else ms
 
 
@@ -66,9 +71,18 @@ def minute_text(ms: Column, tz: str = "UTC") -> Column:
 
 def day_bounds_ms(day: str, tz: str = "UTC") -> tuple[int, int]:
     """Epoch-millisecond range ``[start, end)`` of a ``yyyy-MM-dd`` day."""
-    d = _dt.date.fromisoformat(day)
-    start = (d - _dt.date(1970, 1, 1)).days * MS_PER_DAY - tz_offset_ms(tz)
-    return start, start + MS_PER_DAY
+    off = tz_offset_ms(tz)
+    zone = ZoneInfo(tz) if off is None else _dt.timezone(_dt.timedelta(milliseconds=off))
+    first = _dt.datetime.fromisoformat(day)
+    start, end = (round((first + _dt.timedelta(days=n)).replace(tzinfo=zone).timestamp() * 1000) for n in (0, 1))
+    return start, end
+
+
+def utc_days(days: list[str], tz: str = "UTC") -> list[str]:
+    """The UTC days that the given days of a zone touch."""
+    bounds = (day_bounds_ms(day, tz) for day in days)
+    numbers = {n for start, end in bounds for n in range(start // MS_PER_DAY, (end - 1) // MS_PER_DAY + 1)}
+    return [(_dt.date(1970, 1, 1) + _dt.timedelta(days=n)).isoformat() for n in sorted(numbers)]
 
 
 def received_on_days(received_at: Column, days: list[str], tz: str = "UTC",

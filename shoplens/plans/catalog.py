@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shoplens.plans import activity, alerts, journeys, orders, reports, sales
-from shoplens.streaming import feed, logs
+from shoplens.streaming import dashboard, feed, logs
 
 JOBS = {
     "startup_logs": activity.startup_logs,
@@ -77,4 +77,5 @@ JOBS = {
     "order_stream": feed.order_stream_job,
     "gmv_hourly_stream": feed.gmv_hourly_stream_job,
     "sale_detail_stream": feed.sale_detail_stream_job,
+    "live_dashboard": dashboard.live_dashboard_job,
 }
