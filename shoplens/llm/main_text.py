@@ -1,9 +1,10 @@
 """The main text of web pages, by two passes over their blocks.
 
 Pass one judges each block by its length, the share of its characters inside
-links, and its density of stop words.  Pass two gives short, undecided blocks
-the label of the nearest decided block, first inside their own section, then on
-the whole page.
+links, and its density of stop words; where no block has enough of these, as in
+a language without a list here, by length and links alone.  Pass two gives short,
+undecided blocks the label of the nearest decided block, first inside their own
+section, then on the whole page.
 """
 
 from __future__ import annotations
@@ -54,12 +55,13 @@ SHORT, LONG = 70, 200
 LINKED, FEW_STOPS, MANY_STOPS = 0.33, 0.12, 0.2
 
 
-def blocks(page: str) -> Iterator[tuple[str, int, int, bool | None]]:
+def blocks(page: str, with_forms: bool = False) -> Iterator[tuple[str, int, int, bool | None]]:
     """Text, characters inside links, section number and setting of each block.
 
     The setting is False inside a page's frame (menus, adverts, comments), True
-    inside an article, and None elsewhere.  An article may stand in an element
-    that only its class name marks as frame, unless another came before that.
+    inside an article, and None elsewhere.  An article may stand in a form or in
+    an element that only its class name marks as frame, unless another came before
+    that.  ``with_forms`` takes forms for ordinary parts of the page.
     """
     stack: list[tuple[str, int, bool | None, bool]] = []   # open elements that change section or setting
     parts: list[str] = []
@@ -94,9 +96,11 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, bool | None]]:
             stack.append((name, section, setting, named))
             names = " ".join(x.strip("\"'") for x in NAMES.findall(match[4]))
             headline = name == "header" and setting
-            if name in SIDE_TAGS and not headline:
+            if name == "form" and with_forms:
+                pass
+            elif name in SIDE_TAGS and name != "form" and not headline:
                 setting, named = False, False
-            elif SIDE_NAMES.search(names) and name not in ("body", "html"):
+            elif name == "form" or SIDE_NAMES.search(names) and name not in ("body", "html"):
                 setting, named = False, named or setting is None and not had_article
             elif name in MAIN_TAGS and (setting is None or named):
                 setting, named, had_article = True, False, True
@@ -133,15 +137,24 @@ def _nearest_labels(labels: list[bool | None], sections: list[int]) -> list[bool
 
 
 def main_text(page: str | None) -> str:
-    """The page's content blocks in order, joined by one blank."""
-    found = list(blocks(page or ""))
+    """The page's content blocks in order, joined by one blank; forms count only if there is nothing else."""
+    page = page or ""
+    return _content(list(blocks(page))) or ("<form" in page.lower() and _content(list(blocks(page, with_forms=True))) or "")
+
+
+def _content(found: list[tuple[str, int, int, bool | None]]) -> str:
     has_article = any(setting for *_, setting in found)
     labels: list[bool | None] = []
-    for text, linked, _, setting in found:
-        if setting is False or has_article and setting is None or linked > LINKED * len(text):
+    open_to_all = []   # blocks that no mark and no links speak against
+    for i, (text, linked, _, setting) in enumerate(found):
+        if setting is False or has_article and setting is None or not setting and linked > LINKED * len(text):
             labels.append(False)
-        else:  # few stop words alone don't take a block out of an article
+        else:  # neither links nor few stop words take a block out of an article
             labels.append(judge(text) or (None if setting else judge(text)))
+            open_to_all.append(i)
+    if not any(labels):
+        for i in [i for i in open_to_all if len(found[i][0]) >= SHORT] or open_to_all:
+            labels[i] = True
     near = _nearest_labels(labels, [section for _, _, section, _ in found])
     lost = any(x is y is setting is None for x, y, (*_, setting) in zip(labels, near, found))
     anywhere = _nearest_labels(labels, [0] * len(found)) if lost else labels

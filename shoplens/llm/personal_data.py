@@ -2,10 +2,12 @@
 
 Generous patterns propose overlapping candidates: numbers in groups, and names
 with a host, also where "at" and "dot" are spelled out.  Boosted trees learn
-from format and context what accepted personal data looks like, against
-proposals that the known forms turn down.  A threshold calibrated on documents
-kept out of training selects the candidates to report.  All of it runs as
-built-in column functions and Spark's own trees.
+from format and context which of them are personal.  They see known values as
+people also write them, without country code or with words for signs, against
+plain numbers, dates and amounts, failed card numbers and numbers that the text
+itself calls a page, a version or the like.  A threshold calibrated on all such
+values outside the training sample selects the candidates to report.  All of it
+runs as built-in column functions and Spark's own trees.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.store import count_of, documents, span_text, stored
@@ -29,9 +31,11 @@ KNOWN = {
 }
 #: A text without these has no match of the pattern.
 NEEDED = {"email": "@", "phone": "+"}
-PROPOSED = (r"(?<![0-9A-Za-z])[(]?[0-9][0-9().\x20/-]{5,60}+(?![0-9A-Za-z])"
-            r"|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{2,40}+\x20?(?:@|[(\[]at[)\]]|\x20at\x20)\x20?[A-Za-z0-9-]{2,40}+"
-            r"\x20?(?:\.|[(\[]dot[)\]]|\x20dot\x20)\x20?[A-Za-z]{2,10}")
+PROPOSED = (r"(?<![0-9A-Za-z])(?=[0-9().\x20/-]{6})[(]?[0-9]++(?![A-Za-z])(?:[().\x20/-]{1,3}+[0-9]++(?![A-Za-z]))*+"
+            r"|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:\x20?[(\[]at[)\]]\x20?|\x20at\x20|\x20@\x20?|@\x20)[A-Za-z0-9-]++"
+            r"(?:\.|\x20?[(\[]dot[)\]]\x20?|\x20dot\x20)[A-Za-z]++")
+#: Digits of a number that may be personal, and of one that may be a card; known forms report the right ones of these.
+NUMBER_DIGITS, CARD_DIGITS = (7, 15), (14, 19)
 CONTEXT = {"called": "phone|tel|call|fax|mobil|m.vil", "paid": "card|visa|iban|account|konto|cuenta|compte",
            "written": "mail|contact|kontakt|correo", "counted": "page|version|chapter|isbn|total|no\\.|art"}
 CONTEXT_CHARS = 24
@@ -94,14 +98,16 @@ def _scan(docs: DataFrame) -> DataFrame:
     before = lambda s: F.lower(F.substring(F.col("text"), F.greatest(F.lit(1), s["start"] + 1 - CONTEXT_CHARS),
                                            F.least(F.lit(CONTEXT_CHARS), s["start"])))
     seen = lambda spans: F.transform(spans, lambda s: F.struct(s.alias("span"), before(s).alias("before")))
+    digits = lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", ""))
+    enough = lambda s: s["value"].rlike("[A-Za-z]") | (digits(s) >= NUMBER_DIGITS[0])
     return rows.select("doc_id", F.xxhash64("text").alias("mark"),
                        F.transform("known", lambda s: s.dropFields("value")).alias("known"),
-                       seen("known").alias("accepted"), seen(F.filter("more", apart)).alias("proposed"))
+                       seen("known").alias("accepted"), seen(F.filter("more", lambda s: enough(s) & apart(s))).alias("proposed"))
 
 
 def _features(rows: DataFrame) -> DataFrame:
-    """Format and context of each ``span`` with the text ``before`` it."""
-    value = F.ltrim(F.col("span.value"), F.lit("+"))
+    """Format and context of each ``value`` with the text ``before`` it."""
+    value = F.col("value")
     groups = F.filter(F.split(value, "[^0-9]+"), lambda g: g != "")
     sizes = F.transform(groups, lambda g: F.length(g))
     features = {
@@ -115,25 +121,48 @@ def _features(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=[f"f_{name}" for name in features], outputCol="features").transform(rows)
 
 
+def _examples(accepted: DataFrame, proposed: DataFrame) -> DataFrame:
+    """``value, before, label``: known values as they are also written, and impersonal ones."""
+    value, kind = F.col("value"), F.col("kind")
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    example = lambda text, label: F.struct(text.alias("value"), F.lit(label).alias("label"))
+    national = F.regexp_replace(value, r"^\+[0-9]{1,3}[\x20.-]+", "")
+    phones = F.array(
+        example(national, 1.0),
+        *[example(F.ltrim(F.regexp_replace(national, "[^0-9]+", sign), F.lit(sign)), 1.0) for sign in "- ."],
+        example(digits, 0.0),
+        example(F.regexp_replace(digits, "^([0-9]{4})([0-9]{2})([0-9]{2}).*", "$1-$2-$3"), 0.0),
+        example(F.regexp_replace(digits, "^([0-9])([0-9]{3})([0-9]{3}).*", "$1.$2.$3"), 0.0))
+    emails = F.array(
+        example(F.regexp_replace(value, "@", " at "), 1.0),
+        example(F.regexp_replace(F.regexp_replace(value, "@", " at "), r"\.([^.]*)$", " dot $1"), 1.0))
+    rewritten = accepted.select("mark", "start", "before", F.inline(F.when(kind == "phone", phones).when(kind == "email", emails)))
+    impersonal = F.length(digits).between(*CARD_DIGITS) | F.col("before").rlike(CONTEXT["counted"])
+    refused = proposed.where(impersonal & ~value.rlike("[A-Za-z]")).select("mark", "start", "before", "value", F.lit(0.0).alias("label"))
+    return rewritten.unionByName(refused).withColumn("order", F.xxhash64("mark", "start", "value"))
+
+
 def _likely(scanned: DataFrame) -> DataFrame | None:
     """``doc_id, mark, likely``: the candidates that the trees accept."""
-    rows = lambda name: scanned.select("doc_id", "mark", F.explode(name).alias("x")).select("doc_id", "mark", "x.*")
+    rows = lambda name: (scanned.select("doc_id", "mark", F.explode(name).alias("x"))
+                         .select("doc_id", "mark", "x.span", "x.before", "x.span.kind", "x.span.start", "x.span.value"))
     proposed = rows("proposed")
-    sample = _features(
-        rows("accepted").withColumn("label", F.lit(1.0)).union(proposed.withColumn("label", F.lit(0.0)))
-        .withColumn("order", F.xxhash64("mark", "span.start")).orderBy("order").limit(SAMPLE)
-    ).select("order", "label", "features").coalesce(2).persist()
+    examples = _features(_examples(rows("accepted"), proposed)).select("order", "label", "features")
+    sample = examples.where("order % 4 != 0").orderBy("order").limit(SAMPLE).coalesce(2).persist()
     try:
-        train, rest = sample.where("order % 4 != 0"), sample.where("order % 4 = 0")
-        if train.select("label").distinct().count() < 2:
+        if sample.select("label").distinct().count() < 2:
             return None
-        trees = GBTClassifier(maxDepth=3, maxIter=8, seed=5).fit(train)
-        sure = vector_to_array("probability")[1]
-        down = Window.orderBy(F.desc("sure")).rangeBetween(Window.unboundedPreceding, 0)   # over a bounded sample
-        threshold = (trees.transform(rest).select(sure.alias("sure"), "label").withColumn("right", F.avg("label").over(down))
-                     .where(f"right >= {PRECISION}").agg(F.min("sure")).first()[0])
+        trees = GBTClassifier(maxDepth=3, maxIter=8, seed=5).fit(sample)
     finally:
         sample.unpersist()
+    sure = F.round(vector_to_array("probability")[1], 3)
+    counted = (trees.transform(examples.where("order % 4 = 0")).groupBy(sure.alias("sure"))
+               .agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("sure")).collect())   # 1,001 rows at most
+    right = n = 0
+    threshold = None
+    for row in counted:
+        right, n = right + row.right, n + row.n
+        threshold = row.sure if right >= PRECISION * n else threshold
     if threshold is None:
         return None
     return (trees.transform(_features(proposed)).where(sure >= max(0.5, threshold))

@@ -6,8 +6,8 @@ passage is thus cut alike from its first few words on, wherever it starts and
 stands.  Only where nothing of this occurs, a line ends after 16 words.
 Three consecutive lines are a window.  A window that occurred before, in an
 earlier document or earlier in its own, covers its lines, and runs of covered
-lines are cut out if they are long enough as a whole.  All steps are built-in
-column functions.
+lines are cut out.  Inside a paragraph, where a few words recur by chance, a run has
+to be long enough as a whole.  All steps are built-in column functions.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ CLOSING = "。、，！？；"
 LINE = rf"(?:(WORD)(?<![{ENDINGS}]) +(?=[^ \n])(?!\1(?:[ \n]|\z))){{0,15}}+WORD[ \n]*|[ \n]+"
 PLAIN = LINE.replace("WORD", r"[^ \n]+")
 CLOSED = LINE.replace("WORD", rf"(?=[^ \n])[^ \n{CLOSING}]*+[{CLOSING}]*+")
-#: Repeated runs of fewer characters occur by chance and are left alone.
+#: Repeated runs of fewer characters occur by chance inside paragraphs.
 LEAST_CHARS = 60
 
 
@@ -60,15 +60,16 @@ def _repeated_ranges(docs: DataFrame) -> DataFrame:
             .groupBy("id", "mark").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges")))
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``docs`` without repeated passages, and with the number of ``removed_lines``.
 
     The occurrence in the smallest doc_id stays, and in that text the first one.
     Every row stays, though its text may become empty; ``n_chars``, if there is
     such a column, follows the text.  Null texts stay null.  Rows without a
     doc_id are left as they are, and so are repeated rows among themselves.
-    Texts of fewer than three lines repeat nothing, and runs of repeated lines
-    with fewer than 60 characters in all stay.  Other columns pass through.
+    Texts of fewer than three lines repeat nothing.  A repeated run that begins and
+    ends at line feeds goes however short it is; one that begins or ends inside a
+    paragraph goes if it has ``least_chars`` characters.  Other columns pass through.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                        F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
@@ -76,8 +77,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ranges = stored(_repeated_ranges(rows), "repeated-lines")
     joined = rows.join(ranges.hint("shuffle_hash"), ["id", "mark"], "left").withColumn(
         "lines", F.when(F.col("ranges").isNotNull(), _lines()))
-    long = lambda r: F.length(F.array_join(F.slice("lines", r["first"] + 1, r["last"] - r["first"] + 1), "")) >= LEAST_CHARS
-    joined = joined.withColumn("ranges", F.filter("ranges", long))
+    long = lambda r: F.length(F.array_join(F.slice("lines", r["first"] + 1, r["last"] - r["first"] + 1), "")) >= least_chars
+    breaks = lambda i: F.contains(F.get("lines", i), F.lit("\n"))
+    whole = lambda r: ((r["first"] == 0) | breaks(r["first"] - 1)) & ((r["last"] == F.size("lines") - 1) | breaks(r["last"]))
+    joined = joined.withColumn("ranges", F.filter("ranges", lambda r: whole(r) | long(r)))
     # The lines kept lie between the end of one range and the start of the next.
     ends = F.concat(F.array(F.lit(-1)), F.transform("ranges", lambda r: r["last"]))
     starts = F.concat(F.transform("ranges", lambda r: r["first"]), F.array(F.size("lines")))

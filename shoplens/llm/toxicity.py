@@ -107,7 +107,7 @@ def _disguised(words: bw.Words, raw: np.ndarray) -> list[tuple[int, int]]:
     starts, ends = words.starts, words.ends
     word_odd = odd[ends] - odd[np.minimum(starts + 1, ends)] + triple[ends] - triple[np.minimum(starts + 2, ends)] > 0
     text = np.repeat(np.arange(len(words.counts)), words.counts)
-    return [(int(i), int(text[i])) for i in np.flatnonzero(word_odd & (ends - starts <= 40))]
+    return [(int(i), int(text[i])) for i in np.flatnonzero(word_odd)]
 
 
 def _spelled_out(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[bytes, int]]:
@@ -156,7 +156,9 @@ def text_features(column: pa.Array, model: np.ndarray) -> Iterator[tuple[int, in
 @lru_cache(maxsize=2)
 def _reader(model: bytes):
     table = np.frombuffer(model, np.float32).reshape(28, 28, 28)
-    return lru_cache(maxsize=200_000)(lambda word: restore(word.decode(errors="replace"), table).encode())
+    read = lambda word: restore(word.decode(errors="replace"), table).encode()
+    remembered = lru_cache(maxsize=200_000)(read)
+    return lambda word: (remembered if len(word) <= 40 else read)(word)   # long words hardly come again
 
 
 COUNTS = ("toxic", "n", "first_toxic", "first_n")

@@ -107,7 +107,7 @@ def test_repeated_passages_are_cut(spark):
     got = {r.doc_id: r.text for r in rows}
     assert len(rows) == 10
     assert got == {1: f"Intro one two three.\n{PASSAGE}\nThe end of one.", 2: "Something else. And more of it.",
-                   3: "a.\nb.\nc.\na.\nb.\nc.\n", 4: None, 5: "", None: PASSAGE, 6: "", 7: "x" * 100_000, 8: ""}
+                   3: "a.\nb.\nc.\n", 4: None, 5: "", None: PASSAGE, 6: "", 7: "x" * 100_000, 8: ""}
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in rows)
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
@@ -117,7 +117,33 @@ def test_long_passages_of_short_lines_are_cut(spark):
     docs = spark.createDataFrame([(1, f"First.\n{menu}"), (2, f"Second.\n{menu}Its end."), (3, "Third.\nHome\nNews\nSport\nMoney\nLast."),
                                   (4, "WORD!! " * 80)], "doc_id long, text string")
     got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
-    assert got == {1: f"First.\n{menu}", 2: "Second.\nIts end.", 3: "Third.\nHome\nNews\nSport\nMoney\nLast.", 4: "WORD!! "}
+    assert got == {1: f"First.\n{menu}", 2: "Second.\nIts end.", 3: "Third.\nLast.", 4: "WORD!! "}
+
+
+def test_short_repeats_inside_paragraphs_stay_unless_asked(spark):
+    texts = {1: "One began. Yes, he said, and then it went on.", 2: "Another began. Yes, he said, and then came rain."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == texts
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs, least_chars=0).collect()} == {
+        1: texts[1], 2: texts[2].replace("Yes, he said, and ", "")}
+
+
+def plainly_without_repeats(texts):
+    """Texts of one-word lines without the later occurrences of all windows of three."""
+    seen, out = set(), {}
+    for i, text in sorted(texts.items()):
+        lines = text.splitlines()
+        later = [k for k in range(len(lines) - 2) if (w := tuple(lines[k:k + 3])) in seen or seen.add(w)]
+        covered = {k + d for k in later for d in range(3)}
+        out[i] = "".join(f"{line}\n" for k, line in enumerate(lines) if k not in covered)
+    return out
+
+
+def test_short_lines_against_a_plain_search(spark):
+    rng = random.Random(6)
+    texts = {i: "".join(f"{rng.choice('pqrstuvw')}{rng.randrange(2)}\n" for _ in range(rng.randrange(0, 40))) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == plainly_without_repeats(texts)
 
 
 def test_passages_that_start_inside_a_sentence_are_cut(spark):

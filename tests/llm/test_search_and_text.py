@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoplens.llm.byte_pairs import SPLIT, decode, encode, encoder, read_ranks, split
-from shoplens.llm.main_text import main_text, page_texts
+from shoplens.llm.main_text import extract_main_text, main_text, page_texts
 from shoplens.llm.toxicity import document_toxicity, language_model, restore, score_toxicity
 from shoplens.llm.url_lists import judge_captures, validity_intervals
 from shoplens.llm.vector_search import nearest, nearest_embeddings
@@ -123,6 +123,35 @@ def test_article_inside_an_element_with_a_frame_word_in_its_class():
     assert main_text(f"<article>{good}</article><div id='comments'><article>{good}</article></div>") == good
 
 
+def test_links_inside_an_article_stay():
+    good = "This is a text that has some of the words which a text like this one is made of, and so it is kept."
+    page = f"<article><h1><a href=/1>The linked headline</a></h1><p>{good}</p><p><a href=/2>{good}</a></p></article><p><a href=/3>More</a></p>"
+    assert main_text(page) == f"The linked headline {good} {good}"
+
+
+def test_page_inside_a_form():
+    good = "This is a text that has some of the words which a text like this one is made of, and so it is kept."
+    assert main_text(f"<p>Please wait.</p><form id=aspnet><nav>Home</nav><article><p>{good}</p><form>Search</form></article></form>") == good
+    assert main_text(f"<body><form action=/><nav><a href=/>Home</a></nav><div><p>{good}</p></div></form></body>") == good
+    assert main_text(f"<body><div><p>{good}</p></div><form>Your name <input></form></body>") == good
+
+
+def test_pages_in_languages_without_stop_words_and_very_short_ones():
+    menu = "<nav>Menu</nav><ul>" + "".join(f"<li><a href=/{i}>Topic {i} of this site</a></li>" for i in range(9)) + "</ul>"
+    for text in ("Сегодня утром в городе открылась новая выставка, на которой можно увидеть старые карты, письма и фотографии. " * 3,
+                 "今天早上，城里开了一个新的展览，人们可以看到旧地图、信件和照片。" * 5, "Dziś rano w mieście otwarto nową wystawę starych map i listów. " * 4):
+        assert main_text(f"<body>{menu}<div><p>{text}</p><p>2026</p></div></body>") == f"{text.strip()} 2026"
+    assert main_text(f"<body>{menu}<p>Hello world.</p></body>") == "Hello world."
+
+
+def test_repeated_odd_and_no_pages(spark):
+    rows = [(1, "u", "<p>Hello world.</p>", 0), (1, "u", "<p>Hello world.</p>", 0), (None, None, None, 1), (2, "u", "", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")
+    assert sorted(map(tuple, extract_main_text(pages).collect()), key=str) == [
+        (1, "u", "Hello world.", 12), (1, "u", "Hello world.", 12), (2, "u", "", 0), (None, None, "", 0)]
+    assert extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_page_texts_keep_the_article(spark, data_root):
     pages = read_table(spark, f"{data_root}/sf0.01", "pages")
     texts = {r.page_id: r for r in page_texts(spark, f"{data_root}/sf0.01").collect()}
@@ -149,15 +178,19 @@ def test_disguised_spellings_are_restored_and_scored(spark):
     rows = [(i, text(rng.choice(["idiot", "stupid"])) if i % 4 == 0 else text()) for i in range(600)]
     tests = {1000: text("1d10t"), 1001: text("s t u p i d"), 1002: text("stuuupid"), 1003: text("$tup1d"), 1004: text(), 1005: None, 1006: "",
              1007: text("i.d.i.o.t"), 1008: text("i-d-i-o-t"), 1009: " ".join("people walk along the river stupid while music plays near old bridge today".replace(" ", "")),
-             1010: text("t h e i d i o t")}
+             1010: text("t h e i d i o t"), 1011: text("st" + "u" * 200 + "pid"), 1012: text("1" + "d" * 90 + "1" * 90 + "0t"),
+             1013: "fine weather " * 20_000 + "1d10t", 1014: text("1d10t"), 1015: "x1" * 20_000}
     docs = spark.createDataFrame(rows + list(tests.items()), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 == 0), 1) for i, _ in rows] + [(5, None, 0)], "doc_id long, toxic int, score int")
     model = language_model(docs)
     assert [restore(w, model) for w in ("1d10t", "stuuupid", "$tup1d")] == ["idiot", "stupid", "stupid"]
     scores = {r.doc_id: r.score for r in score_toxicity(docs, labels).collect()}
     assert len(scores) == len(rows) + len(tests)
-    assert min(scores[i] for i in (1000, 1001, 1002, 1003, 1007, 1008, 1009, 1010)) > 0.5 > max(scores[i] for i in (1004, 1005, 1006))
+    assert min(scores[i] for i in (1000, 1001, 1002, 1003, *range(1007, 1015))) > 0.5 > max(scores[i] for i in (1004, 1005, 1006, 1015))
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
+    assert score_toxicity(docs.limit(0), labels).count() == 0
+    again = score_toxicity(docs.union(docs.where("doc_id >= 1000")), labels).where("doc_id >= 1000").collect()
+    assert len(again) == 2 * len(tests) and len({(r.doc_id, r.score) for r in again}) == len(tests)
 
 
 def test_url_lists_hold_from_their_start_to_their_end(spark):

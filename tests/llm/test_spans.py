@@ -1,6 +1,7 @@
 """Personal data and secrets, against the plain patterns applied one text at a time."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -73,12 +74,29 @@ def test_known_spans_of_odd_texts(spark, find, patterns):
     assert find(docs.limit(0)).count() == 0
 
 
+def test_values_in_other_spellings_are_found(spark):
+    # Made-up people and numbers, in known forms to learn from and in other spellings to find.
+    rng = random.Random(3)
+    n = lambda k: "".join(rng.choices("123456789", k=k))
+    name = lambda: "".join(rng.choices("abcdefghijk", k=6))
+    known = [f"Reach me at +{n(1)} ({n(3)}) {n(3)}-{n(4)} or {name()}@{name()}.org, order {n(16)}, page {n(4)} {n(4)}." for _ in range(400)]
+    personal = [f"Call {n(3)}-{n(3)}-{n(4)} now" for _ in range(20)] + [f"ask ({n(3)}) {n(3)}-{n(4)} today" for _ in range(20)]
+    personal += [f"write to {name()} at {name()} dot com please" for _ in range(20)] + ["mail " + "x" * 90 + " [at] " + "y" * 90 + " [dot] net"]
+    plain = [f"it cost {n(1)}.{n(3)}.{n(3)} in all" for _ in range(20)] + [f"since 20{n(2)}-0{n(1)}-1{n(1)} it stands" for _ in range(20)]
+    plain += [f"number {n(16)} of them" for _ in range(20)] + ["we met at noon. Then it rained", f"serial {n(9)} it was"]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate([*known, *personal, *personal, *plain])), "doc_id long, text string")).collect()
+    found = {r.doc_id for r in rows if r.likely}
+    hits = len(found & set(range(400, 400 + 2 * len(personal)))) / (2 * len(personal))
+    false = len(found & set(range(400 + 2 * len(personal), len(rows)))) / len(plain)
+    assert hits > 0.95 and false < 0.05, (hits, false)
+
+
 def test_random_strings_are_told_from_plain_ones(spark):
     # Made-up keys; none was ever valid.
-    random = ["kJ8sQz1xWv9LmT4bYc7RpD2n", "Zx81kQpLs0aVt72mNb49YcRu3WeT", "q7w2-Xe9Zr4_Tk1Lm8Vb5Hn3Ys6"]
+    keys = ["kJ8sQz1xWv9LmT4bYc7RpD2n", "Zx81kQpLs0aVt72mNb49YcRu3WeT", "q7w2-Xe9Zr4_Tk1Lm8Vb5Hn3Ys6"]
     plain = ["aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1", "0123456789012345678901234567890123456789a",
              "abcdefghijklmnopqrstuvwxyz0123456789abcdefghijklmnopqrstuvwxyz"]
-    assert min(map(randomness, random)) > 0.01 > 0.002 > max(map(randomness, plain))
-    texts = [f"see {x} there" for x in [*random, *plain]]
+    assert min(map(randomness, keys)) > 0.01 > 0.002 > max(map(randomness, plain))
+    texts = [f"see {x} there" for x in [*keys, *plain]]
     rows = scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id for r in rows if any(s.kind == "random" for s in r.found)} == {0, 1, 2}
