@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 import datetime as _dt
 
 from shoplens.functions.timekeys import day_bounds_ms
-from shoplens.operators import activity
+from shoplens.operators import activity, lateness
 from shoplens.plans.common import DEFAULT_DAY, launch_rows, parsed_logs
 from shoplens.session import new_work_dir
-from shoplens.sources import APP_LOGS, read_table
+from shoplens.sources import APP_LOGS, LOG_BATCHES, read_table
 from shoplens.sources.versioned import (
     DELTA,
     FULL,
@@ -182,3 +182,8 @@ def approx_item_coupon_accounts(spark: SparkSession, tables_dir: str) -> DataFra
     coupons = activity.actions(parsed_logs(spark, tables_dir)).where(
         (F.col("evid") == F.lit("coupon")) & F.col("itemid").isNotNull() & F.col("uid").isNotNull())
     return activity.approx_distinct(coupons, ["log_date", "itemid"], "uid", "accounts_est")
+
+
+def late_log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What share of all logs each lateness limit of the streaming jobs would lose."""
+    return lateness.late_log_loss(read_table(spark, tables_dir, APP_LOGS), read_table(spark, tables_dir, LOG_BATCHES))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shoplens.plans import activity, alerts, journeys, orders, reports, sales
-from shoplens.streaming import dashboard, feed, logs
+from shoplens.streaming import dashboard, feed, logs, spans
 
 JOBS = {
     "startup_logs": activity.startup_logs,
@@ -78,4 +78,6 @@ JOBS = {
     "gmv_hourly_stream": feed.gmv_hourly_stream_job,
     "sale_detail_stream": feed.sale_detail_stream_job,
     "live_dashboard": dashboard.live_dashboard_job,
+    "active_devices_by_span": spans.active_devices_by_span_job,
+    "late_log_loss": activity.late_log_loss,
 }

@@ -102,6 +102,7 @@ class LaunchTables:
         self.dau_hourly = f"{root}/dau_hourly"
         self.active_set = f"{root}/active_set"
         self.active_hourly = f"{root}/active_hourly"
+        self.return_gaps = f"{root}/return_gaps"
         self.device_index = f"{root}/device_index"
         self.new_hourly = f"{root}/new_devices_hourly"
         self.events = f"{root}/events"
