@@ -52,6 +52,7 @@ JOBS = {
     "flagged_account_orders": journeys.flagged_account_orders,
     "order_lifecycle": journeys.order_lifecycle,
     "user_history": journeys.user_history,
+    "order_attribution": journeys.order_attribution,
     "realtime_total": reports.realtime_total,
     "realtime_hours": reports.realtime_hours,
     "realtime_hours_filled": reports.realtime_hours_filled,

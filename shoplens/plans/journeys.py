@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import changefeed
-from shoplens.operators import journeys
+from shoplens.operators import attribution, changefeed, journeys
 from shoplens.plans.alerts import coupon_alerts
 from shoplens.plans.common import action_rows, launch_rows, parsed_logs
 from shoplens.plans.orders import feed, order_lines, orders
@@ -46,3 +45,8 @@ def user_history(spark: SparkSession, tables_dir: str, table_path: str | None =
     path = table_path or new_work_dir(spark, "user-history")
     append_version(history.withColumn("_all", F.lit("all")), path, "_all", FULL)
     return read_versions(spark, path, "_all").select(*history.columns)
+
+
+def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with the app launch that led to it, to split revenue by channel, area and version."""
+    return attribution.order_attribution(orders(spark, tables_dir), launch_rows(spark, tables_dir))

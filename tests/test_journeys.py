@@ -6,12 +6,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators.attribution import order_attribution
 from shoplens.operators.journeys import device_sessions
 from shoplens.functions.applog import parse_logs
 from shoplens.plans import catalog, journeys, orders, reference_sql
 from tests.refcheck import assert_same, duck_connection, spark_rows
 
-JOBS = ["device_retention", "device_sessions", "item_funnel", "flagged_account_orders", "order_lifecycle"]
+JOBS = ["device_retention", "device_sessions", "item_funnel", "flagged_account_orders", "order_lifecycle", "order_attribution"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -65,3 +66,16 @@ def test_session_gap_is_exact(spark):
     logs = spark.createDataFrame([(i, t, '{"mid": "m", "type": "startup"}') for i, t in enumerate(at)], "msg_id long, at long, value string")
     sessions = device_sessions(parse_logs(logs.withColumn("received_at", F.timestamp_seconds("at"))))
     assert sorted(r.launches for r in sessions.collect()) == [1, 2]
+
+
+def test_orders_find_launches_of_any_age_and_of_the_same_moment(spark):
+    # Made-up launches and orders of one account; the second launch comes at the very time of an order.
+    hour = 3_600_000
+    launches = spark.createDataFrame([(1, "7", 10 * hour), (2, "7", 500 * hour), (3, "7", 500 * hour), (4, "7", 501 * hour), (5, None, hour)],
+                                     "msg_id long, uid string, ts long").selectExpr("*", *[f"'x' AS {c}" for c in ("mid", "area", "os", "ch", "vs")])
+    at = {"a": "1970-01-01 09:59:59", "b": "1970-01-01 10:00:00", "c": "1970-01-20 00:00:00", "d": "1970-01-21 20:00:00",
+          "e": "1970-02-30 00:00:00", "f": "1970-03-01 00:00:00"}
+    made = spark.createDataFrame([(k, None if k == "f" else "7", t, t[:10], 1) for k, t in at.items()],
+                                 "id string, user_id string, create_time string, create_date string, total_amount int")
+    got = {r.id: r.launch_id for r in order_attribution(made, launches).collect()}
+    assert got == {"a": None, "b": 1, "c": 1, "d": 3, "e": None, "f": None}
