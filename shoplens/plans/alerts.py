@@ -46,7 +46,7 @@ def coupon_alert_backfill(spark: SparkSession, tables_dir: str,
     # Windows reach past midnight, so a day's logs also cover alerts of the next.
     received = day_text(epoch_ms(F.col("received_at"))).cast("date")
     covered = (read_table(spark, tables_dir, APP_LOGS).select(received.alias("day")).distinct()
-               .select(F.explode(F.array("day", F.date_add("day", 1))).cast("string").alias("day")))
+               .select(F.explode(F.array("day", F.date_add("day", 1)).cast("array<string>")).alias("day")))
     append_version(docs.withColumn("_retracted", F.lit(False)), path, "alert_date", FULL,
                    days=[r[0] for r in covered.distinct().collect()])
     return read_alert_store(spark, path)
