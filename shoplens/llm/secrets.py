@@ -1,24 +1,29 @@
 """Secrets in texts: known forms, and strings that a battery of tests finds random.
 
 Long unbroken strings of letters and digits are candidates.  For each, the
-encoding is inferred from its characters, and three tests ask whether it could
-be random output of that encoding: chi-squared for even use of the alphabet, a
-runs test, and serial correlation of neighbouring values.  A candidate counts
-as a secret unless it is rejected as not random.  Rejections are controlled over
-the p-values of all documents together, within classes of similar length, since
-short strings give the tests less to go by: at most 1 % of the rejected strings
-may be random after all.
+encoding is inferred from its characters, and a battery asks how well it passes
+for random output of that encoding: chi-squared for even use of the alphabet, a
+runs test, and serial correlation of neighbouring values.
+
+Plain names pass now and then, short ones more often.  How often is measured on
+decoys: ordinary words joined as people join them in names, titles and file
+names.  A candidate is reported only if so few decoys of its length do as well
+that at most 1 % of all reported strings should be plain (Benjamini-Hochberg
+over the candidates of all documents together, within classes of length).
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 import string
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,8 +48,14 @@ ENCODINGS = {
     "base62": string.digits + string.ascii_letters, "base64": string.ascii_letters + string.digits + "+/",
     "base64url": string.ascii_letters + string.digits + "-_", "mixed": string.ascii_letters + string.digits + "+/-_",
 }
-#: Share of random strings among the rejected ones.
+#: Letters that make up most of a text in Latin script; random strings use the others as often.
+COMMON = "aeilnorstu"
+#: Share of plain strings among the reported ones.
 FALSE_SHARE = 0.01
+#: Decoys of each length class.
+DECOYS = 20_000
+#: Length classes double in width; all strings of 128 characters or more form the last.
+FIRST_CLASS, LAST_CLASS = LEAST_LENGTH.bit_length(), 8
 #: p-values are counted on a logarithmic scale, so many steps to a factor of ten.
 STEPS = 20
 FOUND = "array<struct<start int, rank int, kind string, end int, length_class int, step int>>"
@@ -63,20 +74,36 @@ def _chi_squared_tail(x: float, df: int) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
+def _cells(alphabet: str) -> dict[str, str]:
+    """Each character's kind: common or other letter, small or capital, digit, or sign."""
+    kind = lambda c: ("digit" if c.isdigit() else "sign" if not c.isalpha() else
+                      ("common " if c.lower() in COMMON else "other ") + ("small" if c.islower() else "capital"))
+    return {c: kind(c) for c in alphabet}
+
+
+_TABLES = [(set(a), {c: i for i, c in enumerate(a)}, _cells(a), Counter(_cells(a).values())) for a in ENCODINGS.values()]
+
+
+def _evenness(counts: Counter, widths: Counter, expected: float) -> float:
+    """p-value of chi-squared for cells of the given numbers of symbols, each expected so often."""
+    chi = sum((counts[cell] - width * expected) ** 2 / (width * expected) for cell, width in widths.items())
+    return _chi_squared_tail(chi, len(widths) - 1)
+
+
 def randomness(text: str) -> float:
-    """The smallest p-value of the three tests, corrected for taking the smallest of three."""
+    """The smallest p-value of the battery, corrected for taking the smallest of four."""
     text = text.rstrip("=")
-    alphabet = next((a for a in ENCODINGS.values() if set(text) <= set(a)), None)
-    if alphabet is None:
+    symbols = set(text)
+    table = next((t for t in _TABLES if symbols <= t[0]), None)
+    if table is None:
         return 0.0
-    n, size = len(text), len(alphabet)
-    values = [alphabet.index(c) for c in text]
-    expected = n / size
+    _, places, kinds, kind_widths = table
+    n, size = len(text), len(places)
+    values = [places[c] for c in text]
     # Counts below one a symbol make chi-squared too heavy in its tail; symbols are then pooled.
     pooled = min(size, max(2, n // 4))
-    counts = Counter(v * pooled // size for v in values)
-    widths = Counter(v * pooled // size for v in range(size))
-    chi = sum((counts[b] - w * expected) ** 2 / (w * expected) for b, w in widths.items())
+    even = _evenness(Counter(v * pooled // size for v in values), Counter(v * pooled // size for v in range(size)), n / size)
+    even_kinds = _evenness(Counter(kinds[c] for c in text), kind_widths, n / size)
     high = [v >= size / 2 for v in values]
     ups, downs = sum(high), n - sum(high)
     runs = 1 + sum(a != b for a, b in zip(high, high[1:]))
@@ -87,8 +114,38 @@ def randomness(text: str) -> float:
     middle = sum(values) / n
     around = [v - middle for v in values]
     serial = sum(a * b for a, b in zip(around, around[1:])) / max(1e-9, sum(a * a for a in around))
-    ps = (_chi_squared_tail(chi, len(widths) - 1), _two_sided((runs - mean) / spread), _two_sided(serial * math.sqrt(n)))
-    return min(1.0, 3 * min(ps))
+    ps = (even, even_kinds, _two_sided((runs - mean) / spread), _two_sided(serial * math.sqrt(n)))
+    return min(1.0, 4 * min(ps))
+
+
+def _step(text: str) -> int:
+    """How far a string is from random: 0 for the most random, ``STEPS`` more for each factor of ten in p."""
+    return min(300 * STEPS, int(-STEPS * math.log10(max(randomness(text), 1e-300))))
+
+
+def _length_class(text: str) -> int:
+    return min(LAST_CLASS, len(text).bit_length())
+
+
+def plain_words() -> list[str]:
+    """Ordinary words: those in the names of Unicode's symbols and pictographs."""
+    symbols = [*range(0x2190, 0x2C00), *range(0x1F300, 0x1FB00)]
+    words = {w for i in symbols for w in re.split("[ -]", unicodedata.name(chr(i), "").lower())}
+    return sorted(w for w in words if w.isalpha() and w.isascii() and len(w) > 1)
+
+
+def decoy(rng: random.Random, words: list[str], length_class: int) -> str:
+    """A plain string of the class: words and a few numbers joined in one of the usual styles."""
+    least = max(LEAST_LENGTH, 1 << (length_class - 1))
+    wanted = rng.randrange(least, 1 << length_class)
+    case, joint = rng.choice([(str.title, ""), (str.title, ""), (str.lower, "-"), (str.lower, "_"), (str.lower, "/"),
+                              (str.upper, "_"), (str.title, "-"), (str.lower, "")])
+    parts = [str(rng.randrange(10 ** rng.randint(1, 4)))]
+    while sum(map(len, parts)) + len(joint) * (len(parts) - 1) < wanted:
+        number = rng.random() < 0.1
+        parts.append(str(rng.randrange(10 ** rng.randint(1, 4))) if number else case(rng.choice(words)))
+    rng.shuffle(parts)
+    return joint.join(parts)
 
 
 def find_secrets(text: str) -> list[dict]:
@@ -108,9 +165,8 @@ def find_secrets(text: str) -> list[dict]:
             value = m[0]
             if (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
                     and not any(a < m.end() and m.start() < b for a, b in known)):
-                step = min(300 * STEPS, int(-STEPS * math.log10(max(randomness(value), 1e-300))))
                 found.append({"start": m.start(), "rank": len(KNOWN), "kind": "random", "end": m.end(),
-                              "length_class": len(value).bit_length(), "step": step})
+                              "length_class": _length_class(value), "step": _step(value)})
     return sorted(found, key=lambda x: (x["start"], x["rank"]))
 
 
@@ -131,15 +187,28 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "found"])
 
 
-def _least_rejected(scanned: DataFrame) -> dict[int, int]:
-    """Per length class, the smallest step at which randomness is rejected (Benjamini-Hochberg)."""
-    counts = (scanned.select(F.explode("found").alias("x")).where("x.step is not null")
-              .groupBy("x.length_class", "x.step").agg(F.count("*").alias("n")))
-    of_class = Window.partitionBy("length_class")
-    ranked = counts.withColumns({"total": F.sum("n").over(of_class),
-                                 "as_small": F.sum("n").over(of_class.orderBy(F.desc("step")))})
-    limit = F.pow(F.lit(10.0), -F.col("step") / STEPS) <= FALSE_SHARE * F.col("as_small") / F.col("total")
-    return dict(ranked.where(limit).groupBy("length_class").agg(F.min("step")).collect())  # a row per power of two
+def _decoy_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    words = plain_words()
+    for batch in batches:
+        classes = FIRST_CLASS + batch["id"] % (LAST_CLASS - FIRST_CLASS + 1)
+        yield pd.DataFrame({"length_class": classes, "step": [
+            _step(decoy(random.Random(int(i)), words, c)) for i, c in zip(batch["id"], classes)]})
+
+
+def _last_reported(scanned: DataFrame) -> dict[int, int]:
+    """Per length class, the largest step at which candidates are still reported; none if no step is safe."""
+    found = (scanned.select(F.explode("found").alias("x")).where("x.step is not null")
+             .groupBy("x.length_class", "x.step").agg(F.count("*").alias("n"), F.lit(0).alias("decoys")))
+    decoys = (scanned.sparkSession.range(0, DECOYS * (LAST_CLASS - FIRST_CLASS + 1), numPartitions=16)
+              .mapInPandas(_decoy_steps, "length_class int, step int")
+              .groupBy("length_class", "step").agg(F.lit(0).alias("n"), F.count("*").alias("decoys")))
+    of_class = Window.partitionBy("length_class")  # a few thousand steps at most
+    so_far = of_class.orderBy("step").rangeBetween(Window.unboundedPreceding, 0)
+    ranked = found.union(decoys).withColumns({
+        "all": F.sum("n").over(of_class), "reported": F.sum("n").over(so_far), "passing": F.sum("decoys").over(so_far)})
+    plain = F.col("all") * (1 + F.col("passing")) / (1 + DECOYS)
+    return dict(ranked.where((F.col("n") > 0) & (plain <= FALSE_SHARE * F.col("reported")))
+                .groupBy("length_class").agg(F.max("step")).collect())  # a row per class
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
@@ -149,15 +218,18 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     Kinds are ``assign`` (a value given to a password, token or the like),
     ``access`` (access key ids), ``hex`` (32 digits or more) and ``random``
     (strings that pass as random and overlap none of the others).  Null and
-    empty texts have none.  Other columns are ignored.
+    empty texts have none.  Repeated rows get the same result.  Other columns
+    are ignored.
+
+    Among thousands of plain strings a single random one is not reported, since
+    as many plain ones would do as well; known forms are, always.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     scanned = stored(texts.mapInArrow(
         _scan, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, found {FOUND}"), "secrets")
-    rejected = _least_rejected(scanned)
-    limits = F.create_map(*[F.lit(x) for pair in rejected.items() for x in pair]) if rejected else None
-    keep = lambda x: x["step"].isNull() | F.coalesce(x["step"] < limits[x["length_class"]], F.lit(True))
-    return scanned.select("doc_id", F.filter("found", keep).alias("found") if rejected else "found")
+    last = F.create_map(*[F.lit(x) for pair in _last_reported(scanned).items() for x in pair], F.lit(0), F.lit(-1))
+    return scanned.select("doc_id", F.filter(
+        "found", lambda x: x["step"].isNull() | F.coalesce(x["step"] <= last[x["length_class"]], F.lit(False))).alias("found"))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,3 +100,23 @@ def test_random_strings_are_told_from_plain_ones(spark):
     texts = [f"see {x} there" for x in [*keys, *plain]]
     rows = scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id for r in rows if any(s.kind == "random" for s in r.found)} == {0, 1, 2}
+
+
+def test_few_reported_strings_are_plain(spark):
+    # Made-up names and keys; no key was ever valid.
+    names = ["2024-01-15-my-blog-post-title", "chapter-12-the-long-way-home", "getUserProfileImage2x", "Supercalifragilistic2",
+             "IMG_20240115_holiday_in_the_hills", "donaudampfschifffahrt1900", "reportQuarterlyEarnings2023Final"]
+    rng = random.Random(5)
+    word = lambda: rng.choice("river stone window letter garden market summer winter engine pocket silver planet".split())
+    names += ["".join(word().title() for _ in range(4)) + str(rng.randrange(99)) for _ in range(150)]
+    names += ["-".join([word(), str(rng.randrange(999)), *(word() for _ in range(5))]) for _ in range(150)]
+    digits = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    keys = ["k7" + "".join(rng.choices(digits, k=rng.choice([22, 30, 38, 62]))) for _ in range(200)]
+    rows = [(i, f"see {x} there") for i, x in enumerate([*names, *keys])]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    reported = lambda rows: [r.doc_id for r in scan_secrets(frame(rows)).collect() if r.found]
+    found = reported(rows)
+    assert sum(i < len(names) for i in found) <= 0.01 * len(found)
+    assert len(found) > 0.75 * len(keys)
+    assert reported(rows[:len(names)]) == []
+    assert sorted(reported(rows + rows)) == sorted(found * 2)
