@@ -53,6 +53,7 @@ JOBS = {
     "order_lifecycle": journeys.order_lifecycle,
     "user_history": journeys.user_history,
     "order_attribution": journeys.order_attribution,
+    "account_records": journeys.account_records,
     "realtime_total": reports.realtime_total,
     "realtime_hours": reports.realtime_hours,
     "realtime_hours_filled": reports.realtime_hours_filled,
@@ -65,6 +66,7 @@ JOBS = {
     "user_sku_daily": sales.user_sku_daily,
     "province_sales": sales.province_sales,
     "sku_sales_top": sales.sku_sales_top,
+    "sku_demand_forecast": sales.sku_demand_forecast,
     "log_ingest_stream": logs.log_ingest_job,
     "dau_stream": logs.dau_stream_job,
     "dau_hourly_stream": logs.dau_hourly_stream_job,

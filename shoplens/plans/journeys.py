@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import attribution, changefeed, journeys
+from shoplens.operators import accounts, attribution, changefeed, journeys
 from shoplens.plans.alerts import coupon_alerts
 from shoplens.plans.common import action_rows, launch_rows, parsed_logs
 from shoplens.plans.orders import feed, order_lines, orders
@@ -50,3 +50,11 @@ def user_history(spark: SparkSession, tables_dir: str, table_path: str | None =
 def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with the app launch that led to it, to split revenue by channel, area and version."""
     return attribution.order_attribution(orders(spark, tables_dir), launch_rows(spark, tables_dir))
+
+
+def account_records(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every log, profile and database change under the accounts it concerns, to hand over or erase one account's data."""
+    records = accounts.account_records(parsed_logs(spark, tables_dir), read_table(spark, tables_dir, USER_INFO), feed(spark, tables_dir))
+    path = table_path or new_work_dir(spark, "account-records")
+    accounts.write_account_records(records, path)
+    return accounts.read_account_records(spark, path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import changefeed, sales
+from shoplens.operators import changefeed, demand, sales
 from shoplens.plans.common import DEFAULT_DAY
 from shoplens.plans.orders import feed
 from shoplens.session import new_work_dir
@@ -67,3 +67,9 @@ def province_sales(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY)
 def sku_sales_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best-selling products of each day by units."""
     return sales.top_skus(detail(spark, tables_dir))
+
+
+def sku_demand_forecast(spark: SparkSession, tables_dir: str, day: str = "2026-02-08") -> DataFrame:
+    """Units of every product expected to sell on each of the seven days after ``day``, to order stock in time."""
+    changes = feed(spark, tables_dir)
+    return demand.demand_forecast(changefeed.order_lines(changes), changefeed.valid_orders(changes), day)
