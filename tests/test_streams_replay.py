@@ -154,6 +154,25 @@ def test_publish_in_shuffled_batches_with_restart(spark, odd_dir, scratch):
     _same(got, catalog.JOBS["order_change_publish"](spark, odd_dir))
 
 
+def test_publishing_forgets_old_entries(spark, scratch):
+    # Made-up orders: each file repeats the last entry of the one before it, and the last file is older than all others.
+    image = "array<array<struct<name:string,value:string>>>"
+    landing = os.path.join(scratch, "landing")
+    for n in range(6):
+        rows = [(i, "log.1", i, 0 if n == 5 else i * 10**6, "ROWDATA", "shopdb", "order_info", "INSERT", [[("id", str(i))]])
+                for i in range(10 * n - (n > 0), 10 * n + 10)]
+        made = spark.createDataFrame(rows, "entry_id long, log_file string, log_pos long, at long, entry_type string, "
+                                           f"db_name string, table_name string, event_type string, after_rows {image}")
+        made.withColumn("executed_at", F.timestamp_seconds("at")).coalesce(1).write.mode("append").parquet(landing)
+    source = spark.readStream.schema(spark.read.parquet(landing).schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    out = os.path.join(scratch, "published")
+    query = feed.start_publish(source, "order_info", out, trigger=None, remembered="0 seconds")
+    logs.run_until_done(query)
+    kept = [p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators]
+    got = {r.entry_id for r in spark.read.parquet(feed.topic_folder(out, "order_info")).collect()}
+    assert got == set(range(60)) and max(kept) <= 22, kept
+
+
 def test_order_stream_replay_keeps_facts(spark, odd_dir, scratch):
     source_dir = _shuffled_copy(odd_dir, "db_changes", scratch, seed=19)
     tables = feed.FeedTables(os.path.join(scratch, "tables"))
