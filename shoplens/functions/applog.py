@@ -27,6 +27,10 @@ LOG_SCHEMA = T.StructType(
     + [T.StructField(CORRUPT, T.StringType())]
 )
 
+# An object of texts and whole numbers, without blanks or escapes, as most logs are.
+_TEXT = r'"[^"\\\x00-\x1f]*+"'
+PLAIN_OBJECT = rf'^\{{(?!"ts":)(?:{_TEXT}:(?:{_TEXT}|-?(?:0|[1-9][0-9]{{0,17}}))(?:,(?=")|(?=\}})))++\}}\z'
+
 # Reasons a raw log is set aside.
 REJECT_MALFORMED = "malformed"
 REJECT_NO_DEVICE = "no_device"
@@ -84,15 +88,30 @@ def topic_of(type_col: Column) -> Column:
     return F.when(type_col.eqNullSafe(F.lit(STARTUP)), F.lit("startup")).otherwise(F.lit("event"))
 
 
+def _restamped(value: Column, ts_ms: Column) -> Column:
+    """:func:`stamp_ts` for any JSON object, by way of its parsed keys and values."""
+    stamp = F.struct(F.lit("ts").alias("key"), ts_ms.cast("bigint").cast("variant").alias("value"))
+
+    def stamped(entries: Column) -> Column:
+        keys = entries.getField("key")
+        last = F.filter(entries, lambda e, i: (e["key"] != F.lit("ts")) & ~F.array_contains(
+            F.slice(keys, i + 2, F.size(keys)), e["key"]))
+        return F.map_from_entries(F.concat(last, F.array(stamp)))
+
+    # As a lambda's argument the object is parsed once; named outside, it would be parsed again for every key.
+    objects = F.array(F.map_entries(F.from_json(value, "map<string,variant>")))
+    return F.to_json(F.get(F.transform(objects, stamped), F.lit(0)))
+
+
 def stamp_ts(value: Column, ts_ms: Column) -> Column:
     """Set key ``ts`` of a JSON object text to a JSON number, keeping every other key.
 
-    The object is read as a map of variants, so nested objects, arrays and
-    numbers survive unchanged; ``ts`` is replaced or added.  Of a repeated key,
-    the last value counts.
+    ``ts`` is replaced or added, as the last key.  Plain objects are changed as
+    text.  Others are read as a map of variants, so nested objects, arrays and
+    numbers survive unchanged.  Of a repeated key, the last value counts.
     """
-    entries = F.map_entries(F.from_json(value, "map<string,variant>"))
-    last = F.filter(entries, lambda e, i: (e["key"] != F.lit("ts")) & ~F.exists(
-        F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
-    stamp = F.struct(F.lit("ts").alias("key"), ts_ms.cast("bigint").cast("variant").alias("value"))
-    return F.to_json(F.map_from_entries(F.concat(last, F.array(stamp))))
+    keys = F.json_object_keys(value)
+    plain = (F.size(keys) == F.size(F.array_distinct(keys))) & value.rlike(PLAIN_OBJECT)
+    others = F.regexp_replace(value, rf',"ts":(?:{_TEXT}|[0-9-]+)|\}}$', "")
+    return F.when(plain, F.concat(others, F.lit(',"ts":'), ts_ms.cast("bigint"), F.lit("}"))).otherwise(
+        _restamped(value, ts_ms))

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.applog import parse_logs, stamp_ts, topic_of
@@ -78,6 +79,20 @@ def test_stamp_keeps_other_keys(spark):
     assert out == {"a": {"b": [1, 2]}, "ts": 42, "n": 5}
 
 
+@pytest.mark.parametrize("body", [
+    '{"a":"x","ts":1,"n":5}', '{"ts":1,"a":"x"}', '{"a":"x","n":-5}', '{"a":"1","ts":"x,}","a":2}', '{"a": "x", "ts": 1}',
+    '{"a":"b\\"ts\\":1","ts":2}', '{"ts":1}', '{}', '{"a":null,"b":1.50,"ts":null}', '{"type":"ts","ts":-3,"b":[1]}'])
+def test_stamp_of_plain_and_other_objects(spark, body):
+    df = spark.createDataFrame([(body,)], "v string")
+    stamped = df.select(stamp_ts(F.col("v"), F.lit(42)).alias("s"))
+    assert json.loads(stamped.first().s) == json.loads(body) | {"ts": 42}
+
+
+def test_stamp_parses_an_object_once(spark):
+    stamped = spark.createDataFrame([("{}",)], "v string").select(stamp_ts(F.col("v"), F.lit(42)))
+    assert stamped._jdf.queryExecution().analyzed().toString().count("from_json(") == 1
+
+
 def test_topic_routing(spark):
     df = spark.createDataFrame([("startup",), ("Startup",), (None,), ("other",)], "t string")
     assert [r.x for r in df.select(topic_of(F.col("t")).alias("x")).collect()] == [
