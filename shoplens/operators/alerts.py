@@ -40,18 +40,27 @@ def _is_click() -> Column:
     return F.coalesce(F.col("evid") == F.lit(CLICK), F.lit(False))
 
 
-def window_runs(actions: DataFrame, with_trail: bool = True, order: str = "ts") -> DataFrame:
+def in_blocks(actions: DataFrame) -> DataFrame:
+    """``actions`` with their ``slot``, once for each ``block`` that has windows holding them: one or two."""
+    slot = F.floor(F.col("ts") / F.lit(SLOT_MS)).cast("bigint")
+    first_block, last_block = (F.floor((F.col("slot") + n) / F.lit(BLOCK_SLOTS)) for n in (1, WINDOW_SLOTS))
+    return actions.withColumn("slot", slot).withColumn("block", F.explode(F.sequence(first_block, last_block)))
+
+
+def window_runs(actions: DataFrame, with_trail: bool = True, order: str = "ts", least_accounts: int = 0,
+                blocks: DataFrame | None = None) -> DataFrame:
     """Runs of windows with equal contents, per device and block: those ending on slots ``first_end`` to ``last_end``.
 
     Each has the sorted coupon accounts and items, whether an item was clicked,
     and with ``with_trail`` the ``trails`` of its slots: action names by ``order``,
-    equal ones by name.  Windows without events have no run.
+    equal ones by name.  Windows without events have no run.  Blocks with fewer
+    coupon accounts than ``least_accounts`` are left out as a whole, as are those not
+    among ``blocks`` (``mid, block``), if given.
     """
-    slot = F.floor(F.col("ts") / F.lit(SLOT_MS)).cast("bigint")
-    first_block, last_block = (F.floor((F.col("slot") + n) / F.lit(BLOCK_SLOTS)) for n in (1, WINDOW_SLOTS))
-    events = (actions.select("mid", "uid", "evid", "itemid", F.col(order).alias("place"), slot.alias("slot"))
-              .withColumn("block", F.explode(F.sequence(first_block, last_block)))
-              .repartition("mid", "block"))
+    events = in_blocks(actions.select("mid", "uid", "evid", "itemid", F.col(order).alias("place"), "ts")).drop("ts")
+    if blocks is not None:
+        events = events.join(blocks, ["mid", "block"], "left_semi")
+    events = events.repartition("mid", "block")
     summary = {
         "uids": F.collect_set(F.when(_is_coupon(), F.col("uid"))),
         "item_ids": F.collect_set(F.when(_is_coupon(), F.col("itemid"))),
@@ -64,15 +73,17 @@ def window_runs(actions: DataFrame, with_trail: bool = True, order: str = "ts")
     first_end = F.col("block") * BLOCK_SLOTS
     changes = F.concat(F.array(first_end), F.transform("slots", lambda s: s["slot"] + 1),
                        F.transform("slots", lambda s: s["slot"] + WINDOW_SLOTS + 1))
-    blocks = (slots.groupBy("mid", "block").agg(F.sort_array(F.collect_list(F.struct("slot", *summary))).alias("slots"))
-              .withColumn("changes", F.array_sort(F.array_distinct(F.filter(
-                  changes, lambda end: (end >= first_end) & (end < first_end + BLOCK_SLOTS))))))
+    accounts = F.size(F.array_distinct(F.flatten("slots.uids")))
+    swept = (slots.groupBy("mid", "block").agg(F.sort_array(F.collect_list(F.struct("slot", *summary))).alias("slots"))
+             .where(accounts >= F.lit(least_accounts))
+             .withColumn("changes", F.array_sort(F.array_distinct(F.filter(
+                 changes, lambda end: (end >= first_end) & (end < first_end + BLOCK_SLOTS))))))
     runs = F.transform("changes", lambda end, i: F.struct(
         end.alias("first_end"),
         (F.coalesce(F.get("changes", i + 1), first_end + BLOCK_SLOTS) - 1).alias("last_end"),
         F.filter("slots", lambda s: (s["slot"] >= end - WINDOW_SLOTS) & (s["slot"] < end)).alias("inside")))
     united = lambda name: F.array_sort(F.array_distinct(F.flatten(F.col(f"inside.{name}")))).alias(name)
-    return (blocks.select("mid", "block", F.inline(runs)).where(F.size("inside") > 0)
+    return (swept.select("mid", "block", F.inline(runs)).where(F.size("inside") > 0)
             .select("mid", "block", "first_end", "last_end", united("uids"), united("item_ids"),
                     F.array_contains("inside.clicked", True).alias("clicked"),
                     *([F.col("inside.trail").alias("trails")] if with_trail else [])))
@@ -92,7 +103,7 @@ def window_profiles(actions: DataFrame) -> DataFrame:
 
 def _account_runs(actions: DataFrame, min_accounts: int) -> DataFrame:
     """Runs with at least ``min_accounts`` coupon accounts; only coupons and clicks matter here."""
-    return (window_runs(actions.where(_is_coupon() | _is_click()), with_trail=False)
+    return (window_runs(actions.where(_is_coupon() | _is_click()), with_trail=False, least_accounts=min_accounts)
             .where(F.size("uids") >= F.lit(min_accounts)))
 
 
@@ -107,12 +118,14 @@ def click_blocked_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS)
     return _each_window(blocked, F.size("uids").cast("int").alias("accounts"))
 
 
-def alert_documents(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, order: str = "ts") -> DataFrame:
+def alert_documents(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, order: str = "ts",
+                    blocks: DataFrame | None = None) -> DataFrame:
     """One alert per device and minute, from the qualifying window with the latest end.
 
+    ``blocks`` (``mid, block``) limits them to the minutes of these blocks.
     Minutes don't reach across blocks, so they are reduced where their runs are.
     """
-    runs = window_runs(actions, order=order).where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("clicked"))
+    runs = window_runs(actions, order=order, least_accounts=min_accounts, blocks=blocks).where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("clicked"))
     minute = lambda end: F.floor(F.col(end) / F.lit(MINUTE_SLOTS))
     latest = (runs.withColumn("minute", F.explode(F.sequence(minute("first_end"), minute("last_end"))))
               .withColumn("end_slot", F.least("last_end", F.col("minute") * MINUTE_SLOTS + MINUTE_SLOTS - 1))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.applog import parse_logs, stamp_ts, topic_of
-from shoplens.functions.timekeys import day_text, minute_text
+from shoplens.functions.timekeys import day_text
 from shoplens.operators import activity, alerts
 from shoplens.session import new_work_dir
 from shoplens.sources import APP_LOGS, LOG_BATCHES, read_table, stream_table
@@ -318,7 +318,6 @@ def new_devices_stream_job(spark: SparkSession, tables_dir: str, root: str | Non
 # ---------------------------------------------------------------- coupon alerts
 
 EVENT_COLUMNS = ["msg_id", "mid", "uid", "evid", "itemid", "ts", "log_date"]
-MINUTE_MS = 60_000
 
 
 def read_alerts(spark: SparkSession, tables: LaunchTables) -> DataFrame:
@@ -330,9 +329,9 @@ def alert_batches(tables: LaunchTables, min_accounts: int = alerts.MIN_ACCOUNTS,
     """``foreachBatch`` function that keeps alert documents current as events arrive.
 
     New events are appended to an event store.  Each event can change the
-    windows ending in the next five minutes, so the (device, minute) pairs it
-    touches are recomputed from the stored events of just those devices and
-    time ranges.  A minute that no longer qualifies (a late click) gets a
+    windows ending in the next five minutes, so the ten-minute blocks of windows
+    that it touches are recomputed from the stored events of just those devices
+    and time ranges.  A minute that no longer qualifies (a late click) gets a
     retraction, so the stored documents always equal a batch recomputation.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -350,46 +349,32 @@ def alert_batches(tables: LaunchTables, min_accounts: int = alerts.MIN_ACCOUNTS,
 
 def _alert_batch(spark: SparkSession, tables: LaunchTables, acts: DataFrame, tag: str,
                  min_accounts: int, order: str) -> None:
-    """Store one batch of actions and recompute the alert minutes it touches."""
+    """Store one batch of actions and recompute the alerts of the ten-minute blocks it touches."""
+    first = not table_exists(spark, tables.events)
     append_version(acts, tables.events, "log_date", DELTA, tag)
-    slot = F.floor(F.col("ts") / F.lit(alerts.SLOT_MS))
-    first_minute = F.floor((slot + 1) * F.lit(alerts.SLOT_MS) / F.lit(MINUTE_MS))
-    last_minute = F.floor((slot + alerts.WINDOW_SLOTS) * F.lit(alerts.SLOT_MS) / F.lit(MINUTE_MS))
-    touched = (acts.select("mid", F.explode(F.sequence(first_minute, last_minute)).alias("minute"))
-               .distinct())
-    # Windows ending in minute m end on slots 12m .. 12m+11 and so read slots 12m-60 .. 12m+10.
-    per_minute = MINUTE_MS // alerts.SLOT_MS
-    needed = touched.select("mid", F.explode(F.sequence(
-        F.col("minute") * per_minute - alerts.WINDOW_SLOTS,
-        F.col("minute") * per_minute + per_minute - 2)).alias("slot")).distinct()
-    days = day_list(needed.select(day_text(F.col("slot") * F.lit(alerts.SLOT_MS)).alias("d")), "d")
-    stored = (read_versions(spark, tables.events, "log_date", days=days)
-              .withColumn("slot", F.floor(F.col("ts") / F.lit(alerts.SLOT_MS))))
-    events = (stored.join(needed, ["mid", "slot"], "left_semi")
-              .dropDuplicates(["msg_id"]).drop("slot"))
-    docs = alerts.alert_documents(events, min_accounts, order).withColumn(
-        "minute", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
-    kept = docs.join(touched, ["mid", "minute"], "left_semi").withColumn("_retracted", F.lit(False))
-    gone = touched.join(docs.select("mid", "minute"), ["mid", "minute"], "left_anti")
+    touched = alerts.in_blocks(acts.select("mid", "ts")).select("mid", "block").distinct()
+    # The windows of a block end on its slots and reach back over the sixty before.
+    reach = F.array(*[day_text((F.col("block") * alerts.BLOCK_SLOTS + n) * F.lit(alerts.SLOT_MS))
+                      for n in (-alerts.WINDOW_SLOTS, alerts.BLOCK_SLOTS - 1)])
+    days = day_list(touched.select("block").distinct().select(F.explode(reach).alias("d")), "d")
+    # All actions known after the first batch are its own.
+    events = acts if first else read_versions(spark, tables.events, "log_date", days=days)
+    kept = alerts.alert_documents(events.dropDuplicates(["msg_id"]), min_accounts, order,
+                                  blocks=None if first else touched).withColumn("_retracted", F.lit(False))
     stored_docs = stored_or_none(spark, tables.alerts, "alert_date", days)
-    if stored_docs is None:
-        gone = gone.limit(0)
+    if stored_docs is not None:
+        block = F.floor(F.col("ts") / F.lit(alerts.BLOCK_SLOTS * alerts.SLOT_MS))
+        kept = kept.persist()
+        gone = (stored_docs.where(~F.col("_retracted")).select(*alerts.ALERT_COLUMNS, block.alias("block"))
+                .join(touched, ["mid", "block"], "left_semi").join(kept, "doc_id", "left_anti")
+                .dropDuplicates(["doc_id"]))
+        nothing = F.array().cast("array<string>")
+        out = kept.unionByName(gone.drop("block").withColumns(
+            {"uids": nothing, "item_ids": nothing, "events": nothing, "_retracted": F.lit(True)}))
     else:
-        alerted = (stored_docs
-                   .select("mid", F.floor(F.col("ts") / F.lit(MINUTE_MS)).alias("minute"))
-                   .distinct())
-        gone = gone.join(alerted, ["mid", "minute"], "left_semi")
-    end_ms = F.col("minute") * F.lit(MINUTE_MS)
-    retractions = gone.select(
-        F.concat(F.col("mid"), F.lit("-"), minute_text(end_ms)).alias("doc_id"),
-        "mid", day_text(end_ms).alias("alert_date"),
-        F.array().cast("array<string>").alias("uids"),
-        F.array().cast("array<string>").alias("item_ids"),
-        F.array().cast("array<string>").alias("events"),
-        end_ms.cast("bigint").alias("ts"),
-        F.lit(True).alias("_retracted"))
-    out = kept.select(*alerts.ALERT_COLUMNS, "_retracted").unionByName(retractions)
+        out = kept
     append_version(out, tables.alerts, "alert_date", DELTA, tag)
+    kept.unpersist()
 
 
 def coupon_alert_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -63,3 +63,13 @@ def test_adding_a_click_never_adds_windows(spark):
     without = set(_ends(alerts.coupon_windows(_actions(spark, base))))
     with_click = set(_ends(alerts.coupon_windows(_actions(spark, base + [("k", None, 150)]))))
     assert with_click <= without and with_click != without
+
+
+def test_an_action_touches_the_blocks_whose_windows_hold_it(spark):
+    actions = _actions(spark, [("c", 1, 0), ("c", 2, 299), ("c", 3, 300), ("c", 4, 594), ("c", 5, 595)])
+    start = DAY_MS // 600_000
+    blocks = [(r.uid, r.block - start) for r in alerts.in_blocks(actions).collect()]
+    assert sorted(blocks) == [("1", 0), ("2", 0), ("3", 0), ("3", 1), ("4", 0), ("4", 1), ("5", 1)]
+    only = spark.createDataFrame([("mid_1", start + 1)], "mid string, block long")
+    every, some = alerts.alert_documents(actions).collect(), alerts.alert_documents(actions, blocks=only).collect()
+    assert some and sorted(some) == sorted(r for r in every if r.ts >= DAY_MS + 600_000)
