@@ -138,10 +138,11 @@ def dau_batches(tables: LaunchTables, hourly: bool = False):
             return
         spark = batch.sparkSession
         tag = f"b{batch_id:012d}"
-        parsed = parse_logs(batch).persist()
+        parsed = parse_logs(batch)
+        # Only launches are kept in memory: whole logs are many times as large as in their file.
+        launches = activity.launches(parsed).persist()
         try:
             _store_rejects(parsed, tables, tag)
-            launches = activity.launches(parsed)
             batch_days = day_list(launches, "log_date")
             firsts = activity.first_launch(launches)
             better = improvements(firsts, stored_or_none(spark, tables.dau, "log_date", batch_days),
@@ -156,7 +157,7 @@ def dau_batches(tables: LaunchTables, hourly: bool = False):
                 counts = activity.dau_by_day_hour(read_dau(spark, tables, batch_days))
                 write_day_counts(counts, batch_days, tables.dau_hourly, "log_date", tag)
         finally:
-            parsed.unpersist()
+            launches.unpersist()
     return process
 
 
