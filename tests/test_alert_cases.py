@@ -73,3 +73,9 @@ def test_an_action_touches_the_blocks_whose_windows_hold_it(spark):
     only = spark.createDataFrame([("mid_1", start + 1)], "mid string, block long")
     every, some = alerts.alert_documents(actions).collect(), alerts.alert_documents(actions, blocks=only).collect()
     assert some and sorted(some) == sorted(r for r in every if r.ts >= DAY_MS + 600_000)
+
+
+def test_blocks_with_too_few_accounts_are_not_swept(spark):
+    few, enough = _actions(spark, [("c", 1, 1), ("c", 2, 11)]), _actions(spark, [("c", 1, 1), ("c", 2, 11), ("c", 3, 21)])
+    assert alerts.window_runs(few).count() and not alerts.window_runs(few, least_accounts=3).count()
+    assert alerts.window_runs(enough, least_accounts=3).collect() == alerts.window_runs(enough).collect()
