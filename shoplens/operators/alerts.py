@@ -47,17 +47,26 @@ def in_blocks(actions: DataFrame) -> DataFrame:
     return actions.withColumn("slot", slot).withColumn("block", F.explode(F.sequence(first_block, last_block)))
 
 
-def window_runs(actions: DataFrame, with_trail: bool = True, order: str = "ts", least_accounts: int = 0,
-                blocks: DataFrame | None = None) -> DataFrame:
-    """Runs of windows with equal contents, per device and block: those ending on slots ``first_end`` to ``last_end``.
-
-    Each has the sorted coupon accounts and items, whether an item was clicked,
-    and with ``with_trail`` the ``trails`` of its slots: action names by ``order``,
-    equal ones by name.  Windows without events have no run.  Blocks with fewer
-    coupon accounts than ``least_accounts`` are left out as a whole, as are those not
-    among ``blocks`` (``mid, block``), if given.
+def blocks_with_accounts(actions: DataFrame, least_accounts: int) -> DataFrame:
+    """The blocks (``mid, block``) whose windows hold at least so many coupon accounts in all."""
+    coupons = actions.where(_is_coupon() & F.col("uid").isNotNull()).select("mid", "uid", "ts")
+    return (in_blocks(coupons).select("mid", "block", "uid").distinct().groupBy("mid", "block")
+            .agg(F.count(F.lit(1)).alias("accounts")).where(F.col("accounts") >= F.lit(least_accounts))
+            .select("mid", "block"))
+
+
+def _block_slots(actions: DataFrame, with_trail: bool, order: str, least_accounts: int,
+                 blocks: DataFrame | None = None, key: str | None = None) -> DataFrame:
+    """The ``slots`` that the windows of each device and block reach, in order.
+
+    Each slot has its coupon accounts and items, whether an item was clicked, and
+    with ``with_trail`` the action names by ``order``, equal ones by name; actions
+    that are equal in ``key``, if given, are named once.  Blocks with fewer coupon
+    accounts than ``least_accounts`` are left out, as are those not among ``blocks``
+    (``mid, block``), if given.
     """
-    events = in_blocks(actions.select("mid", "uid", "evid", "itemid", F.col(order).alias("place"), "ts")).drop("ts")
+    keys = [F.col(key).alias("key")] if key else []
+    events = in_blocks(actions.select("mid", "uid", "evid", "itemid", F.col(order).alias("place"), "ts", *keys)).drop("ts")
     if blocks is not None:
         events = events.join(blocks, ["mid", "block"], "left_semi")
     events = events.repartition("mid", "block")
@@ -67,24 +76,51 @@ def window_runs(actions: DataFrame, with_trail: bool = True, order: str = "ts",
         "clicked": F.max(_is_click()),
     }
     if with_trail:
-        summary["trail"] = F.sort_array(F.collect_list(
-            F.when(F.col("evid").isNotNull(), F.struct("place", "evid")))).getField("evid")
+        collect = F.collect_set if key else F.collect_list
+        summary["trail"] = F.sort_array(collect(F.when(
+            F.col("evid").isNotNull(), F.struct("place", "evid", *(["key"] if key else []))))).getField("evid")
     slots = events.groupBy("mid", "block", "slot").agg(*[column.alias(name) for name, column in summary.items()])
-    first_end = F.col("block") * BLOCK_SLOTS
-    changes = F.concat(F.array(first_end), F.transform("slots", lambda s: s["slot"] + 1),
-                       F.transform("slots", lambda s: s["slot"] + WINDOW_SLOTS + 1))
     accounts = F.size(F.array_distinct(F.flatten("slots.uids")))
-    swept = (slots.groupBy("mid", "block").agg(F.sort_array(F.collect_list(F.struct("slot", *summary))).alias("slots"))
-             .where(accounts >= F.lit(least_accounts))
-             .withColumn("changes", F.array_sort(F.array_distinct(F.filter(
-                 changes, lambda end: (end >= first_end) & (end < first_end + BLOCK_SLOTS))))))
+    return (slots.groupBy("mid", "block").agg(F.sort_array(F.collect_list(F.struct("slot", *summary))).alias("slots"))
+            .where(accounts >= F.lit(least_accounts)))
+
+
+def _changes(slots: Column) -> Column:
+    """The window ends of a block at which one of ``slots`` enters or leaves the window, and the block's first end."""
+    first_end = F.col("block") * BLOCK_SLOTS
+    ends = F.concat(F.array(first_end), F.transform(slots, lambda s: s["slot"] + 1),
+                    F.transform(slots, lambda s: s["slot"] + WINDOW_SLOTS + 1))
+    return F.array_sort(F.array_distinct(F.filter(
+        ends, lambda end: (end >= first_end) & (end < first_end + BLOCK_SLOTS))))
+
+
+def _last_end(i: Column) -> Column:
+    """The last end of the run that begins with the ``i``-th of the ``changes``."""
+    return F.coalesce(F.get("changes", i + 1), (F.col("block") + 1) * BLOCK_SLOTS) - 1
+
+
+def _inside(slots: str, end: Column) -> Column:
+    """Those of ``slots`` that lie in the window ending on slot ``end``."""
+    return F.filter(slots, lambda s: (s["slot"] >= end - WINDOW_SLOTS) & (s["slot"] < end))
+
+
+def _united(name: str) -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(F.col(f"inside.{name}")))).alias(name)
+
+
+def window_runs(actions: DataFrame, with_trail: bool = True, order: str = "ts", least_accounts: int = 0) -> DataFrame:
+    """Runs of windows with equal contents, per device and block: those ending on slots ``first_end`` to ``last_end``.
+
+    Each has the sorted coupon accounts and items, whether an item was clicked,
+    and with ``with_trail`` the ``trails`` of its slots: action names by ``order``,
+    equal ones by name.  Windows without events have no run.  Blocks with fewer
+    coupon accounts than ``least_accounts`` are left out as a whole.
+    """
+    swept = _block_slots(actions, with_trail, order, least_accounts).withColumn("changes", _changes(F.col("slots")))
     runs = F.transform("changes", lambda end, i: F.struct(
-        end.alias("first_end"),
-        (F.coalesce(F.get("changes", i + 1), first_end + BLOCK_SLOTS) - 1).alias("last_end"),
-        F.filter("slots", lambda s: (s["slot"] >= end - WINDOW_SLOTS) & (s["slot"] < end)).alias("inside")))
-    united = lambda name: F.array_sort(F.array_distinct(F.flatten(F.col(f"inside.{name}")))).alias(name)
+        end.alias("first_end"), _last_end(i).alias("last_end"), _inside("slots", end).alias("inside")))
     return (swept.select("mid", "block", F.inline(runs)).where(F.size("inside") > 0)
-            .select("mid", "block", "first_end", "last_end", united("uids"), united("item_ids"),
+            .select("mid", "block", "first_end", "last_end", _united("uids"), _united("item_ids"),
                     F.array_contains("inside.clicked", True).alias("clicked"),
                     *([F.col("inside.trail").alias("trails")] if with_trail else [])))
 
@@ -119,25 +155,43 @@ def click_blocked_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS)
 
 
 def alert_documents(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, order: str = "ts",
-                    blocks: DataFrame | None = None) -> DataFrame:
+                    blocks: DataFrame | None = None, key: str | None = None) -> DataFrame:
     """One alert per device and minute, from the qualifying window with the latest end.
 
-    ``blocks`` (``mid, block``) limits them to the minutes of these blocks.
-    Minutes don't reach across blocks, so they are reduced where their runs are.
+    ``blocks`` (``mid, block``) limits them to the minutes of these blocks, and
+    actions that are equal in ``key``, if given, count once.  Minutes don't reach
+    across blocks, so each block finds its own alerts; only their windows are then
+    written out with all their actions.
     """
-    runs = window_runs(actions, order=order, least_accounts=min_accounts, blocks=blocks).where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("clicked"))
-    minute = lambda end: F.floor(F.col(end) / F.lit(MINUTE_SLOTS))
-    latest = (runs.withColumn("minute", F.explode(F.sequence(minute("first_end"), minute("last_end"))))
-              .withColumn("end_slot", F.least("last_end", F.col("minute") * MINUTE_SLOTS + MINUTE_SLOTS - 1))
-              .groupBy("mid", "block", "minute")
-              .agg(F.max(F.struct("end_slot", "uids", "item_ids", "trails")).alias("w")))
-    end = F.col("w.end_slot") * F.lit(SLOT_MS)
+    # Other slots than those with coupon accounts or clicks don't change whether a window qualifies.
+    deciding = F.transform(F.filter("slots", lambda s: s["clicked"] | (F.size(s["uids"]) > 0)),
+                           lambda s: F.struct(s["slot"].alias("slot"), s["uids"].alias("uids"), s["clicked"].alias("clicked")))
+    swept = (_block_slots(actions, True, order, min_accounts, blocks, key)
+             .withColumn("deciding", deciding).withColumn("changes", _changes(F.col("deciding"))))
+
+    def qualifies(end: Column) -> Column:
+        inside = _inside("deciding", end)
+        return ~F.exists(inside, lambda s: s["clicked"]) & (
+            F.size(F.array_distinct(F.flatten(F.transform(inside, lambda s: s["uids"])))) >= F.lit(min_accounts))
+
+    runs = F.filter(F.transform("changes", lambda end, i: F.when(
+        qualifies(end), F.struct(end.alias("first_end"), _last_end(i).alias("last_end")))), lambda run: run.isNotNull())
+    minute = lambda end: F.floor(end / F.lit(MINUTE_SLOTS))
+    # A minute belongs to the last run that reaches it.
+    ends = F.flatten(F.transform("runs", lambda run, i: F.transform(
+        F.filter(F.sequence(minute(run["first_end"]), minute(run["last_end"])),
+                 lambda m: F.coalesce(m < minute(F.get("runs", i + 1)["first_end"]), F.lit(True))),
+        lambda m: F.least(run["last_end"], m * MINUTE_SLOTS + MINUTE_SLOTS - 1))))
+    latest = (swept.withColumn("runs", runs)
+              .select("mid", "slots", F.explode(ends).alias("end_slot"))
+              .select("mid", "end_slot", _inside("slots", F.col("end_slot")).alias("inside")))
+    end = F.col("end_slot") * F.lit(SLOT_MS)
     return latest.select(
         F.concat(F.col("mid"), F.lit("-"), minute_text(end)).alias("doc_id"),
         "mid",
         day_text(end).alias("alert_date"),
-        "w.uids", "w.item_ids",
-        F.flatten("w.trails").alias("events"),
+        _united("uids"), _united("item_ids"),
+        F.flatten("inside.trail").alias("events"),
         end.cast("bigint").alias("ts"))
 
 

@@ -336,12 +336,12 @@ def alert_batches(tables: LaunchTables, min_accounts: int = alerts.MIN_ACCOUNTS,
     retraction, so the stored documents always equal a batch recomputation.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         tag = f"b{batch_id:012d}"
         acts = activity.actions(parse_logs(batch)).select(*EVENT_COLUMNS).persist()
         try:
+            if acts.isEmpty() and batch.isEmpty():
+                return
             _alert_batch(spark, tables, acts, tag, min_accounts, order)
         finally:
             acts.unpersist()
@@ -358,10 +358,10 @@ def _alert_batch(spark: SparkSession, tables: LaunchTables, acts: DataFrame, tag
     reach = F.array(*[day_text((F.col("block") * alerts.BLOCK_SLOTS + n) * F.lit(alerts.SLOT_MS))
                       for n in (-alerts.WINDOW_SLOTS, alerts.BLOCK_SLOTS - 1)])
     days = day_list(touched.select("block").distinct().select(F.explode(reach).alias("d")), "d")
-    # All actions known after the first batch are its own.
+    # All actions known after the first batch are its own, often a long history: few of its blocks can have alerts.
     events = acts if first else read_versions(spark, tables.events, "log_date", days=days)
-    kept = alerts.alert_documents(events.dropDuplicates(["msg_id"]), min_accounts, order,
-                                  blocks=None if first else touched).withColumn("_retracted", F.lit(False))
+    blocks = alerts.blocks_with_accounts(acts, min_accounts) if first else touched
+    kept = alerts.alert_documents(events, min_accounts, order, blocks, key="msg_id").withColumn("_retracted", F.lit(False))
     stored_docs = stored_or_none(spark, tables.alerts, "alert_date", days)
     if stored_docs is not None:
         block = F.floor(F.col("ts") / F.lit(alerts.BLOCK_SLOTS * alerts.SLOT_MS))

@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import alerts
+from shoplens.streaming import logs
 
 DAY_MS = int(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
 
@@ -79,3 +81,20 @@ def test_blocks_with_too_few_accounts_are_not_swept(spark):
     few, enough = _actions(spark, [("c", 1, 1), ("c", 2, 11)]), _actions(spark, [("c", 1, 1), ("c", 2, 11), ("c", 3, 21)])
     assert alerts.window_runs(few).count() and not alerts.window_runs(few, least_accounts=3).count()
     assert alerts.window_runs(enough, least_accounts=3).collect() == alerts.window_runs(enough).collect()
+
+
+def test_actions_received_twice_are_named_once(spark):
+    actions = _actions(spark, [("c", 1, 1), ("c", 2, 11), ("c", 2, 11), ("c", 3, 21)]).coalesce(1).withColumn(
+        "msg_id", F.monotonically_increasing_id()).localCheckpoint()
+    twice = actions.unionByName(actions)
+    (doc, *_) = alerts.alert_documents(twice, key="msg_id").sort("ts").collect()
+    assert doc.events == ["coupon"] * 4 and doc.uids == ["1", "2", "3"]
+
+
+def test_a_long_first_batch_sweeps_only_blocks_that_can_have_alerts(spark, sf_small, monkeypatch):
+    swept, documents = [], alerts.alert_documents
+    monkeypatch.setattr(alerts, "alert_documents", lambda actions, least, order, blocks, **more: (
+        swept.append((blocks.count(), alerts.in_blocks(actions).select("mid", "block").distinct().count()))
+        or documents(actions, least, order, blocks, **more)))
+    assert logs.coupon_alert_stream_job(spark, sf_small).count()
+    assert all(0 < some < every / 2 for some, every in swept) and swept
